@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.functions.validation import example_reasons
+from slopewise.functions.validation import example_reasons, is_valid_example
 from slopewise.functions.vectors import row_gradient, vec_add, vec_dot, vec_scale, vec_sub
 from slopewise.operators.aggregates import example_count, gradient_sum, moments, vec_sum
 from slopewise.operators.descent import (
@@ -25,7 +25,10 @@ from slopewise.operators.tables import upsert, write_split
 from slopewise.plans.common import WIDTH, examples, states, valid
 from slopewise.session import run_dir, small_side, write_table
 
-ZEROS = F.array(*[F.lit(0.0) for _ in range(WIDTH)])
+
+
+def _zeros():
+    return F.array(*[F.lit(0.0) for _ in range(WIDTH)])
 
 
 def _with_weights(spark: SparkSession, folder: str, how: str = "inner") -> DataFrame:
@@ -90,14 +93,12 @@ def scaled_features(spark: SparkSession, folder: str, s: float = 2.0) -> DataFra
 def row_gradients(spark: SparkSession, folder: str) -> DataFrame:
     """Per-example gradient 2·(w·x − y)·x at the saved weights (zeros without a state)."""
     rows = _with_weights(spark, folder, "left")
-    w = F.coalesce(F.col("w"), ZEROS)
+    w = F.coalesce(F.col("w"), _zeros())
     return rows.select("example_id", "series", row_gradient(w, "features", "label", WIDTH).alias("gradient"))
 
 
 def example_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and valid examples per series (the m each trainer divides by)."""
-    from slopewise.functions.validation import is_valid_example
-
     raw = examples(spark, folder)
     return raw.groupBy("series").agg(
         F.count(F.lit(1)).alias("rows_total"),
@@ -113,12 +114,12 @@ def feature_sums(spark: SparkSession, folder: str) -> DataFrame:
 def gradient_sum_by_series(spark: SparkSession, folder: str) -> DataFrame:
     """Σ of per-example gradients per series at its saved weights (zeros without a state)."""
     rows = _with_weights(spark, folder, "left")
-    return gradient_sum(rows, F.coalesce(F.col("w"), ZEROS), WIDTH, ["series"])
+    return gradient_sum(rows, F.coalesce(F.col("w"), _zeros()), WIDTH, ["series"])
 
 
 def gradient_sum_at_zero(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-table gradient sum at zero weights, with the example count; fails when empty."""
-    summed = gradient_sum(valid(spark, folder), ZEROS, WIDTH)
+    summed = gradient_sum(valid(spark, folder), _zeros(), WIDTH)
     return summed.select(
         F.when(F.col("m") == 0, F.raise_error(F.lit("no valid training example")))
         .otherwise(F.col("m"))
