@@ -22,6 +22,17 @@ from slopewise.plans.common import dealers, estimates, version_columns
 from slopewise.session import run_dir, small_side, write_table
 
 
+def version_labels(spark: SparkSession, folder: str, with_dealer: bool = False) -> DataFrame:
+    """One row per listing version with a usable label: ``listing_id, revision, label``."""
+    cols = ["price", "dealer_id"] if with_dealer else ["price"]
+    return version_columns(spark, folder, cols).select(
+        "listing_id",
+        "revision",
+        *(["dealer_id"] if with_dealer else []),
+        price_value("price").alias("label"),
+    ).filter(F.col("label").isNotNull())
+
+
 def pairs(spark: SparkSession, folder: str, with_dealer: bool = False) -> DataFrame:
     """``estimate_id, model_run, listing_id, revision, scored_at, prediction, label`` (+ dealer).
 
@@ -29,13 +40,7 @@ def pairs(spark: SparkSession, folder: str, with_dealer: bool = False) -> DataFr
     so only rows that can match are shuffled; the join is a sort-merge join on
     the version key (adaptive execution splits a skewed key).
     """
-    cols = ["price", "dealer_id"] if with_dealer else ["price"]
-    versions = version_columns(spark, folder, cols).select(
-        "listing_id",
-        "revision",
-        *(["dealer_id"] if with_dealer else []),
-        price_value("price").alias("label"),
-    ).filter(F.col("label").isNotNull())
+    versions = version_labels(spark, folder, with_dealer)
     est = estimates(spark, folder).filter(F.col("predicted_price").isNotNull()).select(
         "estimate_id",
         "model_run",
