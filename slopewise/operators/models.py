@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 CATEGORICAL = ["cut", "color", "clarity"]
 NUMERIC = ["carat", "depth"]
 
+# Iteration cap and convergence tolerance of the L1 (quasi-Newton) solver.
+MAX_ITER = 2000
+TOLERANCE = 1e-12
+
 # The four penalty cases of the one-feature fits: (elastic_net, fit_intercept).
 PENALTY_CASES = [(0.0, True), (0.0, False), (1.0, True), (1.0, False)]
 
@@ -145,7 +149,12 @@ def linear_regression(
     fit_intercept: bool,
     features: str = "features",
 ) -> LinearRegression:
-    """Spark's least-squares regression with the standardized elastic-net penalty."""
+    """Spark's least-squares regression with the standardized elastic-net penalty.
+
+    The L1 solver runs on the aggregated normal equations (no data pass per
+    iteration), so it is given enough iterations and a tight tolerance to
+    reach the minimizer rather than stop at the default 100 iterations.
+    """
     return LinearRegression(
         featuresCol=features,
         labelCol=label,
@@ -153,6 +162,8 @@ def linear_regression(
         elasticNetParam=float(elastic_net),
         fitIntercept=bool(fit_intercept),
         standardization=True,
+        maxIter=MAX_ITER,
+        tol=TOLERANCE,
     )
 
 
