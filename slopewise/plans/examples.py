@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.validation import example_reasons, is_valid_example
 from slopewise.functions.vectors import row_gradient, vec_add, vec_dot, vec_scale, vec_sub
-from slopewise.operators.aggregates import example_count, gradient_sum, moments, vec_sum
+from slopewise.operators.aggregates import gradient_sum, moments, vec_sum
 from slopewise.operators.descent import (
     all_finite,
     batch_descent,
