@@ -278,3 +278,32 @@ def resume_momentum(
     )
     merged = upsert(saved, updates, "series")
     return write_table(merged, path)
+
+
+def state_optimality_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each saved series state is from that series' exact least-squares optimum.
+
+    From one moments aggregation per series: the sum of squared errors at
+    the saved weights and at the optimum (wᵀXᵀXw − 2wᵀXᵀy + yᵀy), and the
+    Euclidean distance between the two weight vectors.  The optimum is null
+    (and with it the gap) when it is not unique.  One row per series with a
+    state and at least one valid example.
+    """
+    from slopewise.functions.vectors import matvec
+
+    mom = moments(valid(spark, folder), WIDTH, ["series"])
+    exact = least_squares(valid(spark, folder), WIDTH, ["series"]).select(
+        "series", F.col("weights").alias("_opt"), F.col("sse").alias("sse_optimal")
+    )
+    saved = small_side(states(spark, folder).select("series", F.col("weights").alias("_w")))
+    joined = mom.join(saved, "series").join(exact, "series", "left")
+    quad = vec_dot(F.col("_w"), matvec(F.col("xtx"), F.col("_w"), WIDTH), WIDTH)
+    sse_saved = quad - F.lit(2.0) * vec_dot(F.col("_w"), F.col("xty"), WIDTH) + F.col("yty")
+    diff = vec_sub(F.col("_w"), F.col("_opt"), WIDTH)
+    return joined.select(
+        "series",
+        "m",
+        F.greatest(sse_saved, F.lit(0.0)).alias("sse_saved"),
+        "sse_optimal",
+        F.sqrt(vec_dot(diff, diff, WIDTH)).alias("weight_gap"),
+    )

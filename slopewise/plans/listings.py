@@ -266,3 +266,29 @@ def feature_standardization_stats(spark: SparkSession, folder: str) -> DataFrame
         F.when(is_numeric, F.col("mean")).otherwise(p).alias("mean"),
         F.when(is_numeric, F.col("std")).otherwise(F.sqrt(p * (F.lit(1.0) - p))).alias("std"),
     )
+
+
+def price_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How dealers re-price: per dealer, price changes between consecutive revisions.
+
+    Versions with a usable price are ordered by revision within each listing
+    (a listing has a handful of revisions, so the window groups stay small);
+    each step from one priced revision to the next is a re-pricing.  One row
+    per dealer with at least one: ``repricings``, ``mean_pct_change`` (mean of
+    100·(new − old)/old) and ``share_down`` (fraction of steps that lowered
+    the price).
+    """
+    versions = with_price_value(version_columns(spark, folder, ["dealer_id", "price"])).filter(
+        F.col("price_value").isNotNull() & (F.col("price_value") > 0)
+    )
+    by_listing = Window.partitionBy("listing_id").orderBy("revision")
+    steps = versions.select(
+        "dealer_id",
+        F.lag("price_value").over(by_listing).alias("_old"),
+        F.col("price_value").alias("_new"),
+    ).filter(F.col("_old").isNotNull())
+    return steps.groupBy("dealer_id").agg(
+        F.count(F.lit(1)).alias("repricings"),
+        F.avg(F.lit(100.0) * (F.col("_new") - F.col("_old")) / F.col("_old")).alias("mean_pct_change"),
+        F.avg(F.when(F.col("_new") < F.col("_old"), 1.0).otherwise(0.0)).alias("share_down"),
+    )

@@ -161,3 +161,12 @@ UNION ALL SELECT 'carat', count(*), avg(carat), stddev_pop(carat) FROM t
 UNION ALL SELECT 'depth', count(*), avg(depth), stddev_pop(depth) FROM t
 UNION ALL SELECT 'label', count(*), avg(label), stddev_pop(label) FROM t
 """
+
+PRICE_REVISION_CHANGES_SQL = f"""
+WITH v AS (SELECT DISTINCT listing_id, revision, dealer_id, {PRICE_VALUE} AS p FROM gem_listings),
+s AS (SELECT dealer_id, lag(p) OVER (PARTITION BY listing_id ORDER BY revision) AS old, p AS new
+      FROM v WHERE p IS NOT NULL AND p > 0)
+SELECT dealer_id, count(*) AS repricings, avg(100.0 * (new - old) / old) AS mean_pct_change,
+  avg(CASE WHEN new < old THEN 1.0 ELSE 0.0 END) AS share_down
+FROM s WHERE old IS NOT NULL GROUP BY dealer_id
+"""

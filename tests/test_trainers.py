@@ -232,3 +232,18 @@ def test_divergence_raises(spark, ramp):
     with pytest.raises(Exception):
         batch_descent(big, 0.1, 100, 2).collect()
     assert stability_bound(ramp, 2).collect()[0]["max_step"] > 0
+
+
+def test_state_optimality_gap_matches_numpy(spark, folder):
+    rows = _valid_rows(folder)
+    states = _states(folder)
+    got = {r["series"]: r for r in ex.state_optimality_gap(spark, folder).collect()}
+    assert set(got) == {s for s in states if any(r["series"] == s for r in rows)}
+    for s, out in got.items():
+        x = np.array([r["features"] for r in rows if r["series"] == s])
+        y = np.array([r["label"] for r in rows if r["series"] == s])
+        w = np.array(states[s]["weights"])
+        assert math.isclose(out["sse_saved"], float(((x @ w - y) ** 2).sum()), rel_tol=1e-8)
+        if out["sse_optimal"] is not None:
+            opt, *_ = np.linalg.lstsq(x, y, rcond=None)
+            assert math.isclose(out["weight_gap"], float(np.linalg.norm(w - opt)), rel_tol=1e-6)
