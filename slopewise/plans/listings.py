@@ -252,7 +252,8 @@ def feature_standardization_stats(spark: SparkSession, folder: str) -> DataFrame
     order = by_col.orderBy(F.col("rows").desc(), F.col("level").asc())
     ranked = stats.select(
         "*",
-        F.max(F.when(F.col("column_name") == "label", F.col("rows"))).over(Window.partitionBy()).alias("n"),
+        # Every model row has all three categories, so a column's level counts sum to n.
+        F.sum("rows").over(by_col).alias("n"),
         (F.row_number().over(order) - 1).alias("idx"),
         F.count(F.lit(1)).over(by_col).alias("levels"),
     )
