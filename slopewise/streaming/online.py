@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from slopewise.functions.validation import FEATURE_WIDTH, is_valid_example
 from slopewise.functions.vectors import vec_dot
 from slopewise.operators.sequential import ordered_pass
+from slopewise.operators.tables import upsert
 from slopewise.session import small_side
 from slopewise.sources.examples import EXAMPLE_SCHEMA
-from slopewise.streaming.tables import append_batch, latest_rows
+from slopewise.streaming.tables import append_batch, latest_rows, snapshot_floor
 
 ONLINE_STATE_SCHEMA = T.StructType(
     [
@@ -65,6 +66,7 @@ def online_sgd(
     step: float,
     width: int = FEATURE_WIDTH,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = 50,
 ) -> DataStreamWriter:
     """Per-series SGD trained online: each micro-batch continues from the saved state.
 
@@ -73,8 +75,10 @@ def online_sgd(
     :func:`slopewise.operators.sequential.ordered_pass`, starting from the
     state left by earlier batches.  The updated rows go to the ``state`` log
     as this batch's partition, so a replayed batch rewrites its own output and
-    restarts neither lose nor repeat an example.  Read the current state
-    with :func:`online_state`.
+    restarts neither lose nor repeat an example.  Every ``snapshot_every``-th
+    batch writes the whole state instead of the changed rows, so a batch reads
+    at most that many partitions of the log, however long the stream runs.
+    Read the current state with :func:`online_state`.
     """
     rows = (
         example_stream(spark, source, max_files_per_trigger)
@@ -85,7 +89,10 @@ def online_sgd(
     def train(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            prev = latest_rows(spark, state, ONLINE_STATE_SCHEMA, ["series"], before=batch_id)
+            since = snapshot_floor(batch_id - 1, snapshot_every) if batch_id > 0 else None
+            prev = latest_rows(
+                spark, state, ONLINE_STATE_SCHEMA, ["series"], before=batch_id, since=since
+            )
             init = None
             if prev is not None:
                 init = prev.select("series", "weights", F.lit(None).cast("array<double>").alias("velocity"))
@@ -97,7 +104,10 @@ def online_sgd(
                 m = F.col("m") + F.coalesce(F.col("_m0"), F.lit(0).cast("long"))
             else:
                 m = F.col("m")
-            append_batch(trained.select("series", m.alias("m"), "weights"), batch_id, state)
+            updates = trained.select("series", m.alias("m"), "weights")
+            if prev is not None and batch_id % snapshot_every == 0:
+                updates = upsert(prev.select("series", "m", "weights"), updates, "series")
+            append_batch(updates, batch_id, state)
         finally:
             batch.unpersist()
 

@@ -36,17 +36,29 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         return None
 
 
+def snapshot_floor(batch_id: int, every: int) -> int:
+    """The latest snapshot batch at or below ``batch_id`` when every ``every``-th batch is one."""
+    return (batch_id // every) * every
+
+
 def latest_rows(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     key: list[str],
     before: int | None = None,
+    since: int | None = None,
 ) -> DataFrame | None:
-    """Current table of the log: per key, the row of the highest batch (below ``before``)."""
+    """Current table of the log: per key, the row of the highest batch (below ``before``).
+
+    With ``since`` only batches from ``since`` on are read (partition
+    pruning), which is enough when batch ``since`` holds a full snapshot.
+    """
     log = read_log(spark, path, schema)
     if log is None:
         return None
+    if since is not None:
+        log = log.filter(F.col(BATCH) >= F.lit(int(since)))
     if before is not None:
         log = log.filter(F.col(BATCH) < F.lit(int(before)))
     values = [f.name for f in schema.fields if f.name not in key]

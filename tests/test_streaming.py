@@ -61,11 +61,12 @@ def test_online_sgd_applies_arrival_order_across_restarts(spark, tmp_path):
         rows.append(_example(i, series, float(x[0] * 2 - x[1] + 0.5), x, int(rng.integers(0, 50))))
     rows.append(_example(500, "hot", None, [1.0, 1.0, 1.0, 1.0], 1))  # invalid: no label
     rows.sort(key=lambda r: (r[6], r[2]))
-    _write(spark, rows[:40], EXAMPLE_SCHEMA, feed)
-    _write(spark, rows[40:80], EXAMPLE_SCHEMA, feed)
-    run_to_end(online_sgd(spark, feed, state, ck, 0.01, max_files_per_trigger=1))
+    for lo in range(0, 80, 20):
+        _write(spark, rows[lo : lo + 20], EXAMPLE_SCHEMA, feed)
+    # A snapshot every second batch: later batches read only the log since the last one.
+    run_to_end(online_sgd(spark, feed, state, ck, 0.01, max_files_per_trigger=1, snapshot_every=2))
     _write(spark, rows[80:], EXAMPLE_SCHEMA, feed)
-    run_to_end(online_sgd(spark, feed, state, ck, 0.01, max_files_per_trigger=1))
+    run_to_end(online_sgd(spark, feed, state, ck, 0.01, max_files_per_trigger=1, snapshot_every=2))
     got = {r["series"]: r for r in online_state(spark, state).collect()}
     want = {}
     for r in rows:
