@@ -120,6 +120,8 @@ def test_encoders(spark):
     enc = {r["id"]: r["c_vec"] for r in one_hot(df, levels, ["c"]).collect()}
     assert enc[5] == [1.0, 0.0, 0.0] and enc[2] == [0.0, 1.0, 0.0]
     assert enc[0] == [0.0, 0.0, 1.0] and enc[4] == [0.0, 0.0, 0.0] and enc[8] is None
+    single = spark.createDataFrame([(1, "only"), (2, "only")], "id long, c string")
+    assert [r["c_vec"] for r in one_hot(single, category_levels(single, ["c"]), ["c"]).collect()] == [[], []]
     withx = one_hot(df.withColumn("x", F.col("id") * 1.0), levels, ["c"])
     feats = {r["id"]: r["features"] for r in assemble(withx, ["c"], ["x"]).collect()}
     assert feats[5] == [1.0, 0.0, 0.0, 5.0] and feats[8] is None

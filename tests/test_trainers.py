@@ -247,3 +247,21 @@ def test_state_optimality_gap_matches_numpy(spark, folder):
         if out["sse_optimal"] is not None:
             opt, *_ = np.linalg.lstsq(x, y, rcond=None)
             assert math.isclose(out["weight_gap"], float(np.linalg.norm(w - opt)), rel_tol=1e-6)
+
+
+def test_ramp_goldens(spark):
+    from slopewise.operators.aggregates import gradient_sum
+    from slopewise.sources.files import linear_dataset
+    from pyspark.sql import functions as F
+
+    ramp = linear_dataset(spark)
+    zero = F.array(F.lit(0.0), F.lit(0.0))
+    g = gradient_sum(ramp, zero, 2).first()
+    assert g["m"] == 5000 and g["gradient_sum"] == [-1666766650000.0, -250020000.0]
+    one = batch_descent(ramp, 1e-11, 1, 2).first()["weights"]
+    ten = batch_descent(ramp, 1e-11, 10, 2).first()["weights"]
+    assert _close(one, [3.3335333e-3, 5.0004e-7], 1e-7)
+    assert np.allclose(ten, [3.323550458e-2, 4.985425737e-6], rtol=1e-8)
+    # The documented default step diverges on this unscaled ramp, and descent says so.
+    with pytest.raises(Exception):
+        batch_descent(ramp, 0.01, 100, 2).collect()
