@@ -62,9 +62,12 @@ def upsert_current_listings(spark: SparkSession, folder: str, batches: int = 2)
     root = run_dir(spark, "current_listings")
     bounds = []
     if batches > 1:
-        probs = [i / batches for i in range(1, batches)]
-        micros = feed.select(F.unix_micros("ingested_at").cast("double").alias("t"))
-        bounds = micros.approxQuantile("t", probs, 0.001)
+        # Evenly spaced cuts of the ingestion-time range (one small aggregate).
+        span = feed.agg(
+            F.min(F.unix_micros("ingested_at")).alias("lo"), F.max(F.unix_micros("ingested_at")).alias("hi")
+        ).first()
+        if span["lo"] is not None:
+            bounds = [span["lo"] + (span["hi"] - span["lo"]) * i / batches for i in range(1, batches)]
     table = None
     lo = None
     for i, hi in enumerate(bounds + [None]):
