@@ -7,7 +7,6 @@ folder under the session's checkpoint directory.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +31,13 @@ def load_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The feed with re-delivered lines removed and a numeric price beside the text.
 
     One row per ``(listing_id, revision)``, all source columns unchanged, plus
-    ``price_value``.  The result is persisted for reuse by later stages.
+    ``price_value``.  The result is written as a table in the shared
+    checkpoint folder and returned from there, so later stages reuse it (by
+    this DataFrame or by its path) without recomputing the deduplication,
+    even after losing executors.
     """
     loaded = with_price_value(listing_versions(listings(spark, folder)))
-    return loaded.persist(StorageLevel.MEMORY_AND_DISK)
+    return write_table(loaded, run_dir(spark, "listing_versions"))
 
 
 def listing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
