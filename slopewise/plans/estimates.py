@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.functions.dates import utc_month
 from slopewise.functions.parsing import price_value
 from slopewise.operators.metrics import (
     regression_metrics,
@@ -121,3 +122,13 @@ def approx_distinct_scored_listings_by_run(spark: SparkSession, folder: str) ->
             F.approx_count_distinct("listing_id", rsd=0.01).alias("listings"),
         )
     )
+
+
+def estimate_drift_by_run_and_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly error of each model run's estimates, to see whether a run degrades.
+
+    Scored pairs grouped by model run and the UTC calendar month of
+    ``scored_at``: ``n``, ``rmse`` and ``bias`` = mean(prediction − label).
+    """
+    scored = pairs(spark, folder).withColumn("month", utc_month(F.col("scored_at")))
+    return regression_metrics(scored, ["model_run", "month"]).select("model_run", "month", "n", "rmse", "bias")

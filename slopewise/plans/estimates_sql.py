@@ -50,3 +50,9 @@ SELECT model_run, CAST(floor(prediction / 1000.0) AS BIGINT) AS bin, count(*) AS
   avg(label - prediction) AS mean_residual, sqrt(avg((label - prediction)^2)) AS rms_residual
 FROM {PAIRS} GROUP BY ALL
 """
+
+ESTIMATE_DRIFT_BY_RUN_AND_MONTH_SQL = f"""
+SELECT model_run, CAST(date_trunc('month', CAST(timezone('UTC', scored_at) AS DATE)) AS DATE) AS month, count(*) AS n,
+  sqrt(avg((prediction - label)^2)) AS rmse, avg(prediction - label) AS bias
+FROM (SELECT p.*, e.scored_at FROM {PAIRS} p JOIN price_estimates e USING (estimate_id)) GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from slopewise.functions.dates import utc_day
 from slopewise.sources.listings import ESTIMATE_SCHEMA
 from slopewise.streaming.tables import append_batch, latest_rows
 
@@ -20,11 +21,6 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def utc_day(ts) -> F.Column:
-    """The UTC calendar day of a timestamp, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
-
-
 def daily_rmse(
     spark: SparkSession,
     source: str,

@@ -61,6 +61,11 @@ CASES = [
         ["model_run", "country_code"],
     ),
     (est.residual_bins_by_run, est_sql.RESIDUAL_BINS_BY_RUN_SQL, ["model_run", "bin"]),
+    (
+        est.estimate_drift_by_run_and_month,
+        est_sql.ESTIMATE_DRIFT_BY_RUN_AND_MONTH_SQL,
+        ["model_run", "month"],
+    ),
 ]
 
 
