@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slopewise.functions.vectors import matvec
+from slopewise.operators.batches import chunks
 from slopewise.session import small_side
 
 KEY = "_key"
@@ -146,10 +147,8 @@ def _first_pass(width: int, n_order: int, gamma: float, a: float, step_col: bool
 
     def run(batches):
         runs = _Runs(n_order, k)
-        for rb in batches:
+        for rb in chunks(batches):
             n = rb.num_rows
-            if n == 0:
-                continue
             keys = rb.column(KEY).to_numpy(zero_copy_only=False)
             orders = [rb.column(f"_o{i}").to_numpy(zero_copy_only=False) for i in range(n_order)]
             feats = rb.column("features")
@@ -178,10 +177,8 @@ def _second_pass(width: int, n_order: int, out_arrow: pa.Schema):
 
     def run(batches):
         runs = _Runs(n_order, k)
-        for rb in batches:
+        for rb in chunks(batches):
             n = rb.num_rows
-            if n == 0:
-                continue
             keys = rb.column(KEY).to_numpy(zero_copy_only=False)
             orders = [rb.column(f"_o{i}").to_numpy(zero_copy_only=False) for i in range(n_order)]
             counts = rb.column("_n").to_numpy(zero_copy_only=False)

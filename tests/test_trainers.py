@@ -265,3 +265,18 @@ def test_ramp_goldens(spark):
     # The documented default step diverges on this unscaled ramp, and descent says so.
     with pytest.raises(Exception):
         batch_descent(ramp, 0.01, 100, 2).collect()
+
+
+def test_tiny_arrow_batches_give_the_same_pass(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    base = {r["series"]: r for r in ex.momentum_by_series(spark, folder).collect()}
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "7")
+        small = {r["series"]: r for r in ex.momentum_by_series(spark, folder).collect()}
+    finally:
+        spark.conf.set(key, old)
+    assert base.keys() == small.keys()
+    for s in base:
+        assert _close(base[s]["weights"], small[s]["weights"]) and _close(base[s]["velocity"], small[s]["velocity"])
