@@ -64,13 +64,14 @@ def is_valid_example(
 ) -> Column:
     """True when the label is finite and features has ``width`` finite elements."""
     y, x = F.col(label), F.col(features)
-    return (
-        y.isNotNull()
-        & ~not_finite(y)
-        & x.isNotNull()
-        & (F.size(x) == F.lit(width))
-        & F.forall(x, lambda e: e.isNotNull() & ~not_finite(e))
-    )
+    cond = y.isNotNull() & ~not_finite(y) & x.isNotNull() & (F.size(x) == F.lit(width))
+    # The width is fixed, so the element checks are unrolled scalar expressions
+    # (compiled with the rest of the filter); try_element_at stays safe on
+    # arrays of another width.
+    for i in range(1, width + 1):
+        e = F.try_element_at(x, F.lit(i))
+        cond = cond & e.isNotNull() & ~not_finite(e)
+    return cond
 
 
 def listing_reasons(price: str = "price") -> Column:
