@@ -298,3 +298,38 @@ def price_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.lit(100.0) * (F.col("_new") - F.col("_old")) / F.col("_old")).alias("mean_pct_change"),
         F.avg(F.when(F.col("_new") < F.col("_old"), 1.0).otherwise(0.0)).alias("share_down"),
     )
+
+
+def listing_price_per_carat_by_grade(spark: SparkSession, folder: str) -> DataFrame:
+    """Price per carat for every cut, color and clarity grade: a pricing reference.
+
+    Over current listings with a price and a positive carat.  Grade text is
+    cleaned (outer spaces removed, upper case), so ' Ideal' and 'IDEAL' count
+    as one grade.  One row per ``(column_name, grade)``: ``n`` and approximate
+    quartiles ``p25``, ``median``, ``p75`` of price per carat (rank error about
+    n / 10,000), computed as one aggregation with fixed-size sketches.
+    """
+    cur = with_price_value(current(spark, folder, [*CATEGORY_COLUMNS, "price", "carat"]))
+    rows = cur.filter(F.col("price_value").isNotNull() & (F.col("carat") > 0)).select(
+        (F.col("price_value") / F.col("carat")).alias("ppc"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), F.upper(F.trim(F.col(c))).alias("grade"))
+                    for c in CATEGORY_COLUMNS
+                ]
+            )
+        ).alias("_g"),
+    ).select("_g.column_name", "_g.grade", "ppc")
+    stats = rows.filter(F.col("grade").isNotNull() & (F.col("grade") != "")).groupBy("column_name", "grade").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("ppc", [0.25, 0.5, 0.75], 10_000).alias("_q"),
+    )
+    return stats.select(
+        "column_name",
+        "grade",
+        "n",
+        F.col("_q")[0].alias("p25"),
+        F.col("_q")[1].alias("median"),
+        F.col("_q")[2].alias("p75"),
+    )

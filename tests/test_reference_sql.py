@@ -74,3 +74,25 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_dir, scale, job, sql, keys):
     folder = f"{data_dir}/{scale}"
     assert_same(job(spark, folder), duck(folder), sql, keys)
+
+
+def test_price_per_carat_quartiles_are_within_rank_tolerance(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    con = duck(folder)
+    exact = con.sql(f"""
+        WITH c AS (SELECT * FROM {li_sql.CURRENT} WHERE carat > 0 AND {li_sql.PRICE_VALUE} IS NOT NULL),
+        g AS (SELECT 'cut' AS column_name, upper(trim(cut)) AS grade, {li_sql.PRICE_VALUE} / carat AS ppc FROM c
+              UNION ALL SELECT 'color', upper(trim(color)), {li_sql.PRICE_VALUE} / carat FROM c
+              UNION ALL SELECT 'clarity', upper(trim(clarity)), {li_sql.PRICE_VALUE} / carat FROM c)
+        SELECT column_name, grade, list_sort(list(ppc)) AS v FROM g
+        WHERE grade IS NOT NULL AND grade <> '' GROUP BY ALL""").fetchall()
+    got = {(r["column_name"], r["grade"]): r for r in li.listing_price_per_carat_by_grade(spark, folder).collect()}
+    assert len(got) == len(exact)
+    for col, grade, values in exact:
+        r = got[(col, grade)]
+        n = len(values)
+        assert r["n"] == n
+        for q, name in [(0.25, "p25"), (0.5, "median"), (0.75, "p75")]:
+            lo = values[max(0, int(q * n - 0.01 * n) - 1)]
+            hi = values[min(n - 1, int(q * n + 0.01 * n) + 1)]
+            assert lo <= r[name] <= hi, (col, grade, name)
