@@ -305,3 +305,34 @@ def state_optimality_gap(spark: SparkSession, folder: str) -> DataFrame:
         "sse_optimal",
         F.sqrt(vec_dot(diff, diff, WIDTH)).alias("weight_gap"),
     )
+
+
+def momentum_sweep_by_series(
+    spark: SparkSession,
+    folder: str,
+    step: float = 0.01,
+    momentums: list[float] | None = None,
+) -> DataFrame:
+    """Final training error per series for several momentum values, to choose one.
+
+    For each momentum γ, one ordered momentum pass per series from zeros
+    (ascending seq); ``mse`` is the mean squared error of the final weights
+    over the series' valid examples, from the series' moments
+    (wᵀXᵀXw − 2wᵀXᵀy + yᵀy) / m.  One row per (series, momentum).
+    """
+    momentums = momentums if momentums is not None else [0.0, 0.5, 0.9, 0.99]
+    rows = valid(spark, folder)
+    passes = None
+    for gamma in momentums:
+        fitted = ordered_pass(rows, WIDTH, ["seq"], step, float(gamma), key="series").select(
+            "series", F.lit(float(gamma)).alias("momentum"), "m", "weights"
+        )
+        passes = fitted if passes is None else passes.unionByName(fitted)
+    mom = moments(rows, WIDTH, ["series"]).select("series", "xtx", "xty", "yty")
+    joined = passes.join(mom, "series")
+    w = F.col("weights")
+    quad = vec_dot(w, matvec(F.col("xtx"), w, WIDTH), WIDTH)
+    sse = quad - F.lit(2.0) * vec_dot(w, F.col("xty"), WIDTH) + F.col("yty")
+    return joined.select(
+        "series", "momentum", "m", "weights", (F.greatest(sse, F.lit(0.0)) / F.col("m")).alias("mse")
+    )

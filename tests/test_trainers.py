@@ -280,3 +280,20 @@ def test_tiny_arrow_batches_give_the_same_pass(spark, data_dir):
     assert base.keys() == small.keys()
     for s in base:
         assert _close(base[s]["weights"], small[s]["weights"]) and _close(base[s]["velocity"], small[s]["velocity"])
+
+
+def test_momentum_sweep_matches_loops(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    rows = _valid_rows(folder)
+    got = {(r["series"], r["momentum"]): r for r in ex.momentum_sweep_by_series(spark, folder).collect()}
+    series = {r["series"] for r in rows}
+    assert len(got) == 4 * len(series)
+    for s in sorted(series)[:5]:
+        sub = [r for r in rows if r["series"] == s]
+        x = np.array([r["features"] for r in sub])
+        y = np.array([r["label"] for r in sub])
+        for gamma in (0.0, 0.5, 0.9, 0.99):
+            w, _ = _momentum_loop(sub, 0.01, gamma)
+            out = got[(s, gamma)]
+            assert _close(out["weights"], w)
+            assert math.isclose(out["mse"], float(((x @ w - y) ** 2).mean()), rel_tol=1e-8)
