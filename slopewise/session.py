@@ -14,6 +14,9 @@ log = logging.getLogger(__name__)
 # Largest row count a side may have before it is broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
 
+# Folders taken for sessions that have no checkpoint directory (local runs only).
+_LOCAL_ROOTS: dict[int, str] = {}
+
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and stream checkpoints that jobs write.
@@ -22,17 +25,35 @@ def work_root(spark: SparkSession) -> str:
     system every executor sees.  Only when the session has none (a local run
     or a test) is a fresh temporary folder taken and set on the session.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = None
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:  # a remote (Connect) session has no SparkContext; the setting still applies
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = _LOCAL_ROOTS.get(id(spark))
     if not root:
         root = tempfile.mkdtemp(prefix="slopewise-")
         log.warning("spark.checkpoint.dir is unset; using %s for this local session", root)
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+            root = spark.sparkContext.getCheckpointDir() or root
+        except Exception:  # a remote (Connect) session: keep the folder for this session only
+            pass
+        _LOCAL_ROOTS[id(spark)] = root
     return root.rstrip("/")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Number of tasks that run at once: the default parallelism, else the shuffle partitions."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:  # a remote (Connect) session has no SparkContext
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
