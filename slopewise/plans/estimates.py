@@ -19,19 +19,30 @@ from slopewise.operators.metrics import (
     residual_quantiles,
     residuals,
 )
-from slopewise.plans.common import dealers, estimates, version_columns
+from slopewise.plans.common import dealers, estimates, listings
 from slopewise.session import run_dir, small_side, write_table
 
 
 def version_labels(spark: SparkSession, folder: str, with_dealer: bool = False) -> DataFrame:
-    """One row per listing version with a usable label: ``listing_id, revision, label``."""
-    cols = ["price", "dealer_id"] if with_dealer else ["price"]
-    return version_columns(spark, folder, cols).select(
+    """One row per listing version with a usable label: ``listing_id, revision, label``.
+
+    The price is parsed before deduplication and the copies of a version
+    (identical lines) are collapsed by a hash aggregate keyed on
+    ``(listing_id, revision)``: the same key the estimates join on, so the
+    join reuses this partitioning instead of shuffling the versions again.
+    """
+    parsed = listings(spark, folder).select(
         "listing_id",
         "revision",
-        *(["dealer_id"] if with_dealer else []),
         price_value("price").alias("label"),
-    ).filter(F.col("label").isNotNull())
+        *(["dealer_id"] if with_dealer else []),
+    )
+    extra = [F.max("dealer_id").alias("dealer_id")] if with_dealer else []
+    return (
+        parsed.groupBy("listing_id", "revision")
+        .agg(F.max("label").alias("label"), *extra)
+        .filter(F.col("label").isNotNull())
+    )
 
 
 def pairs(spark: SparkSession, folder: str, with_dealer: bool = False) -> DataFrame:
