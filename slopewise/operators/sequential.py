@@ -81,25 +81,27 @@ class _Runs:
         self.k = k
         self.keys: list = []
         self.firsts: list[list[int]] = [[] for _ in range(n_order)]
+        self.lasts: list[list[int]] = [[] for _ in range(n_order)]
         self.counts: list[int] = []
         self.maps: list[np.ndarray] = []
-        self.open = None  # (key, first order values, count, matrix)
+        self.open = None  # (key, first order values, last order values, count, matrix)
 
-    def add(self, key, first, count, mat):
+    def add(self, key, first, last, count, mat):
         if self.open is not None and self.open[0] == key:
-            okey, ofirst, ocount, omat = self.open
-            self.open = (okey, ofirst, ocount + count, mat @ omat)
+            okey, ofirst, _olast, ocount, omat = self.open
+            self.open = (okey, ofirst, last, ocount + count, mat @ omat)
             return
         self.flush_open()
-        self.open = (key, first, count, mat)
+        self.open = (key, first, last, count, mat)
 
     def flush_open(self):
         if self.open is None:
             return
-        key, first, count, mat = self.open
+        key, first, last, count, mat = self.open
         self.keys.append(key)
         for i in range(self.n_order):
             self.firsts[i].append(first[i])
+            self.lasts[i].append(last[i])
         self.counts.append(count)
         self.maps.append(mat.reshape(-1))
         self.open = None
@@ -114,10 +116,12 @@ class _Runs:
         offsets = pa.array(np.arange(0, (len(self.maps) + 1) * k2, k2, dtype=np.int32))
         cols = [pa.array(self.keys, type=schema.field(KEY).type)]
         cols += [pa.array(f, type=pa.int64()) for f in self.firsts]
+        cols += [pa.array(f, type=pa.int64()) for f in self.lasts]
         cols += [pa.array(self.counts, type=pa.int64()), pa.ListArray.from_arrays(offsets, values)]
         out = pa.RecordBatch.from_arrays(cols, schema=schema)
         self.keys, self.counts, self.maps = [], [], []
         self.firsts = [[] for _ in range(self.n_order)]
+        self.lasts = [[] for _ in range(self.n_order)]
         return out
 
 
@@ -135,6 +139,7 @@ def _out_schema(key_type: T.DataType, n_order: int) -> T.StructType:
     return T.StructType(
         [T.StructField(KEY, key_type)]
         + [T.StructField(f"_o{i}", T.LongType()) for i in range(n_order)]
+        + [T.StructField(f"_l{i}", T.LongType()) for i in range(n_order)]
         + [
             T.StructField("_n", T.LongType()),
             T.StructField("_map", T.ArrayType(T.DoubleType())),
@@ -161,7 +166,9 @@ def _first_pass(width: int, n_order: int, gamma: float, a: float, step_col: bool
             )
             mats = _row_matrices(x, y, gamma, a, b)
             for s, e in _segments(keys):
-                runs.add(keys[s], [int(o[s]) for o in orders], e - s, chain(mats[s:e]))
+                runs.add(
+                    keys[s], [int(o[s]) for o in orders], [int(o[e - 1]) for o in orders], e - s, chain(mats[s:e])
+                )
             out = runs.batch(out_arrow, final=False)
             if out is not None:
                 yield out
@@ -181,10 +188,17 @@ def _second_pass(width: int, n_order: int, out_arrow: pa.Schema):
             n = rb.num_rows
             keys = rb.column(KEY).to_numpy(zero_copy_only=False)
             orders = [rb.column(f"_o{i}").to_numpy(zero_copy_only=False) for i in range(n_order)]
+            lasts = [rb.column(f"_l{i}").to_numpy(zero_copy_only=False) for i in range(n_order)]
             counts = rb.column("_n").to_numpy(zero_copy_only=False)
             maps = rb.column("_map").flatten().to_numpy(zero_copy_only=False).reshape(n, k, k)
             for s, e in _segments(keys):
-                runs.add(keys[s], [int(o[s]) for o in orders], int(counts[s:e].sum()), chain(maps[s:e]))
+                runs.add(
+                    keys[s],
+                    [int(o[s]) for o in orders],
+                    [int(o[e - 1]) for o in lasts],
+                    int(counts[s:e].sum()),
+                    chain(maps[s:e]),
+                )
             out = runs.batch(out_arrow, final=False)
             if out is not None:
                 yield out
@@ -227,6 +241,7 @@ def compose_runs(
     arrow_schema = pa.schema(
         [pa.field(KEY, pa.string() if isinstance(key_type, T.StringType) else pa.int64())]
         + [pa.field(c, pa.int64()) for c in order_cols]
+        + [pa.field(f"_l{i}", pa.int64()) for i in range(len(order_by))]
         + [pa.field("_n", pa.int64()), pa.field("_map", pa.list_(pa.float64()))]
     )
     runs = (
@@ -272,13 +287,16 @@ def apply_maps(
         w0, v0 = zeros, zeros
     k = 2 * width + 1
     state = F.concat(w0, v0, F.array(F.lit(1.0)))
-    staged = maps.select(KEY, F.col("_n").alias("m"), F.col("_map"), state.alias("_s"))
+    staged = maps.select(
+        KEY, F.col("_n").alias("m"), F.col("_l0").alias("last_order"), F.col("_map"), state.alias("_s")
+    )
     out = matvec(F.col("_map"), F.col("_s"), k)
     return staged.select(
         KEY,
         "m",
         F.slice(out, 1, width).alias("weights"),
         F.slice(out, width + 1, width).alias("velocity"),
+        "last_order",
     )
 
 
@@ -290,6 +308,7 @@ def ordered_pass(
     momentum: float = 0.0,
     key: str | None = None,
     init: DataFrame | None = None,
+    with_last: bool = False,
 ) -> DataFrame:
     """One ordered SGD (``momentum = 0``) or momentum pass per key.
 
@@ -297,11 +316,14 @@ def ordered_pass(
     ``init`` optionally holds ``key, weights, velocity`` to resume from.
     Returns ``key, m, weights, velocity`` (one row per key with examples;
     with no ``key``, one row for the whole table, zero weights when empty).
+    With ``with_last`` (keyed passes), also ``last_order``: the last value of
+    the first ``order_by`` column that the key's pass applied (timestamps as
+    microseconds), without another scan of the examples.
     """
     key_col = F.col(key) if key else F.lit("")
     maps = compose_runs(examples, key_col, order_by, width, gamma=momentum, a=step)
     applied = apply_maps(maps, width, init, key)
-    return _finish(applied, key, width)
+    return _finish(applied, key, width, with_last)
 
 
 def accumulated_pass(
@@ -329,9 +351,10 @@ def accumulated_pass(
     return _finish(applied, key, width)
 
 
-def _finish(applied: DataFrame, key: str | None, width: int) -> DataFrame:
+def _finish(applied: DataFrame, key: str | None, width: int, with_last: bool = False) -> DataFrame:
     if key:
-        return applied.select(F.col(KEY).alias(key), "m", "weights", "velocity")
+        extra = ["last_order"] if with_last else []
+        return applied.select(F.col(KEY).alias(key), "m", "weights", "velocity", *extra)
     # Whole table: exactly one row, zero state when there was no example.
     zeros = F.array(*[F.lit(0.0) for _ in range(width)])
     one = applied.sparkSession.range(1).select(F.lit("").alias(KEY))

@@ -263,16 +263,15 @@ def resume_momentum(
         F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
     ).drop("last_seq")
     init = saved.select("series", "weights", "velocity")
-    trained = ordered_pass(fresh, WIDTH, ["seq"], step, momentum, key="series", init=init)
-    applied = fresh.groupBy("series").agg(F.max("seq").alias("_max_seq"))
+    # The pass reports the highest seq it applied per series: no second scan of the examples.
+    trained = ordered_pass(fresh, WIDTH, ["seq"], step, momentum, key="series", init=init, with_last=True)
     updates = (
-        trained.join(applied, "series")
-        .join(saved.select("series", F.col("examples_seen").alias("_seen")), "series", "left")
+        trained.join(saved.select("series", F.col("examples_seen").alias("_seen")), "series", "left")
         .select(
             "series",
             "weights",
             "velocity",
-            F.col("_max_seq").alias("last_seq"),
+            F.col("last_order").alias("last_seq"),
             (F.coalesce(F.col("_seen"), F.lit(0).cast("long")) + F.col("m")).alias("examples_seen"),
         )
     )
