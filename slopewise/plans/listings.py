@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slopewise.functions.splits import holdout_side
-from slopewise.functions.validation import listing_reasons
+from slopewise.functions.validation import LISTING_CHECKS, listing_reasons
 from slopewise.operators.descent import batch_descent
 from slopewise.operators.encoding import CATEGORY_COLUMNS, assemble, category_levels, one_hot
 from slopewise.operators.models import single_feature_fits
@@ -333,3 +333,38 @@ def listing_price_per_carat_by_grade(spark: SparkSession, folder: str) -> DataFr
         F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("p75"),
     )
+
+
+def dealer_listing_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which dealers send listings the price model cannot use, and why.
+
+    Per dealer over its distinct listing versions: ``versions``,
+    ``quarantined`` (versions failing at least one check), their ``share``,
+    and ``top_reason``, the check failed most often (ties go to the earlier
+    check in the checking order; null when nothing fails).  Two small
+    aggregations keyed by dealer, so a dealer holding a large part of the
+    feed is combined map-side.
+    """
+    versions = version_columns(
+        spark, folder, ["dealer_id", "price", "cut", "color", "clarity", "carat", "depth"]
+    ).select("dealer_id", listing_reasons().alias("reasons"))
+    totals = versions.groupBy("dealer_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count(F.when(F.size("reasons") > 0, 1)).alias("quarantined"),
+    )
+    order = F.array_position(F.array(*[F.lit(c) for c in LISTING_CHECKS]), F.col("reason"))
+    per_reason = (
+        versions.select("dealer_id", F.explode("reasons").alias("reason"))
+        .groupBy("dealer_id", "reason")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("dealer_id")
+        .agg(F.max(F.struct(F.col("n"), -order, F.col("reason"))).alias("_top"))
+        .select("dealer_id", F.col("_top.reason").alias("top_reason"))
+    )
+    return totals.join(per_reason, "dealer_id", "left").select(
+        "dealer_id",
+        "versions",
+        "quarantined",
+        (F.col("quarantined") / F.col("versions")).alias("share"),
+        "top_reason",
+    )

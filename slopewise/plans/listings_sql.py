@@ -170,3 +170,23 @@ SELECT dealer_id, count(*) AS repricings, avg(100.0 * (new - old) / old) AS mean
   avg(CASE WHEN new < old THEN 1.0 ELSE 0.0 END) AS share_down
 FROM s WHERE old IS NOT NULL GROUP BY dealer_id
 """
+
+DEALER_LISTING_QUALITY_SQL = f"""
+WITH v AS (
+  SELECT dealer_id, list_filter([
+      CASE WHEN {PRICE_VALUE} IS NULL THEN 'price' END,
+      CASE WHEN cut IS NULL THEN 'cut' END,
+      CASE WHEN color IS NULL THEN 'color' END,
+      CASE WHEN clarity IS NULL THEN 'clarity' END,
+      CASE WHEN carat IS NULL THEN 'carat' END,
+      CASE WHEN depth IS NULL THEN 'depth' END], lambda r: r IS NOT NULL) AS reasons
+  FROM {VERSIONS}),
+t AS (SELECT dealer_id, count(*) AS versions, count(*) FILTER (WHERE len(reasons) > 0) AS quarantined
+      FROM v GROUP BY dealer_id),
+r AS (SELECT dealer_id, reason, count(*) AS n FROM (SELECT dealer_id, unnest(reasons) AS reason FROM v) GROUP BY ALL),
+top AS (SELECT dealer_id, reason FROM (
+  SELECT *, row_number() OVER (PARTITION BY dealer_id ORDER BY n DESC,
+    list_position(['price', 'cut', 'color', 'clarity', 'carat', 'depth'], reason)) AS k FROM r) WHERE k = 1)
+SELECT t.dealer_id, versions, quarantined, quarantined / versions AS share, top.reason AS top_reason
+FROM t LEFT JOIN top USING (dealer_id)
+"""

@@ -33,6 +33,7 @@ CASES = [
         ["cut", "elastic_net", "fit_intercept"],
     ),
     (li.price_revision_changes, li_sql.PRICE_REVISION_CHANGES_SQL, ["dealer_id"]),
+    (li.dealer_listing_quality, li_sql.DEALER_LISTING_QUALITY_SQL, ["dealer_id"]),
     (li.feature_standardization_stats, li_sql.FEATURE_STANDARDIZATION_STATS_SQL, ["term"]),
     (ex.load_training_examples, ex_sql.LOAD_TRAINING_EXAMPLES_SQL, ["example_id"]),
     (ex.example_quarantine, ex_sql.EXAMPLE_QUARANTINE_SQL, ["example_id"]),
