@@ -204,9 +204,12 @@ def test_goldens(ramp):
 
 
 def test_momentum_zero_equals_sgd_and_resume_equals_one_pass(spark, ramp):
-    a = ordered_pass(ramp, 2, ["seq"], 0.01, 0.0).collect()[0]["weights"]
-    b = ordered_pass(ramp, 2, ["seq"], 0.01, 0.9 * 0).collect()[0]["weights"]
-    assert _close(a, b)
+    from slopewise import operators as ops
+
+    # With γ = 0 the momentum rule is plain SGD: the hand-worked SGD golden.
+    zero = ops.sgd_momentum(ramp.select("seq", "label", "features"), ["seq"], 0.01, 0.0).first()
+    assert _close(zero["weights"], [3.21632, 0.886784])
+    assert _close(zero["velocity"], [-2.08992, -0.417984])
     first = ramp.filter("seq <= 1")
     rest = ramp.filter("seq > 1").withColumn("k", ramp.seq * 0)
     part = ordered_pass(first.withColumn("k", first.seq * 0), 2, ["seq"], 0.01, 0.9, key="k").collect()[0]
@@ -297,3 +300,21 @@ def test_momentum_sweep_matches_loops(spark, data_dir):
             out = got[(s, gamma)]
             assert _close(out["weights"], w)
             assert math.isclose(out["mse"], float(((x @ w - y) ** 2).mean()), rel_tol=1e-8)
+
+
+def test_single_key_equals_whole_table(spark, data_dir):
+    from slopewise import operators as ops
+    from pyspark.sql import functions as F
+
+    from slopewise.plans.common import valid
+
+    rows = valid(spark, f"{data_dir}/sf0.01").withColumn("k", F.lit("one"))
+    whole_b = ops.batch_gd(rows, 0.01, 10, 4).first()["weights"]
+    keyed_b = ops.batch_gd_by_key(rows, ["k"], 0.01, 10, 4).first()["weights"]
+    assert _close(whole_b, keyed_b)
+    whole_s = ops.sgd(rows, ["seq"], 0.01, 4).first()["weights"]
+    keyed_s = ops.sgd_by_key(rows, "k", ["seq"], 0.01, width=4).first()["weights"]
+    assert _close(whole_s, keyed_s)
+    whole_m = ops.sgd_momentum(rows, ["seq"], 0.01, 0.9, 4).first()
+    keyed_m = ops.sgd_momentum_by_key(rows, "k", ["seq"], 0.01, 0.9, width=4).first()
+    assert _close(whole_m["weights"], keyed_m["weights"]) and _close(whole_m["velocity"], keyed_m["velocity"])
