@@ -10,7 +10,7 @@ everything currently in its source (``availableNow``) and waits for it.
 from slopewise.streaming.ingest import ingest_listings, score_listings
 from slopewise.streaming.monitor import daily_rmse
 from slopewise.streaming.online import online_sgd, score_examples
-from slopewise.streaming.runner import run_to_end
+from slopewise.streaming.runner import run_to_end, use_rocksdb_state
 
 __all__ = [
     "ingest_listings",
@@ -19,4 +19,5 @@ __all__ = [
     "online_sgd",
     "score_examples",
     "run_to_end",
+    "use_rocksdb_state",
 ]

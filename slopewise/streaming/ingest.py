@@ -4,8 +4,8 @@ Re-delivered lines are dropped across micro-batches by streaming
 deduplication on ``(listing_id, revision)``.  It keeps one state entry per
 version seen, with no watermark, because a re-delivery or a late version may
 arrive any time after its first copy and must neither be dropped nor repeated.
-At large scale, run it with the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on
+At large scale, run it with the RocksDB state store
+(:func:`slopewise.streaming.use_rocksdb_state`) so that state lives on
 executor disk rather than the JVM heap.
 """
 

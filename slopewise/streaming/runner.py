@@ -2,8 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state (deduplication keys, aggregates) in RocksDB on executor disk.
+
+    Large keyed state, such as one entry per listing version, then does not
+    live on the JVM heap.  Call it before a query first starts: the provider
+    is recorded in the query's checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
 
 def run_to_end(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
     """Start ``writer`` with an ``availableNow`` trigger and wait until it has caught up.

@@ -93,3 +93,23 @@ def test_daily_rmse_keeps_late_estimates(spark, tmp_path):
     got = {(r["model_run"], r["day"]): r for r in daily_rmse_table(spark, out).collect()}
     assert got[("r", T0.date())]["n"] == 1 and math.isclose(got[("r", T0.date())]["rmse"], 10.0)
     assert got[("r", day2.date())]["n"] == 2 and math.isclose(got[("r", day2.date())]["rmse"], 10.0)
+
+
+def test_ingest_with_rocksdb_state(spark, tmp_path):
+    from slopewise.streaming import use_rocksdb_state
+
+    old = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    try:
+        use_rocksdb_state(spark)
+        feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+        _write(spark, [_listing(1, 0, "100", 1.0, 1), _listing(1, 0, "100", 1.0, 1)], LISTING_SCHEMA, feed)
+        run_to_end(ingest_listings(spark, feed, ck), out)
+        _write(spark, [_listing(1, 0, "100", 1.0, 1), _listing(2, 0, "7", 1.0, 2)], LISTING_SCHEMA, feed)
+        run_to_end(ingest_listings(spark, feed, ck), out)
+        got = sorted((r["listing_id"], r["revision"]) for r in spark.read.parquet(out).collect())
+        assert got == [(1, 0), (2, 0)]
+    finally:
+        if old is None:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+        else:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
