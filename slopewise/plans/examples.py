@@ -335,3 +335,35 @@ def momentum_sweep_by_series(
     return joined.select(
         "series", "momentum", "m", "weights", (F.greatest(sse, F.lit(0.0)) / F.col("m")).alias("mse")
     )
+
+
+def series_drift_alert(spark: SparkSession, folder: str, factor: float = 1.5) -> DataFrame:
+    """Flag saved series states whose error grew on examples newer than the state.
+
+    Per series with a state, over its valid examples: ``n_seen`` / ``rmse_seen``
+    for examples at or below the state's ``last_seq`` (what it was trained
+    through) and ``n_new`` / ``rmse_new`` for the later ones, both at the saved
+    weights; ``ratio`` = rmse_new / rmse_seen and ``alert`` = ratio > ``factor``.
+    Ratio and alert are null when either side has no examples or the seen
+    error is 0.  One aggregation after a size-checked broadcast of the states.
+    """
+    saved = small_side(states(spark, folder).select("series", F.col("weights").alias("w"), "last_seq"))
+    rows = valid(spark, folder).join(saved, "series")
+    err = vec_dot("w", "features", WIDTH) - F.col("label")
+    new = F.col("seq") > F.col("last_seq")
+    stats = rows.select("series", new.alias("_new"), (err * err).alias("_sq")).groupBy("series").agg(
+        F.count(F.when(~F.col("_new"), 1)).alias("n_seen"),
+        F.sqrt(F.avg(F.when(~F.col("_new"), F.col("_sq")))).alias("rmse_seen"),
+        F.count(F.when(F.col("_new"), 1)).alias("n_new"),
+        F.sqrt(F.avg(F.when(F.col("_new"), F.col("_sq")))).alias("rmse_new"),
+    )
+    ratio = F.when(F.col("rmse_seen") > 0, F.col("rmse_new") / F.col("rmse_seen"))
+    return stats.select(
+        "series",
+        "n_seen",
+        "rmse_seen",
+        "n_new",
+        "rmse_new",
+        ratio.alias("ratio"),
+        (ratio > F.lit(float(factor))).alias("alert"),
+    )

@@ -121,3 +121,13 @@ BATCH_DESCENT_WHOLE_TABLE_SQL = (
 )
 
 BATCH_DESCENT_BY_SERIES_SQL = _batch_descent("series", 0.01, 10)
+
+SERIES_DRIFT_ALERT_SQL = f"""
+WITH e AS (SELECT series, seq > last_seq AS is_new, ({DOT} - label)^2 AS sq
+           FROM (SELECT v.*, s.weights AS w, s.last_seq FROM {VALID} v JOIN model_states s USING (series))),
+a AS (SELECT series, count(*) FILTER (WHERE NOT is_new) AS n_seen, sqrt(avg(sq) FILTER (WHERE NOT is_new)) AS rmse_seen,
+             count(*) FILTER (WHERE is_new) AS n_new, sqrt(avg(sq) FILTER (WHERE is_new)) AS rmse_new
+      FROM e GROUP BY series)
+SELECT *, CASE WHEN rmse_seen > 0 THEN rmse_new / rmse_seen END AS ratio,
+  CASE WHEN rmse_seen > 0 THEN rmse_new / rmse_seen END > 1.5 AS alert FROM a
+"""

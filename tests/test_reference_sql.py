@@ -48,6 +48,7 @@ CASES = [
     (ex.gradient_sum_at_zero, ex_sql.GRADIENT_SUM_AT_ZERO_SQL, ["m"]),
     (ex.feature_moments_by_series, ex_sql.FEATURE_MOMENTS_BY_SERIES_SQL, ["series"]),
     (ex.state_error_by_series, ex_sql.STATE_ERROR_BY_SERIES_SQL, ["series"]),
+    (ex.series_drift_alert, ex_sql.SERIES_DRIFT_ALERT_SQL, ["series"]),
     (ex.batch_descent_whole_table, ex_sql.BATCH_DESCENT_WHOLE_TABLE_SQL, ["m"]),
     (ex.batch_descent_by_series, ex_sql.BATCH_DESCENT_BY_SERIES_SQL, ["series"]),
     (est.scored_pairs, est_sql.SCORED_PAIRS_SQL, ["estimate_id"]),
