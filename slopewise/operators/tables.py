@@ -42,11 +42,12 @@ def merge_latest(
     return latest_by_key(table.select(*columns).unionByName(incoming), key, version, columns)
 
 
-def upsert(table: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``table`` with the same ``key``; others stay."""
+def upsert(table: DataFrame | None, updates: DataFrame, key: str | list[str]) -> DataFrame:
+    """Rows of ``updates`` replace rows of ``table`` with the same key; others stay."""
     if table is None:
         return updates
-    kept = table.join(updates.select(key), key, "left_anti")
+    keys = [key] if isinstance(key, str) else list(key)
+    kept = table.join(updates.select(*keys), keys, "left_anti")
     return kept.unionByName(updates.select(*table.columns))
 
 

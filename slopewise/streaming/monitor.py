@@ -9,7 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from slopewise.functions.dates import utc_day
 from slopewise.sources.listings import ESTIMATE_SCHEMA
-from slopewise.streaming.tables import append_batch, latest_rows
+from slopewise.operators.tables import upsert
+from slopewise.streaming.tables import BATCH, append_batch, latest_rows, read_log, snapshot_floor
+
+KEYS = ["model_run", "day"]
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -28,6 +31,7 @@ def daily_rmse(
     checkpoint: str,
     output: str,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = 50,
 ) -> DataStreamWriter:
     """RMSE per ``(model_run, day)`` of streamed estimates against listing labels.
 
@@ -35,7 +39,9 @@ def daily_rmse(
     version, null labels already removed).  The aggregation keeps one small
     state row per group and no watermark, so no estimate is dropped as late;
     each micro-batch upserts the groups it changed into the ``output`` log
-    (read it with :func:`daily_rmse_table`).
+    (read it with :func:`daily_rmse_table`).  Every ``snapshot_every``-th
+    batch writes the whole table instead, so a reader needs only the
+    partitions from the last snapshot on.
     """
     reader = spark.readStream.schema(ESTIMATE_SCHEMA)
     if max_files_per_trigger:
@@ -50,16 +56,32 @@ def daily_rmse(
         "model_run", "day", "n", F.sqrt(F.col("_sse") / F.col("n")).alias("rmse")
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % snapshot_every == 0:
+            since = snapshot_floor(batch_id - 1, snapshot_every)
+            prev = latest_rows(spark, output, DAILY_SCHEMA, KEYS, before=batch_id, since=since)
+            if prev is not None:
+                batch = upsert(prev, batch, KEYS)
         append_batch(batch, batch_id, output)
 
     return (
         out.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
 
 
-def daily_rmse_table(spark: SparkSession, output: str) -> DataFrame | None:
-    """The current per-day table kept by :func:`daily_rmse`."""
-    return latest_rows(spark, output, DAILY_SCHEMA, ["model_run", "day"])
+def daily_rmse_table(spark: SparkSession, output: str, snapshot_every: int = 50) -> DataFrame | None:
+    """The current per-day table kept by :func:`daily_rmse`.
+
+    Reads only the partitions from the last snapshot on (the highest batch id
+    comes from the partition values).
+    """
+    log = read_log(spark, output, DAILY_SCHEMA)
+    if log is None:
+        return None
+    last = log.agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return None
+    since = snapshot_floor(int(last), snapshot_every)
+    return latest_rows(spark, output, DAILY_SCHEMA, KEYS, since=since)

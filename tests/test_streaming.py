@@ -86,13 +86,18 @@ def test_daily_rmse_keeps_late_estimates(spark, tmp_path):
     schema = "estimate_id long, listing_id long, revision int, model_run string, predicted_price double, scored_at timestamp"
     day2 = T0 + dt.timedelta(days=1, hours=3)
     _write(spark, [(1, 1, 0, "r", 110.0, day2), (2, 2, 0, "r", 40.0, day2)], schema, feed)
-    run_to_end(daily_rmse(spark, feed, labels, ck, out))
+    run_to_end(daily_rmse(spark, feed, labels, ck, out, snapshot_every=2))
     # An estimate for an earlier day arrives late; one has no matching version.
     _write(spark, [(3, 1, 0, "r", 90.0, T0), (4, 9, 0, "r", 1.0, T0), (5, 2, 0, "r", None, day2)], schema, feed)
-    run_to_end(daily_rmse(spark, feed, labels, ck, out))
-    got = {(r["model_run"], r["day"]): r for r in daily_rmse_table(spark, out).collect()}
+    run_to_end(daily_rmse(spark, feed, labels, ck, out, snapshot_every=2))
+    # A third batch touching one day only: batch 2 is a snapshot holding both days.
+    _write(spark, [(6, 2, 0, "r", 50.0, day2)], schema, feed)
+    run_to_end(daily_rmse(spark, feed, labels, ck, out, snapshot_every=2))
+    got = {(r["model_run"], r["day"]): r for r in daily_rmse_table(spark, out, snapshot_every=2).collect()}
     assert got[("r", T0.date())]["n"] == 1 and math.isclose(got[("r", T0.date())]["rmse"], 10.0)
-    assert got[("r", day2.date())]["n"] == 2 and math.isclose(got[("r", day2.date())]["rmse"], 10.0)
+    # Day two: errors 10, −10 and 0.
+    assert got[("r", day2.date())]["n"] == 3
+    assert math.isclose(got[("r", day2.date())]["rmse"], math.sqrt(200.0 / 3))
 
 
 def test_ingest_with_rocksdb_state(spark, tmp_path):
