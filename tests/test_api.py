@@ -73,3 +73,20 @@ def test_pipeline_predict_coefficients_and_metrics(spark):
     lr = linear_regression("y", 0.1, 0.0, True)
     tvs = ops.grid_search(feats, lr, [{lr.regParam: 0.1}, {lr.regParam: 0.01}], "y", 0.75, 7, 2)
     assert len(tvs.validationMetrics) == 2
+
+
+def test_coefficients_from_a_search_and_a_wrong_model(spark):
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+
+    from slopewise.operators.tuning import regression_stage
+
+    rows = [(float(x), 3.0 * x + 1.0) for x in range(40)]
+    df = spark.createDataFrame(rows, "x double, y double")
+    feats = VectorAssembler(inputCols=["x"], outputCol="features").transform(df).cache()
+    lr = linear_regression("y", 0.0, 0.0, True)
+    tvs = ops.grid_search(feats, lr, [{lr.regParam: 0.0}, {lr.regParam: 0.5}], "y", 0.75, 3, 2)
+    coefs = {r["term"]: r["value"] for r in ops.coefficients(tvs, ["x"]).collect()}
+    assert coefs["x"] == pytest.approx(3.0) and coefs["intercept"] == pytest.approx(1.0)
+    indexer = StringIndexer(inputCol="c", outputCol="i").fit(spark.createDataFrame([("a",)], "c string"))
+    with pytest.raises(TypeError):
+        regression_stage(indexer)
