@@ -7,7 +7,8 @@ import itertools
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ SPACE = chr(0x2581)
 
 # How strongly frequent pieces are preferred: a piece weighs its frequency rank to
 # the power of -SHARPNESS.  Higher values stay closer to the likeliest segmentation.
-SHARPNESS = 1.5
+SHARPNESS = 2.0
 
 # Distinct segmentations of each document.
 SAMPLES = 2
@@ -27,55 +28,46 @@ SAMPLES = 2
 # Pieces never cross a line or the start of a word, and longer words are cut here.
 _WORD = re.compile(rf"\n|{SPACE}{{0,16}}[^{SPACE}\n]{{1,32}}|{SPACE}{{1,16}}")
 
-# Words whose likeliest segmentation a task remembers; beyond it, it starts anew.
+# Words whose segmentations a task remembers; beyond it, it starts anew.
 REMEMBERED = 300_000
+WORDS_AT_ONCE = 20_000
+TEXTS_AT_ONCE = 500
 
 
 Barred = list[tuple[tuple, float]]  # segmentations of a word that may not be drawn again
 
 
-class Lattice:
-    """All ways to cut one word into pieces, with the weight of what follows each position."""
-
-    def __init__(self, word: str, model: PieceModel):
-        self.after = model.weights_after(word)[0]
-        self.ways: list[list[tuple[int, tuple, float]]] = []
-        for i in range(len(word)):
-            ways = []
-            for j in range(i + 1, min(len(word), i + model.longest) + 1):
-                if weight := model.weights.get(word[i:j]):
-                    share = weight * self.after[j] / self.after[i]
-                    ways.append((j, (model.ids[word[i:j]],), share))
-            self.ways.append(ways or [(i + 1, model.bytes_of(word[i]), 1.0)])
-
-    def sample(self, barred: Barred, rng: np.random.Generator) -> tuple[tuple, float]:
-        """A random segmentation that is none of ``barred``, with its log-probability.
-
-        From left to right, each way is drawn by the weight of the segmentations
-        that go on through it, less that of the barred ones among them.
-        """
-        i, ids, reached = 0, (), 1.0
-        while i < len(self.ways):
-            ways = self.ways[i]
-            if barred:
-                shares = [
-                    reached * share - sum(p for b, p in barred if b[len(ids) :][: len(piece)] == piece)
-                    for _, piece, share in ways
-                ]
-                # What rounding leaves of a way whose segmentations are all barred isn't one.
-                shares = [s if s > 1e-9 * reached else 0.0 for s in shares]
-                if not any(shares):
-                    shares = [share for *_, share in ways]
-            else:
-                shares = [share for *_, share in ways]
-            draw = rng.random() * sum(shares)
-            for (end, piece, share), part in zip(ways, shares):
-                draw -= part
-                if part and draw <= 0:
-                    break
-            barred = [(b, p) for b, p in barred if b[len(ids) :][: len(piece)] == piece]
-            ids, i, reached = ids + piece, end, reached * share
-        return ids, math.log(reached)
+def _next_code(code: np.ndarray, char: np.ndarray) -> np.ndarray:
+    """Hash of a string from that of all but its last character."""
+    code = (code + char + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return code ^ code >> np.uint64(29)
+
+
+class PieceTable:
+    """Weights of pieces by the hash of their characters, for whole arrays of strings."""
+
+    def __init__(self, weights: dict[str, float]):
+        self.codes = np.zeros(len(weights) + 1, np.uint64)
+        for i, piece in enumerate(weights, 1):
+            code = np.zeros(1, np.uint64)
+            for char in piece:
+                code = _next_code(code, np.array([ord(char)], np.uint64))
+            self.codes[i] = code[0]
+        self.values = np.array([0.0, *weights.values()])
+        self.order = np.argsort(self.codes)
+        self.sorted = self.codes[self.order]
+        # Most strings are no piece; a table of the hashes' first bits tells most of them.
+        self.maybe = np.zeros(1 << 21, bool)
+        self.maybe[self.codes >> np.uint64(43)] = True
+
+    def weights(self, codes: np.ndarray) -> np.ndarray:
+        """Weight of each string, 0 where it is no piece."""
+        found = np.zeros(len(codes))
+        likely = np.flatnonzero(self.maybe[codes >> np.uint64(43)])
+        at = np.minimum(np.searchsorted(self.sorted, codes[likely]), len(self.sorted) - 1)
+        real = self.sorted[at] == codes[likely]
+        found[likely[real]] = self.values[self.order[at[real]]]
+        return found
 
 
 class PieceModel:
@@ -85,6 +77,7 @@ class PieceModel:
         file = sentencepiece.SentencePieceProcessor(model_file=path)
         self.bytes_at: dict[int, int] = {}
         self.text = [b""] * file.get_piece_size()
+        self.pieces = [file.id_to_piece(i) for i in range(file.get_piece_size())]
         self.ids: dict[str, int] = {}
         self.weights: dict[str, float] = {}
         for i in range(file.get_piece_size()):
@@ -97,43 +90,98 @@ class PieceModel:
                 self.ids[piece] = i
                 self.weights[piece] = (2.0 + i) ** -SHARPNESS
         self.longest = max(map(len, self.weights))
-        self.known: dict[str, tuple[tuple, float]] = {}
+        self.table = PieceTable(self.weights)
+        self.known: dict[str, tuple[tuple, float, bytes]] = {}
         self.number = itertools.count(1)  # breaks ties in the search queue
 
     def bytes_of(self, char: str) -> tuple:
         return tuple(self.bytes_at[b] for b in char.encode())
 
-    def weights_after(self, word: str) -> tuple[list[float], list[float], list[int]]:
-        """From each position of a word: the weight of all ways to go on, of the likeliest one,
-        and where the likeliest way's first piece ends."""
-        n, get, longest = len(word), self.weights.get, self.longest
-        total, best, ends = [1.0] * (n + 1), [1.0] * (n + 1), list(range(1, n + 1))
-        for i in range(n - 1, -1, -1):
-            every = top = 0.0
-            for j in range(i + 1, min(n, i + longest) + 1):
-                if weight := get(word[i:j]):
-                    every += weight * total[j]
-                    weight *= best[j]
-                    if weight > top:
-                        top, ends[i] = weight, j
+    def word(self, word: str) -> tuple[tuple, float, bytes]:
+        """A word's likeliest pieces, their share of all its segmentations, and, from each
+        position, the weight of all ways to go on (as the bytes of float64 values)."""
+        if word not in self.known:
+            self.learn([word])
+        return self.known[word]
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Finds and remembers ``word`` for all words at once.
+
+        The words stand in one array, flush right, so one step from right to left
+        serves a position of all of them.
+        """
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        words = sorted(set(words).difference(self.known), key=len)
+        if len(words) > WORDS_AT_ONCE:
+            for start in range(0, len(words), WORDS_AT_ONCE):
+                self.learn(words[start : start + WORDS_AT_ONCE])
+            return
+        if not words:
+            return
+        width, sizes = len(words[-1]), np.array([len(w) for w in words])
+        chars = "".join([w.rjust(width, "\0") for w in words]).encode("utf-32-le", "replace")
+        chars = np.frombuffer(chars, np.uint32).reshape(-1, width).T.astype(np.uint64)
+        total, best = np.ones((2, width + 1, len(words)))
+        ends = np.zeros((width, len(words)), np.int64)
+        for i in range(width - 1, -1, -1):
+            rows = slice(np.searchsorted(sizes, width - i), None)
+            code = np.zeros(len(words) - rows.start, np.uint64)
+            every, top, end = np.zeros((3, len(code)))
+            for j in range(i + 1, min(width, i + self.longest) + 1):
+                code = _next_code(code, chars[j - 1, rows])
+                weight = self.table.weights(code)
+                every += weight * total[j, rows]
+                weight *= best[j, rows]
+                end[weight > top] = j
+                np.maximum(top, weight, out=top)
             # A character without a piece is spelled in bytes, in one way.
-            total[i], best[i] = (every, top) if every else (total[i + 1], best[i + 1])
-        return total, best, ends
-
-    def word(self, word: str) -> tuple[tuple, float]:
-        """The likeliest pieces of a word, and their share of all its segmentations."""
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            total, best, ends = self.weights_after(word)
-            i, ids = 0, []
-            while i < len(word):
-                piece = word[i : ends[i]]
+            spelled = every == 0
+            total[i, rows] = np.where(spelled, total[i + 1, rows], every)
+            best[i, rows] = np.where(spelled, best[i + 1, rows], top)
+            ends[i, rows] = np.where(spelled, i + 1, end)
+        total = np.ascontiguousarray(total.T)
+        for word, after, stops, top in zip(words, total, ends.T.tolist(), best.T):
+            first = width - len(word)
+            i, ids = first, []
+            while i < width:
+                piece = word[i - first : stops[i] - first]
                 ids += (self.ids[piece],) if piece in self.ids else self.bytes_of(piece)
-                i = ends[i]
-            found = self.known[word] = tuple(ids), min(1.0, best[0] / total[0])
-        return found
+                i = stops[i]
+            share = min(1.0, top[first] / after[first])
+            self.known[word] = tuple(ids), share, after[first:].tobytes()
+
+    def sample_word(self, word: str, barred: Barred, rng: Random) -> tuple[tuple, float]:
+        """A random segmentation of a word that is none of ``barred``, with its log-probability.
+
+        From left to right, each way to go on is drawn by the weight of the
+        segmentations through it, less that of the barred ones among them.
+        """
+        after = np.frombuffer(self.word(word)[2]).tolist()
+        i, ids, reached, n, get = 0, (), 1.0, len(word), self.weights.get
+        while i < n:
+            ways = [
+                (j, weight * after[j] / after[i])
+                for j in range(i + 1, min(n, i + self.longest) + 1)
+                if (weight := get(word[i:j]))
+            ]
+            if not ways:
+                ids, i = ids + self.bytes_of(word[i]), i + 1
+                continue
+            free = [share for _, share in ways]
+            for other, p in barred:
+                if other[: len(ids)] == ids:
+                    end = i + len(self.pieces[other[len(ids)]])
+                    free = [s - p / reached if j == end else s for s, (j, _) in zip(free, ways)]
+            # What rounding leaves of a way whose segmentations are all barred isn't one.
+            free = [s if s > 1e-9 else 0.0 for s in free]
+            draw = rng.random() * sum(free)
+            for (end, share), part in zip(ways, free):
+                draw -= part
+                if part and draw <= 0:
+                    break
+            ids, i, reached = ids + (self.ids[word[i:end]],), end, reached * share
+        return ids, math.log(reached)
 
     def words(self, text: str) -> list[str]:
         """The text's words, each with the space before it; the text gets one in front."""
@@ -156,24 +204,26 @@ class PieceModel:
         perturbed value exceeds the first one that was left out.
         """
         rng = np.random.default_rng(seed)
+        draws = Random(int(rng.integers(1 << 62)))
         words = self.words(text)
-        known = [self.word(w) for w in words]
-        share = np.array([s for _, s in known])
+        self.learn(words)
+        known = [self.known[w] for w in words]
+        share = np.array([k[1] for k in known])
         # A set: minus its maximum, a tie-breaker, the member whose first words it
         # shares, the word where it differs, and the segmentations barred there.
         queue: list[tuple] = [(-rng.gumbel(), 0, None, 0, [])]
         found: list[tuple[list, float]] = []
         while queue and len(found) < count:
             top, _, origin, at, barred = heapq.heappop(queue)
-            pieces, logs = [ids for ids, _ in known], np.log(share)
+            pieces, logs = [k[0] for k in known], np.log(share)
             if origin:
                 pieces[:at], logs[:at] = origin[0][:at], origin[1][:at]
             other = np.flatnonzero(rng.random(len(words)) >= share)
             for i in (other[other > at] if origin else other).tolist():
                 likeliest = [(known[i][0], known[i][1])]
-                pieces[i], logs[i] = Lattice(words[i], self).sample(likeliest, rng)
+                pieces[i], logs[i] = self.sample_word(words[i], likeliest, draws)
             if origin:
-                pieces[at], logs[at] = Lattice(words[at], self).sample(barred, rng)
+                pieces[at], logs[at] = self.sample_word(words[at], barred, draws)
             found.append((pieces, float(logs.sum())))
             queue += self._parts(-top, pieces, logs, at, barred, count, rng)
             heapq.heapify(queue)
@@ -229,8 +279,11 @@ def sample_segmentations(docs: DataFrame, path: str, samples: int = SAMPLES) ->
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(path)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            rows, texts = [], batch.column(1).to_pylist()
+            for at, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), texts)):
+                if at % TEXTS_AT_ONCE == 0:
+                    ahead = texts[at : at + TEXTS_AT_ONCE]
+                    model.learn(itertools.chain.from_iterable(model.words(t or "") for t in ahead))
                 seed = [0, 0] if doc_id is None else [1, doc_id & (1 << 64) - 1]
                 for n, (ids, log_p, inclusion) in enumerate(model.sample(text or "", samples, seed)):
                     same = model.decode(ids.tolist()) == (text or "").replace(SPACE, " ")
