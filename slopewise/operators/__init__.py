@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.operators.aggregates import example_count, gradient_sum, moments, vec_sum
-from slopewise.operators.descent import batch_descent, least_squares, stability_bound
+from slopewise.operators.descent import batch_descent, finite_weights, least_squares, stability_bound
 from slopewise.operators.encoding import assemble, category_levels, one_hot
 from slopewise.operators.frames import cast_label, holdout_split
 from slopewise.operators.metrics import regression_metrics, residuals
@@ -60,14 +60,15 @@ def batch_gd_by_key(
 def sgd(df: DataFrame, order_by: list[str], step: float, width: int | None = None) -> DataFrame:
     """One ordered SGD pass from zero weights: ``m, weights``."""
     out = ordered_pass(df, width or infer_width(df), order_by, step)
-    return out.select("m", "weights")
+    return out.select("m", finite_weights(F.col("weights")).alias("weights"))
 
 
 def sgd_momentum(
     df: DataFrame, order_by: list[str], step: float, momentum: float = 0.9, width: int | None = None
 ) -> DataFrame:
     """One ordered momentum pass from zero: ``m, weights, velocity``."""
-    return ordered_pass(df, width or infer_width(df), order_by, step, momentum)
+    out = ordered_pass(df, width or infer_width(df), order_by, step, momentum)
+    return out.withColumn("weights", finite_weights(F.col("weights")))
 
 
 def accumulated_gd(
@@ -79,7 +80,7 @@ def accumulated_gd(
 ) -> DataFrame:
     """One ordered pass moving w by (η/m)·(running gradient total): ``m, weights``."""
     out = accumulated_pass(df, width or infer_width(df), order_by, step, init_total=init_sum)
-    return out.select("m", "weights")
+    return out.select("m", finite_weights(F.col("weights")).alias("weights"))
 
 
 def sgd_by_key(

@@ -89,6 +89,12 @@ def all_finite(arr: Column) -> Column:
     return F.forall(arr, lambda e: e.isNotNull() & ~not_finite(e))
 
 
+def finite_weights(weights: Column) -> Column:
+    """The weights, or an error when training left a value that is not finite."""
+    message = F.lit("training diverged: non-finite weights")
+    return F.when(~all_finite(weights), F.raise_error(message)).otherwise(weights)
+
+
 def batch_descent(
     examples: DataFrame,
     step: float,
@@ -115,12 +121,18 @@ def batch_descent(
     return mom.select(*keys, "m", w.alias("weights"))
 
 
+def _some_examples(mom: DataFrame) -> DataFrame:
+    """The moments row, or an error when it has no example."""
+    none = F.raise_error(F.lit("batch descent needs at least one example")).cast("long")
+    return mom.withColumn("m", F.when(F.col("m") == 0, none).otherwise(F.col("m")))
+
+
 def descent_trace(examples: DataFrame, step: float, epochs: int, width: int) -> DataFrame:
     """Weights and training mse after every epoch 0..E of whole-table batch descent.
 
     Non-finite values are reported, not raised.
     """
-    mom = moments(examples, width)
+    mom = _some_examples(moments(examples, width))
     traced = mom.select("*", F.posexplode(trace(step, epochs, width)).alias("epoch", "weights"))
     return traced.select(
         F.col("epoch").cast("int").alias("epoch"), "weights", mse_at(F.col("weights"), width).alias("mse")
@@ -138,7 +150,7 @@ def step_sweep(
     ``diverged`` is true when the final mse exceeds the mse at zero weights or
     is not finite.
     """
-    mom = moments(examples, width)
+    mom = _some_examples(moments(examples, width))
     by_step = mom.select(
         "*", F.explode(F.array(*[F.lit(float(s)) for s in steps])).alias("step")
     )
@@ -158,10 +170,12 @@ def step_sweep(
 
 def _solve_rows(pdf: pd.DataFrame, width: int, keys: list[str]) -> pd.DataFrame:
     n = len(pdf)
-    xtx = np.stack(pdf["xtx"].to_numpy()).reshape(n, width, width) if n else np.zeros((0, width, width))
-    xty = np.stack(pdf["xty"].to_numpy()) if n else np.zeros((0, width))
-    yty = pdf["yty"].to_numpy(dtype=float)
     m = pdf["m"].to_numpy()
+    xtx, xty, yty = np.zeros((n, width, width)), np.zeros((n, width)), np.zeros(n)
+    # The sums of a table without examples are null; they count as zero.
+    for i in np.flatnonzero(m):
+        xtx[i] = np.reshape(pdf["xtx"].iloc[i], (width, width))
+        xty[i], yty[i] = pdf["xty"].iloc[i], pdf["yty"].iloc[i]
     eig = np.linalg.eigvalsh(xtx) if n else np.zeros((0, width))
     lo, hi = eig[:, 0], eig[:, -1]
     ok = (m >= width) & (hi > 0) & (lo > RANK_TOLERANCE * np.where(hi > 0, hi, 1.0))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.splits import holdout_side
-
 
 def cast_label(df: DataFrame, col: str, out: str) -> DataFrame:
     """Adds ``out``, a double copy of ``col``; text that is not a number gives null, never an error."""
@@ -21,9 +19,9 @@ def holdout_split(
 ) -> tuple[DataFrame, DataFrame]:
     """Disjoint train and test sets that together cover ``df``.
 
-    With ``key``, the side comes from the md5 of ``"<seed>:<key>"`` (its first
-    hex digit), so it is repeatable across runs and partitionings and every
-    row of a key lands on one side; ``weights[0]`` is rounded to sixteenths.
+    With ``key``, the side comes from the md5 of ``"<seed>:<key>"`` (its first 32
+    bits), so it is repeatable across runs and partitionings and every row of a
+    key lands on one side.  A null key is on the test side.
     Without ``key``, Spark's seeded ``randomSplit`` is used, which depends on
     the input's partitioning.
     """
@@ -31,7 +29,7 @@ def holdout_split(
         train, test = df.randomSplit(list(weights), seed=seed)
         return train, test
     share = weights[0] / float(sum(weights))
-    digits = max(1, min(16, round(share * 16)))
-    last = "0123456789abcdef"[digits - 1]
-    side = holdout_side(key, seed=seed, train_digits=last)
-    return df.filter(side == "train"), df.filter(side == "test")
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    drawn = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+    train = F.coalesce(drawn < F.lit(round(share * 2**32)), F.lit(False))
+    return df.filter(train), df.filter(~train)

@@ -35,10 +35,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from slopewise.functions.vectors import matvec
 from slopewise.operators.batches import chunks
-from slopewise.session import small_side
+
 
 KEY = "_key"
 SCALE = "_b"
@@ -115,8 +116,8 @@ class _Runs:
         values = pa.array(np.concatenate(self.maps), type=pa.float64())
         offsets = pa.array(np.arange(0, (len(self.maps) + 1) * k2, k2, dtype=np.int32))
         cols = [pa.array(self.keys, type=schema.field(KEY).type)]
-        cols += [pa.array(f, type=pa.int64()) for f in self.firsts]
-        cols += [pa.array(f, type=pa.int64()) for f in self.lasts]
+        for name, values_of in (("_o", self.firsts), ("_l", self.lasts)):
+            cols += [pa.array(f, type=schema.field(f"{name}{i}").type) for i, f in enumerate(values_of)]
         cols += [pa.array(self.counts, type=pa.int64()), pa.ListArray.from_arrays(offsets, values)]
         out = pa.RecordBatch.from_arrays(cols, schema=schema)
         self.keys, self.counts, self.maps = [], [], []
@@ -135,11 +136,11 @@ def _segments(keys: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts.tolist(), ends.tolist()))
 
 
-def _out_schema(key_type: T.DataType, n_order: int) -> T.StructType:
+def _out_schema(key_type: T.DataType, order_types: list[T.DataType]) -> T.StructType:
     return T.StructType(
         [T.StructField(KEY, key_type)]
-        + [T.StructField(f"_o{i}", T.LongType()) for i in range(n_order)]
-        + [T.StructField(f"_l{i}", T.LongType()) for i in range(n_order)]
+        + [T.StructField(f"_o{i}", t) for i, t in enumerate(order_types)]
+        + [T.StructField(f"_l{i}", t) for i, t in enumerate(order_types)]
         + [
             T.StructField("_n", T.LongType()),
             T.StructField("_map", T.ArrayType(T.DoubleType())),
@@ -167,7 +168,7 @@ def _first_pass(width: int, n_order: int, gamma: float, a: float, step_col: bool
             mats = _row_matrices(x, y, gamma, a, b)
             for s, e in _segments(keys):
                 runs.add(
-                    keys[s], [int(o[s]) for o in orders], [int(o[e - 1]) for o in orders], e - s, chain(mats[s:e])
+                    keys[s], [o[s].item() for o in orders], [o[e - 1].item() for o in orders], e - s, chain(mats[s:e])
                 )
             out = runs.batch(out_arrow, final=False)
             if out is not None:
@@ -194,8 +195,8 @@ def _second_pass(width: int, n_order: int, out_arrow: pa.Schema):
             for s, e in _segments(keys):
                 runs.add(
                     keys[s],
-                    [int(o[s]) for o in orders],
-                    [int(o[e - 1]) for o in lasts],
+                    [o[s].item() for o in orders],
+                    [o[e - 1].item() for o in lasts],
                     int(counts[s:e].sum()),
                     chain(maps[s:e]),
                 )
@@ -210,9 +211,18 @@ def _second_pass(width: int, n_order: int, out_arrow: pa.Schema):
 
 
 def _order_value(col: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    """The order value as a number: whole where the column is, else a double."""
+    if isinstance(dtype, T.TimestampType):
         return F.unix_micros(col)
-    return col.cast("long")
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.unix_micros(col.cast("timestamp"))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(col).cast("long")
+    if isinstance(dtype, T.IntegralType):
+        return col.cast("long")
+    if isinstance(dtype, T.NumericType):
+        return col.cast("double")
+    raise TypeError(f"examples can be ordered by numbers, dates or timestamps, not by {dtype.simpleString()}")
 
 
 def compose_runs(
@@ -237,12 +247,10 @@ def compose_runs(
     staged = examples.select(*cols)
     order_cols = [f"_o{i}" for i in range(len(order_by))]
     key_type = staged.schema[KEY].dataType
-    schema = _out_schema(key_type, len(order_by))
+    schema = _out_schema(key_type, [staged.schema[c].dataType for c in order_cols])
     arrow_schema = pa.schema(
-        [pa.field(KEY, pa.string() if isinstance(key_type, T.StringType) else pa.int64())]
-        + [pa.field(c, pa.int64()) for c in order_cols]
-        + [pa.field(f"_l{i}", pa.int64()) for i in range(len(order_by))]
-        + [pa.field("_n", pa.int64()), pa.field("_map", pa.list_(pa.float64()))]
+        [pa.field(f.name, to_arrow_type(f.dataType)) for f in schema.fields[:-1]]
+        + [pa.field("_map", pa.list_(pa.float64()))]
     )
     runs = (
         staged.repartitionByRange(KEY, *order_cols)
@@ -280,7 +288,7 @@ def apply_maps(
             F.col("weights").alias("_w0"),
             F.col("velocity").alias("_v0"),
         )
-        maps = maps.join(small_side(start), KEY, "left")
+        maps = maps.join(start, KEY, "left")
         w0 = F.coalesce(F.col("_w0"), zeros)
         v0 = F.coalesce(F.col("_v0"), zeros)
     else:
@@ -342,7 +350,7 @@ def accumulated_pass(
     key_col = F.col(key) if key else F.lit("")
     staged = examples.withColumn(KEY, key_col)
     counts = staged.groupBy(KEY).agg(F.count(F.lit(1)).alias("_m"))
-    staged = staged.join(small_side(counts), KEY)
+    staged = staged.join(counts, KEY)
     scale = F.lit(float(step)) / F.col("_m").cast("double")
     maps = compose_runs(staged, F.col(KEY), order_by, width, gamma=1.0, a=1.0, scale=scale)
     if init_total is not None and len(init_total) != width:

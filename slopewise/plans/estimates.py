@@ -20,7 +20,7 @@ from slopewise.operators.metrics import (
     residuals,
 )
 from slopewise.plans.common import dealers, estimates, listings
-from slopewise.session import run_dir, small_side, write_table
+from slopewise.session import run_dir, write_table
 
 
 def version_labels(spark: SparkSession, folder: str, with_dealer: bool = False) -> DataFrame:
@@ -102,7 +102,7 @@ def holdout_metrics_by_run(spark: SparkSession, folder: str) -> DataFrame:
 def metrics_by_country_and_run(spark: SparkSession, folder: str) -> DataFrame:
     """Error per model run and dealer country (null country for unknown dealers)."""
     scored = pairs(spark, folder, with_dealer=True)
-    countries = small_side(dealers(spark, folder).select("dealer_id", "country_code"))
+    countries = F.broadcast(dealers(spark, folder).select("dealer_id", "country_code"))
     joined = scored.join(countries, "dealer_id", "left")
     return regression_metrics(joined, ["model_run", "country_code"]).select(
         "model_run", "country_code", "n", "rmse", "bias"
@@ -143,3 +143,32 @@ def estimate_drift_by_run_and_month(spark: SparkSession, folder: str) -> DataFra
     """
     scored = pairs(spark, folder).withColumn("month", utc_month(F.col("scored_at")))
     return regression_metrics(scored, ["model_run", "month"]).select("model_run", "month", "n", "rmse", "bias")
+
+
+def compare_runs_on_shared_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two model runs compared on only the listing versions that both have scored.
+
+    A run's latest estimate of a version counts.  The estimates of one version
+    meet in one small array, at most one per run, and are paired there, so the
+    table is not joined with itself.  An error that both make counts as no win.
+    """
+    scored = pairs(spark, folder).filter("model_run IS NOT NULL")
+    latest = scored.groupBy("listing_id", "revision", "model_run").agg(
+        F.max_by(F.col("prediction") - F.col("label"), F.struct("scored_at", "estimate_id")).alias("error")
+    )
+    runs = latest.groupBy("listing_id", "revision").agg(
+        F.collect_list(F.struct(F.col("model_run").alias("run"), "error")).alias("runs")
+    )
+    both = runs.select(F.explode("runs").alias("a"), "runs").select("a", F.explode("runs").alias("b"))
+    error_a, error_b = F.col("a.error"), F.col("b.error")
+    return (
+        both.filter("a.run < b.run")
+        .groupBy(F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sqrt(F.avg(error_a * error_a)).alias("rmse_a"),
+            F.sqrt(F.avg(error_b * error_b)).alias("rmse_b"),
+            F.count_if(F.abs(error_a) < F.abs(error_b)).alias("wins_a"),
+            F.count_if(F.abs(error_b) < F.abs(error_a)).alias("wins_b"),
+        )
+    )

@@ -56,3 +56,19 @@ SELECT model_run, CAST(date_trunc('month', CAST(timezone('UTC', scored_at) AS DA
   sqrt(avg((prediction - label)^2)) AS rmse, avg(prediction - label) AS bias
 FROM (SELECT p.*, e.scored_at FROM {PAIRS} p JOIN price_estimates e USING (estimate_id)) GROUP BY ALL
 """
+
+COMPARE_RUNS_ON_SHARED_LISTINGS_SQL = f"""
+WITH latest AS (
+  SELECT p.listing_id, e.revision, p.model_run, p.prediction - p.label AS error
+  FROM {PAIRS} p JOIN price_estimates e USING (estimate_id)
+  QUALIFY row_number() OVER (PARTITION BY p.listing_id, e.revision, p.model_run
+                             ORDER BY e.scored_at DESC, estimate_id DESC) = 1
+)
+SELECT a.model_run AS run_a, b.model_run AS run_b, count(*) AS n,
+       sqrt(avg(a.error^2)) AS rmse_a, sqrt(avg(b.error^2)) AS rmse_b,
+       count(*) FILTER (abs(a.error) < abs(b.error)) AS wins_a,
+       count(*) FILTER (abs(b.error) < abs(a.error)) AS wins_b
+FROM latest a JOIN latest b
+  ON a.listing_id = b.listing_id AND a.revision = b.revision AND a.model_run < b.model_run
+GROUP BY a.model_run, b.model_run
+"""

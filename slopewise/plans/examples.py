@@ -13,7 +13,7 @@ from slopewise.functions.validation import example_reasons, is_valid_example
 from slopewise.functions.vectors import matvec, row_gradient, vec_add, vec_dot, vec_scale, vec_sub
 from slopewise.operators.aggregates import gradient_sum, moments, vec_sum
 from slopewise.operators.descent import (
-    all_finite,
+    finite_weights,
     batch_descent,
     descent_trace,
     least_squares,
@@ -23,7 +23,7 @@ from slopewise.operators.descent import (
 from slopewise.operators.sequential import accumulated_pass, ordered_pass
 from slopewise.operators.tables import upsert, write_split
 from slopewise.plans.common import WIDTH, examples, states, valid
-from slopewise.session import run_dir, small_side, write_table
+from slopewise.session import run_dir, write_table
 
 
 
@@ -34,13 +34,7 @@ def _zeros():
 def _with_weights(spark: SparkSession, folder: str, how: str = "inner") -> DataFrame:
     """Valid examples joined to their series' saved weights (``how`` = inner or left)."""
     saved = states(spark, folder).select("series", F.col("weights").alias("w"))
-    return valid(spark, folder).join(small_side(saved), "series", how)
-
-
-def _strict(weights):
-    return F.when(
-        ~all_finite(weights), F.raise_error(F.lit("training diverged: non-finite weights"))
-    ).otherwise(weights)
+    return valid(spark, folder).join(saved, "series", how)
 
 
 def load_training_examples(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +155,7 @@ def descent_trace_by_epoch(
 def sgd_whole_table(spark: SparkSession, folder: str, step: float = 0.01) -> DataFrame:
     """One ordered SGD pass (ascending seq) over all valid examples from zero weights."""
     fitted = ordered_pass(valid(spark, folder), WIDTH, ["seq"], step)
-    return fitted.select("m", _strict(F.col("weights")).alias("weights"))
+    return fitted.select("m", finite_weights(F.col("weights")).alias("weights"))
 
 
 def momentum_whole_table(
@@ -169,7 +163,7 @@ def momentum_whole_table(
 ) -> DataFrame:
     """One ordered momentum pass over all valid examples; weights and velocity."""
     fitted = ordered_pass(valid(spark, folder), WIDTH, ["seq"], step, momentum)
-    return fitted.select("m", _strict(F.col("weights")).alias("weights"), "velocity")
+    return fitted.select("m", finite_weights(F.col("weights")).alias("weights"), "velocity")
 
 
 def accumulated_descent_whole_table(
@@ -258,7 +252,7 @@ def resume_momentum(
     examples_df: DataFrame, saved: DataFrame, step: float, momentum: float, path: str
 ) -> DataFrame:
     """One resume step: apply examples past each state's ``last_seq``, upsert, write to ``path``."""
-    marks = small_side(saved.select("series", "last_seq"))
+    marks = saved.select("series", "last_seq")
     fresh = examples_df.join(marks, "series", "left").filter(
         F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
     ).drop("last_seq")
@@ -292,7 +286,7 @@ def state_optimality_gap(spark: SparkSession, folder: str) -> DataFrame:
     exact = least_squares(valid(spark, folder), WIDTH, ["series"]).select(
         "series", F.col("weights").alias("_opt"), F.col("sse").alias("sse_optimal")
     )
-    saved = small_side(states(spark, folder).select("series", F.col("weights").alias("_w")))
+    saved = states(spark, folder).select("series", F.col("weights").alias("_w"))
     joined = mom.join(saved, "series").join(exact, "series", "left")
     quad = vec_dot(F.col("_w"), matvec(F.col("xtx"), F.col("_w"), WIDTH), WIDTH)
     sse_saved = quad - F.lit(2.0) * vec_dot(F.col("_w"), F.col("xty"), WIDTH) + F.col("yty")
@@ -347,7 +341,7 @@ def series_drift_alert(spark: SparkSession, folder: str, factor: float = 1.5) ->
     Ratio and alert are null when either side has no examples or the seen
     error is 0.  One aggregation after a size-checked broadcast of the states.
     """
-    saved = small_side(states(spark, folder).select("series", F.col("weights").alias("w"), "last_seq"))
+    saved = states(spark, folder).select("series", F.col("weights").alias("w"), "last_seq")
     rows = valid(spark, folder).join(saved, "series")
     err = vec_dot("w", "features", WIDTH) - F.col("label")
     new = F.col("seq") > F.col("last_seq")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slopewise.functions.parsing import WHITE_SPACE
 from slopewise.functions.splits import holdout_side
 from slopewise.functions.validation import LISTING_CHECKS, listing_reasons
 from slopewise.operators.descent import batch_descent
@@ -23,8 +24,14 @@ from slopewise.plans.common import (
     model_rows,
     version_columns,
 )
-from slopewise.session import run_dir, small_side, write_table
-from slopewise.sources.listings import LISTING_COLUMNS, listing_versions, with_price_value
+from slopewise.session import run_dir, write_table
+from slopewise.sources.files import read_csv, write_csv
+from slopewise.sources.listings import (
+    LISTING_COLUMNS,
+    LISTING_SCHEMA,
+    listing_versions,
+    with_price_value,
+)
 
 
 def load_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,7 +204,7 @@ def line_fit_by_dealer(spark: SparkSession, folder: str) -> DataFrame:
         slope.alias("slope"),
         F.when(defined, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
     )
-    names = small_side(dealers(spark, folder).select("dealer_id", "dealer_name"))
+    names = F.broadcast(dealers(spark, folder).select("dealer_id", "dealer_name"))
     return fitted.join(names, "dealer_id").select("dealer_id", "dealer_name", "n", "slope", "intercept")
 
 
@@ -300,6 +307,39 @@ def price_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def listing_time_to_reprice(spark: SparkSession, folder: str) -> DataFrame:
+    """How long listings wait before a price change: days, per dealer and cut.
+
+    Each later revision waits from the first time any version of its listing was
+    listed to its own arrival.  Cut grades are compared without outer white space
+    and in upper case.  Returns n, mean_days and the exact median_days.
+    """
+    versions = version_columns(spark, folder, ["dealer_id", "cut", "listed_at", "ingested_at"])
+    first = F.min("listed_at").over(Window.partitionBy("listing_id"))
+    waited = (F.unix_micros("ingested_at") - F.unix_micros("_first")) / F.lit(86_400_000_000)
+    return (
+        versions.withColumn("_first", first)
+        .filter("revision > 0")
+        .groupBy("dealer_id", F.upper(F.btrim("cut", F.lit(WHITE_SPACE))).alias("cut"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(waited).alias("mean_days"),
+            F.median(waited).alias("median_days"),
+        )
+    )
+
+
+def import_listings_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing feed written as CSV files with a header and read back without loss.
+
+    Returns one row per listing version from those files alone, with the numeric
+    price beside the text.
+    """
+    path = run_dir(spark, "listings_csv")
+    write_csv(listings(spark, folder), path)
+    return with_price_value(listing_versions(read_csv(spark, path, LISTING_SCHEMA)))
+
+
 def listing_price_per_carat_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     """Price per carat for every cut, color and clarity grade: a pricing reference.
 

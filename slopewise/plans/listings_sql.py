@@ -190,3 +190,17 @@ top AS (SELECT dealer_id, reason FROM (
 SELECT t.dealer_id, versions, quarantined, quarantined / versions AS share, top.reason AS top_reason
 FROM t LEFT JOIN top USING (dealer_id)
 """
+
+LISTING_TIME_TO_REPRICE_SQL = r"""
+WITH versions AS (
+  SELECT DISTINCT listing_id, revision, dealer_id, upper(trim(cut, concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13)))) AS cut,
+         listed_at, ingested_at
+  FROM gem_listings
+), waits AS (
+  SELECT *, (epoch_us(ingested_at) - min(epoch_us(listed_at)) OVER (PARTITION BY listing_id))
+            / 86400000000.0 AS days
+  FROM versions
+)
+SELECT dealer_id, cut, count(*) AS n, avg(days) AS mean_days, median(days) AS median_days
+FROM waits WHERE revision > 0 GROUP BY dealer_id, cut
+"""

@@ -1,4 +1,4 @@
-"""Session-level helpers: where jobs write their tables, and size-checked broadcasts."""
+"""Session-level helpers: where jobs write their tables."""
 
 from __future__ import annotations
 
@@ -7,13 +7,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Largest row count a side may have before it is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
 # Folders taken for sessions that have no checkpoint directory (local runs only).
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -23,7 +19,8 @@ def work_root(spark: SparkSession) -> str:
 
     This is the cluster's ``spark.checkpoint.dir``, which must be on a file
     system every executor sees.  Only when the session has none (a local run
-    or a test) is a fresh temporary folder taken and set on the session.
+    or a test) is a fresh temporary folder taken and set on the session.  On a
+    cluster a missing setting raises, because executors don't share local folders.
     """
     root = None
     try:
@@ -35,6 +32,11 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = _LOCAL_ROOTS.get(id(spark))
     if not root:
+        if not _is_local(spark):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder that all executors share; "
+                "jobs write their tables there"
+            )
         root = tempfile.mkdtemp(prefix="slopewise-")
         log.warning("spark.checkpoint.dir is unset; using %s for this local session", root)
         try:
@@ -46,6 +48,11 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    master = spark.conf.get("spark.master", "")
+    return master.startswith("local") and not master.startswith("local-cluster")
+
+
 def parallelism(spark: SparkSession) -> int:
     """Number of tasks that run at once: the default parallelism, else the shuffle partitions."""
     try:
@@ -67,19 +74,3 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join when its size is checked to be small.
-
-    Beyond the bound the frame is returned unchanged and the planner falls back
-    to a shuffle join (which adaptive execution may still convert at run time).
-    """
-    if fits_broadcast(df, max_rows):
-        return F.broadcast(df)
-    return df

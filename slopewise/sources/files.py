@@ -7,17 +7,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Text is quoted and a quote doubled, so backslashes, commas and line breaks stay as
+# they are; a null is told from an empty text by its own mark.
+CSV_FORMAT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Writes CSV files with a header row that :func:`read_csv` reads back without loss."""
+    df.write.options(**CSV_FORMAT, quoteAll=True).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A CSV scan with a header row.
 
-    With ``schema`` the columns are read as declared (preferred at scale:
-    inference costs an extra pass over the files); without it the types are
-    inferred.
+    With ``schema`` the columns are read as declared, in the format of
+    :func:`write_csv` (preferred at scale: inference costs an extra pass over the
+    files); without it the types are inferred.
     """
-    reader = spark.read.option("header", True)
     if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+        return spark.read.options(**CSV_FORMAT).schema(schema).csv(path)
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)
 
 
 def linear_dataset(

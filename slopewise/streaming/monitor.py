@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from slopewise.functions.dates import utc_day
 from slopewise.sources.listings import ESTIMATE_SCHEMA
 from slopewise.operators.tables import upsert
-from slopewise.streaming.tables import BATCH, append_batch, latest_rows, read_log, snapshot_floor
+from slopewise.streaming.tables import append_batch, latest_rows
 
 KEYS = ["model_run", "day"]
 
@@ -57,12 +57,10 @@ def daily_rmse(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and batch_id % snapshot_every == 0:
-            since = snapshot_floor(batch_id - 1, snapshot_every)
-            prev = latest_rows(spark, output, DAILY_SCHEMA, KEYS, before=batch_id, since=since)
-            if prev is not None:
-                batch = upsert(prev, batch, KEYS)
-        append_batch(batch, batch_id, output)
+        snapshot = batch_id > 0 and batch_id % snapshot_every == 0
+        if snapshot:
+            batch = upsert(latest_rows(spark, output, DAILY_SCHEMA, KEYS, before=batch_id), batch, KEYS)
+        append_batch(batch, batch_id, output, snapshot)
 
     return (
         out.writeStream.outputMode("update")
@@ -71,17 +69,6 @@ def daily_rmse(
     )
 
 
-def daily_rmse_table(spark: SparkSession, output: str, snapshot_every: int = 50) -> DataFrame | None:
-    """The current per-day table kept by :func:`daily_rmse`.
-
-    Reads only the partitions from the last snapshot on (the highest batch id
-    comes from the partition values).
-    """
-    log = read_log(spark, output, DAILY_SCHEMA)
-    if log is None:
-        return None
-    last = log.agg(F.max(BATCH)).first()[0]
-    if last is None:
-        return None
-    since = snapshot_floor(int(last), snapshot_every)
-    return latest_rows(spark, output, DAILY_SCHEMA, KEYS, since=since)
+def daily_rmse_table(spark: SparkSession, output: str) -> DataFrame:
+    """The current per-day table kept by :func:`daily_rmse`."""
+    return latest_rows(spark, output, DAILY_SCHEMA, KEYS)

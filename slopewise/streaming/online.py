@@ -12,9 +12,9 @@ from slopewise.functions.validation import FEATURE_WIDTH, is_valid_example
 from slopewise.functions.vectors import vec_dot
 from slopewise.operators.sequential import ordered_pass
 from slopewise.operators.tables import upsert
-from slopewise.session import small_side
+
 from slopewise.sources.examples import EXAMPLE_SCHEMA
-from slopewise.streaming.tables import append_batch, latest_rows, snapshot_floor
+from slopewise.streaming.tables import append_batch, latest_rows
 
 ONLINE_STATE_SCHEMA = T.StructType(
     [
@@ -46,7 +46,7 @@ def score_examples(
     stream (broadcast when its size is checked to be small).
     """
     rows = example_stream(spark, source, max_files_per_trigger).filter(is_valid_example(width=width))
-    saved = small_side(states.select("series", F.col("weights").alias("_w")))
+    saved = states.select("series", F.col("weights").alias("_w"))
     pred = vec_dot("_w", "features", width)
     scored = rows.join(saved, "series").select(
         "example_id", "series", pred.alias("prediction"), (pred - F.col("label")).alias("error")
@@ -89,12 +89,10 @@ def online_sgd(
     def train(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            since = snapshot_floor(batch_id - 1, snapshot_every) if batch_id > 0 else None
-            prev = latest_rows(
-                spark, state, ONLINE_STATE_SCHEMA, ["series"], before=batch_id, since=since
-            )
-            init = None
-            if prev is not None:
+            prev = init = None
+            if batch_id > 0:
+                prev = latest_rows(spark, state, ONLINE_STATE_SCHEMA, ["series"], before=batch_id)
+                prev = prev.persist(StorageLevel.MEMORY_AND_DISK)
                 init = prev.select("series", "weights", F.lit(None).cast("array<double>").alias("velocity"))
             trained = ordered_pass(
                 batch, width, ["arrival_time", "seq"], step, 0.0, key="series", init=init
@@ -105,15 +103,18 @@ def online_sgd(
             else:
                 m = F.col("m")
             updates = trained.select("series", m.alias("m"), "weights")
-            if prev is not None and batch_id % snapshot_every == 0:
+            snapshot = prev is not None and batch_id % snapshot_every == 0
+            if snapshot:
                 updates = upsert(prev.select("series", "m", "weights"), updates, "series")
-            append_batch(updates, batch_id, state)
+            append_batch(updates, batch_id, state, snapshot)
+            if prev is not None:
+                prev.unpersist()
         finally:
             batch.unpersist()
 
     return rows.writeStream.foreachBatch(train).option("checkpointLocation", checkpoint)
 
 
-def online_state(spark: SparkSession, state: str) -> DataFrame | None:
+def online_state(spark: SparkSession, state: str) -> DataFrame:
     """Current per-series weights kept by :func:`online_sgd`."""
     return latest_rows(spark, state, ONLINE_STATE_SCHEMA, ["series"])

@@ -32,6 +32,13 @@ CASES = [
         li_sql.SINGLE_FEATURE_MODELS_BY_CUT_SQL,
         ["cut", "elastic_net", "fit_intercept"],
     ),
+    (li.listing_time_to_reprice, li_sql.LISTING_TIME_TO_REPRICE_SQL, ["dealer_id", "cut"]),
+    (li.import_listings_csv, li_sql.LOAD_LISTINGS_SQL, ["listing_id", "revision"]),
+    (
+        est.compare_runs_on_shared_listings,
+        est_sql.COMPARE_RUNS_ON_SHARED_LISTINGS_SQL,
+        ["run_a", "run_b"],
+    ),
     (li.price_revision_changes, li_sql.PRICE_REVISION_CHANGES_SQL, ["dealer_id"]),
     (li.dealer_listing_quality, li_sql.DEALER_LISTING_QUALITY_SQL, ["dealer_id"]),
     (li.feature_standardization_stats, li_sql.FEATURE_STANDARDIZATION_STATS_SQL, ["term"]),
