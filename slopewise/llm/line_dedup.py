@@ -73,7 +73,7 @@ BOILERPLATE_SQL = r"""
 WITH pages AS (
   SELECT DISTINCT source, text FROM documents WHERE source IS NOT NULL AND text IS NOT NULL
 ), lines AS (
-  SELECT DISTINCT source, text, trim(unnest(string_split(text, chr(10))), E' \t\v\f\r') AS line
+  SELECT DISTINCT source, text, trim(unnest(string_split(text, chr(10))), concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13))) AS line
   FROM pages
 ), bad AS (
   SELECT source, list(line) AS lines FROM (
@@ -84,7 +84,7 @@ WITH pages AS (
 )
 SELECT doc_id, CASE WHEN lines IS NULL OR text IS NULL THEN text ELSE coalesce(array_to_string(
     list_filter(string_split(text, chr(10)),
-                lambda l: NOT list_contains(lines, trim(l, E' \t\v\f\r'))), chr(10)), '') END AS text
+                lambda l: NOT list_contains(lines, trim(l, concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13))))), chr(10)), '') END AS text
 FROM documents LEFT JOIN bad USING (source)
 """
 
