@@ -42,7 +42,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     """
     copies = jaccard_components(docs, Similarity(words=5, percent=80)).filter("doc_id <> component_id")
     dropped = write_table(copies.select("doc_id").distinct(), run_dir(spark, "near-copies"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

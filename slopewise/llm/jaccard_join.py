@@ -223,7 +223,7 @@ def linked_sets(docs: DataFrame, groups: DataFrame, how: Similarity) -> DataFram
 
     sets = write_table(
         docs.select("doc_id", "text")
-        .join(members, "doc_id", "left_semi")
+        .join(members.hint("merge"), "doc_id", "left_semi")
         .mapInArrow(full_sets, "doc_id long, grams binary"),
         run_dir(spark, "member-sets"),
     )
@@ -247,7 +247,7 @@ def linked_sets(docs: DataFrame, groups: DataFrame, how: Similarity) -> DataFram
         apart = roots != np.arange(len(ids))
         return pd.DataFrame({"a": ids[apart], "b": ids[roots[apart]]})
 
-    return dealt.join(sets, "doc_id").groupBy("leader", "pair").applyInPandas(linked, "a long, b long")
+    return dealt.join(sets.hint("merge"), "doc_id").groupBy("leader", "pair").applyInPandas(linked, "a long, b long")
 
 
 def jaccard_components(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
@@ -267,7 +267,8 @@ def jaccard_components(docs: DataFrame, how: Similarity = Similarity()) -> DataF
     copies = write_table(equal.filter("n > 1").drop("n"), run_dir(spark, "equal-sets"))
     repeated = named.select("doc_id", "digest").join(copies, "digest").filter("doc_id <> first")
     repeated = write_table(repeated.select("doc_id", "first").distinct(), run_dir(spark, "set-copies"))
-    single = named.join(repeated.select("doc_id"), "doc_id", "left_anti")
+    # Lists of ids grow with the corpus, so they are never broadcast.
+    single = named.join(repeated.select("doc_id").hint("merge"), "doc_id", "left_anti")
     links = linked_sets(docs, leaders(single), how)
     found = connected_components(links).withColumnRenamed("node", "first")
     copied = repeated.join(found, "first", "left").select(
