@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,10 @@ _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np
 # Words whose hashes a task remembers; beyond it, it starts anew.
 REMEMBERED = 500_000
 
+# Hash buckets in which n-grams are counted, to list sets under rare ones.  Any counts
+# give the same links; finer ones leave fewer sets to compare.
+BITS = 20
+
 # Sets compared at once in one task; a larger group is compared block by block.
 BLOCK = 4096
 
@@ -31,21 +36,9 @@ class Similarity:
     words: int = 5
     percent: int = 80
 
-    def classes(self, size: int) -> list[tuple[int, int]]:
-        """(first size, blocks) of the size classes in which a set of ``size`` n-grams is listed.
-
-        Linked sets lie in one class or in neighbouring ones, and the smaller
-        names the list, so each set is listed in its own class and the one below.
-        At most ``u * (100 - p) // p`` elements lie in just one of two linked
-        sets, if the smaller has ``u``; with two blocks more than that, they agree
-        in at least two blocks.
-        """
-        found, first = [], 1
-        while first <= size:
-            last = first * 100 // self.percent
-            found.append((first, last * (100 - self.percent) // self.percent + 2))
-            first = last + 1
-        return found[-2:]
+    def listed(self, size: int) -> int:
+        """How many n-grams of a set of ``size`` are listed: one more than a linked set may lack."""
+        return size - -(-self.percent * size // 100) + 1
 
 
 class WordHashes(dict):
@@ -78,27 +71,39 @@ def ngram_set(text: str | None, hashes: WordHashes, words: int) -> np.ndarray:
     return np.unique(grams)
 
 
-def list_keys(grams: np.ndarray, how: Similarity) -> np.ndarray:
-    """Keys of the index lists that hold a set.
+def ngram_frequencies(docs: DataFrame, how: Similarity) -> np.ndarray:
+    """How many n-grams of all sets fall into each of ``1 << BITS`` hash buckets."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = WordHashes(), np.zeros(1 << BITS, np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                np.add.at(counts, _bucket(ngram_set(text, hashes, how.words)), 1)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "n"])
+
+    sums = docs.select("text").mapInArrow(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
+    sums = sums.toPandas().to_numpy(np.int64).reshape(-1, 2)
+    total = np.zeros(1 << BITS, np.float32)
+    total[sums[:, 0]] = sums[:, 1]
+    return total
+
+
+def _bucket(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - BITS)).astype(np.int64)
+
 
-    A set in order of its hashes is cut into blocks by position, at the same
-    hashes for all sets of a size class.  A list holds the sets that agree in one
-    whole block, so all others are skipped without a look at them.  A set's only
-    empty block is not listed: linked sets agree in another one as well.
+def listed_ngrams(grams: np.ndarray, frequencies: np.ndarray, how: Similarity) -> np.ndarray:
+    """The n-grams whose index lists hold a set: its first ones, rare buckets before frequent ones.
+
+    All sets are ordered alike, so the first n-gram that two linked sets have in
+    common is listed for both.  Passages of many documents stand last and are
+    listed only for texts that hold little else.
     """
-    keys, totals = [], np.zeros(len(grams) + 1, np.uint64)
-    np.cumsum(_mixed(grams), out=totals[1:])
-    for first, blocks in how.classes(len(grams)):
-        if blocks == 2:  # no element may differ: only equal sets link
-            continue
-        place = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-        ends = np.searchsorted(place, np.arange(blocks + 1, dtype=np.uint64))
-        sums = totals[ends[1:]] - totals[ends[:-1]]
-        number = np.arange(blocks, dtype=np.uint64) + np.uint64(first << 32)
-        key = _mixed(sums + _mixed(number * _MIX[0] + _MIX[2]))
-        empty = ends[1:] == ends[:-1]
-        keys.append(key[~empty] if empty.sum() == 1 else key)
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    if not len(grams):
+        return grams
+    order = np.argsort(frequencies[_bucket(grams)], kind="stable")
+    return grams[order[: how.listed(len(grams))]]
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -106,7 +111,8 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def sketch_sets(docs: DataFrame, how: Similarity) -> DataFrame:
-    """doc_id, n_shingles, digest (128 bits of the whole set) and list keys of every document."""
+    """doc_id, n_shingles, digest (128 bits of the whole set) and listed n-grams of every document."""
+    frequencies = ngram_frequencies(docs, how)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -116,29 +122,50 @@ def sketch_sets(docs: DataFrame, how: Similarity) -> DataFrame:
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([_signed(list_keys(s, how)) for s in sets], pa.list_(pa.int64())),
+                pa.array([_signed(listed_ngrams(s, frequencies, how)) for s in sets], pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "listed"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, digest binary, keys array<long>"
+        sketched, "doc_id long, n_shingles long, digest binary, listed array<long>"
     )
 
 
-def leaders(sets: DataFrame) -> DataFrame:
-    """(leader, doc_id) for every set and each leader of a list that holds it.
+def index_lists(sets: DataFrame, how: Similarity) -> DataFrame:
+    """(key, doc_id, others) for every block of an index list with two sets or more.
 
-    Of a list's sets, the one that meets most others over all its lists leads.
-    Two sets of one list so have a leader in common, and a family of copies
-    mostly has one leader: the text they were copied from.
+    An n-gram's list is cut into blocks by how much of a set is left from the
+    n-gram's position on.  If it is the first one that two linked sets share, the
+    smaller rest is at least ``percent`` % of the larger.  So a set meets those of
+    its own block and of the next ones only, and all other blocks are skipped.
     """
-    own = Window.partitionBy("key")
-    lists = (
-        sets.select("doc_id", F.explode("keys").alias("key"))
-        .withColumn("others", F.count(F.lit(1)).over(own) - 1)
-        .filter("others > 0")
+    # Slightly wider than the threshold, so that rounding can't part linked sets.
+    width = 1.001 * math.log(100 / how.percent) if how.percent < 100 else 1.0
+    gram = Window.partitionBy("gram")
+    entries = (
+        sets.select("doc_id", "n_shingles", F.posexplode("listed").alias("at", "gram"))
+        .select("doc_id", "gram", F.floor(F.log(F.col("n_shingles") - F.col("at")) / width).cast("int").alias("own"))
+        .withColumn("sets", F.count(F.lit(1)).over(gram))
+        .filter("sets > 1")
     )
-    lists = write_table(lists, run_dir(sets.sparkSession, "set-lists"))
+    block = Window.partitionBy("gram", "block")
+    return (
+        entries.select("doc_id", "gram", "own", F.explode(F.array("own", F.col("own") - 1)).alias("block"))
+        .withColumn("others", F.count(F.lit(1)).over(block) - 1)
+        .withColumn("least", F.min("own").over(block))
+        .filter("others > 0 AND least = block")  # else the next block holds the same sets
+        .select(F.xxhash64("gram", "block").alias("key"), "doc_id", "others")
+    )
+
+
+def leaders(sets: DataFrame, how: Similarity) -> DataFrame:
+    """(leader, doc_id) for every set and each leader of a list block that holds it.
+
+    Of a block's sets, the one that meets most others over all its blocks leads.
+    Two sets of one block so have a leader in common, and a family of copies
+    mostly has one leader: the text they were copied from.
+    """
+    lists = write_table(index_lists(sets, how), run_dir(sets.sparkSession, "set-lists"))
     met = lists.groupBy("doc_id").agg(F.sum("others").alias("met"))
     first = lists.join(met, "doc_id").groupBy("key").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("leader"))
     return lists.join(first, "key").select("leader", "doc_id").distinct()
@@ -269,7 +296,7 @@ def jaccard_components(docs: DataFrame, how: Similarity = Similarity()) -> DataF
     repeated = write_table(repeated.select("doc_id", "first").distinct(), run_dir(spark, "set-copies"))
     # Lists of ids grow with the corpus, so they are never broadcast.
     single = named.join(repeated.select("doc_id").hint("merge"), "doc_id", "left_anti")
-    links = linked_sets(docs, leaders(single), how)
+    links = linked_sets(docs, leaders(single, how), how)
     found = connected_components(links).withColumnRenamed("node", "first")
     copied = repeated.join(found, "first", "left").select(
         "doc_id", F.coalesce("component", "first").alias("component")
