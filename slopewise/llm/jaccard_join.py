@@ -83,9 +83,9 @@ def ngram_frequencies(docs: DataFrame, how: Similarity) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "n"])
 
     sums = docs.select("text").mapInArrow(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
-    sums = sums.toPandas().to_numpy(np.int64).reshape(-1, 2)
+    sums = sums.toArrow()
     total = np.zeros(1 << BITS, np.float32)
-    total[sums[:, 0]] = sums[:, 1]
+    total[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
     return total
 
 
