@@ -17,9 +17,8 @@ from slopewise.llm.components import connected_components
 from slopewise.session import run_dir, write_table
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-
-# Words whose hashes a task remembers; beyond it, it starts anew.
-REMEMBERED = 500_000
+_SPACE = np.zeros(256, bool)
+_SPACE[list(b" \t\n\x0b\x0c\r")] = True
 
 # Hash buckets in which n-grams are counted, to list sets under rare ones.  Any counts
 # give the same links; finer ones leave fewer sets to compare.
@@ -41,27 +40,36 @@ class Similarity:
         return size - -(-self.percent * size // 100) + 1
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered as they come."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(31)) * _MIX[1]
     return x ^ x >> np.uint64(29)
 
 
-def ngram_set(text: str | None, hashes: WordHashes, words: int) -> np.ndarray:
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hash of each word: the sum of mixed values of its bytes and their places in it."""
+    raw = np.frombuffer(text, np.uint8)
+    inside = ~_SPACE[raw]
+    starts = np.flatnonzero(inside & np.concatenate([[True], ~inside[:-1]]))
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    sizes = np.diff(starts, append=len(raw))
+    values = np.arange(starts[0], len(raw), dtype=np.uint64)
+    values -= np.repeat(starts.astype(np.uint64), sizes)
+    values <<= np.uint64(8)
+    values |= raw[starts[0] :]
+    values *= _MIX[0]
+    values += _MIX[2]
+    values = _mixed(values)
+    values *= inside[starts[0] :]
+    return _mixed(np.add.reduceat(values, starts - starts[0]))
+
+
+def ngram_set(text: str | None, words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct word n-grams, A-Z in lower case.
 
     A text of fewer words is one n-gram; a null text or one without words has none.
     """
-    found = np.array([hashes[w] for w in (text or "").encode().lower().split()], np.uint64)
+    found = word_hashes((text or "").encode().lower())
     if not len(found):
         return found
     n = min(words, len(found))
@@ -75,10 +83,10 @@ def ngram_frequencies(docs: DataFrame, how: Similarity) -> np.ndarray:
     """How many n-grams of all sets fall into each of ``1 << BITS`` hash buckets."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(1 << BITS, np.int64)
+        counts = np.zeros(1 << BITS, np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                np.add.at(counts, _bucket(ngram_set(text, hashes, how.words)), 1)
+                np.add.at(counts, _bucket(ngram_set(text, how.words)), 1)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "n"])
 
@@ -115,9 +123,8 @@ def sketch_sets(docs: DataFrame, how: Similarity) -> DataFrame:
     frequencies = ngram_frequencies(docs, how)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = [ngram_set(t, hashes, how.words) for t in batch.column(1).to_pylist()]
+            sets = [ngram_set(t, how.words) for t in batch.column(1).to_pylist()]
             columns = [
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
@@ -243,9 +250,8 @@ def linked_sets(docs: DataFrame, groups: DataFrame, how: Similarity) -> DataFram
     members = groups.select("doc_id").distinct()
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = [ngram_set(t, hashes, how.words).tobytes() for t in batch.column(1).to_pylist()]
+            sets = [ngram_set(t, how.words).tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "grams"])
 
     sets = write_table(
