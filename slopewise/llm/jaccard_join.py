@@ -20,24 +20,31 @@ _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np
 _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\x0b\x0c\r")] = True
 
-# Hash buckets in which n-grams are counted, to list sets under rare ones.  Any counts
-# give the same links; finer ones leave fewer sets to compare.
-BITS = 20
-
 # Sets compared at once in one task; a larger group is compared block by block.
 BLOCK = 4096
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """N-grams of ``words`` words; two sets link at ``percent`` % Jaccard similarity or more."""
+    """N-grams of ``words`` words; two sets link at ``percent`` % Jaccard similarity or more.
+
+    ``percent`` must be above 50.
+    """
 
     words: int = 5
     percent: int = 80
 
-    def listed(self, size: int) -> int:
-        """How many n-grams of a set of ``size`` are listed: one more than a linked set may lack."""
-        return size - -(-self.percent * size // 100) + 1
+    def __post_init__(self) -> None:
+        if not 50 < self.percent <= 100:
+            raise ValueError("percent must be above 50 and at most 100")
+
+    def lacking(self, size: int) -> int:
+        """How many n-grams of a set of ``size`` a linked set may lack."""
+        return size - -(-self.percent * size // 100)
+
+    def spare(self, size: int) -> int:
+        """``lacking`` of the smallest set that may link to one of ``size``."""
+        return self.lacking(-(-self.percent * size // 100))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -79,39 +86,14 @@ def ngram_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(grams)
 
 
-def ngram_frequencies(docs: DataFrame, how: Similarity) -> np.ndarray:
-    """How many n-grams of all sets fall into each of ``1 << BITS`` hash buckets."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << BITS, np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(counts, _bucket(ngram_set(text, how.words)), 1)
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "n"])
+def listed_ngrams(grams: np.ndarray, how: Similarity) -> np.ndarray:
+    """The n-grams whose index lists hold a set: its first ones in order of their hashes.
 
-    sums = docs.select("text").mapInArrow(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
-    sums = sums.toArrow()
-    total = np.zeros(1 << BITS, np.float32)
-    total[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
-    return total
-
-
-def _bucket(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - BITS)).astype(np.int64)
-
-
-def listed_ngrams(grams: np.ndarray, frequencies: np.ndarray, how: Similarity) -> np.ndarray:
-    """The n-grams whose index lists hold a set: its first ones, rare buckets before frequent ones.
-
-    All sets are ordered alike, so the first n-gram that two linked sets have in
-    common is listed for both.  Passages of many documents stand last and are
-    listed only for texts that hold little else.
+    Each set lists one more than twice what a linked set may lack.  So of the
+    n-grams that two linked sets share, both list at least one more than the
+    smaller ``lacking`` of the two.
     """
-    if not len(grams):
-        return grams
-    order = np.argsort(frequencies[_bucket(grams)], kind="stable")
-    return grams[order[: how.listed(len(grams))]]
+    return grams[: 2 * how.lacking(len(grams)) + 1]
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -120,7 +102,6 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 def sketch_sets(docs: DataFrame, how: Similarity) -> DataFrame:
     """doc_id, n_shingles, digest (128 bits of the whole set) and listed n-grams of every document."""
-    frequencies = ngram_frequencies(docs, how)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,31 +110,43 @@ def sketch_sets(docs: DataFrame, how: Similarity) -> DataFrame:
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([_signed(listed_ngrams(s, frequencies, how)) for s in sets], pa.list_(pa.int64())),
+                pa.array([_signed(listed_ngrams(s, how)) for s in sets], pa.list_(pa.int64())),
+                pa.array([how.spare(len(s)) for s in sets], pa.int64()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "listed"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "listed", "spare"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, digest binary, listed array<long>"
+        sketched, "doc_id long, n_shingles long, digest binary, listed array<long>, spare long"
     )
 
 
 def index_lists(sets: DataFrame, how: Similarity) -> DataFrame:
     """(key, doc_id, others) for every block of an index list with two sets or more.
 
-    An n-gram's list is cut into blocks by how much of a set is left from the
-    n-gram's position on.  If it is the first one that two linked sets share, the
-    smaller rest is at least ``percent`` % of the larger.  So a set meets those of
-    its own block and of the next ones only, and all other blocks are skipped.
+    First each set leaves the lists that hold most sets, as many as ``spare`` says:
+    two linked sets share more listed n-grams than that, so both stay in the smallest
+    list they share.  Most texts that only quote a common passage leave all lists.
+
+    A list is then cut into blocks by how much of a set is left from the n-gram's
+    position on.  Linked sets differ in few n-grams, so these rests are of similar
+    size: a set meets those of its own block and of the next ones only, and all
+    other blocks are skipped.
     """
-    # Slightly wider than the threshold, so that rounding can't part linked sets.
-    width = 1.001 * math.log(100 / how.percent) if how.percent < 100 else 1.0
-    gram = Window.partitionBy("gram")
+    # A rest holds at least 2p - 1 of its set, and linked sets differ in (1 - p) / p of
+    # the smaller one.  Slightly wider, so that rounding can't part linked sets.
+    p = how.percent / 100
+    width = 1.001 * math.log1p((1 - p) / (p * (2 * p - 1))) + 1e-6
+    largest = Window.partitionBy("doc_id").orderBy(F.desc("sets"), "gram")
     entries = (
-        sets.select("doc_id", "n_shingles", F.posexplode("listed").alias("at", "gram"))
-        .select("doc_id", "gram", F.floor(F.log(F.col("n_shingles") - F.col("at")) / width).cast("int").alias("own"))
-        .withColumn("sets", F.count(F.lit(1)).over(gram))
+        sets.select("doc_id", "n_shingles", "spare", F.posexplode("listed").alias("at", "gram"))
+        .select(
+            "doc_id", "gram", "spare",
+            F.floor(F.log(F.col("n_shingles") - F.col("at")) / width).cast("int").alias("own"),
+        )
+        .withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("gram")))
         .filter("sets > 1")
+        .withColumn("rank", F.row_number().over(largest))
+        .filter("rank > spare")
     )
     block = Window.partitionBy("gram", "block")
     return (
