@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.llm.batches import in_small_batches
+
 # Elements whose text never belongs to the article.
 SKIPPED = set(
     "head script style noscript template nav footer aside form button select textarea "
@@ -166,7 +168,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return (
-        pages.select("page_id", "url", "html")
+        in_small_batches(pages)
+        .select("page_id", "url", "html")
         .mapInArrow(extracted, f"page_id {kind}, url string, text string")
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slopewise.llm.batches import in_small_batches
 from slopewise.llm.components import connected_components
 from slopewise.session import run_dir, write_table
 
@@ -115,7 +116,7 @@ def sketch_sets(docs: DataFrame, how: Similarity) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "listed", "spare"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(
         sketched, "doc_id long, n_shingles long, digest binary, listed array<long>, spare long"
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slopewise.llm.batches import in_small_batches
 from slopewise.llm.ngrams import hashed_trigrams
 
 UNDETERMINED = "und"
@@ -107,7 +108,8 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003
     sample = sorted(
         (r["lang"], r["doc_id"], r["grams"], r["counts"])
-        for r in known.filter(drawn)
+        for r in in_small_batches(known)
+        .filter(drawn)
         .select("lang", "doc_id", "text")
         .mapInArrow(_gram_counts, "lang string, doc_id long, grams array<int>, counts array<int>")
         .collect()
@@ -176,7 +178,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *added])
 
-    return docs.mapInArrow(judged, schema)
+    return in_small_batches(docs).mapInArrow(judged, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from slopewise.llm.batches import in_small_batches
 from slopewise.llm.vocabulary import Vocabulary, tokenizer_path
 
 WINDOW = 1024
@@ -154,7 +155,7 @@ def pack_documents(docs: DataFrame, path: str, with_ids: bool = True) -> DataFra
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " + ", ".join(
         f"{name} long" for name in COLUMNS[1:7]
     )
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(
         packed, schema + ", ids array<int>" * with_ids
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slopewise.llm.batches import in_small_batches
 from slopewise.llm.ngrams import hashed_trigrams
 
 # Hashed trigram buckets of both multinomials.
@@ -97,7 +98,7 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     share = min(1.0, TRUSTED_SAMPLE / max(1, good.count()))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003
     ids = good.filter(drawn).select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    marked = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
+    marked = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
     counts = (
         marked.select("text", "trusted")
         .mapInArrow(_count_grams, "bucket long, raw long, trusted long")

@@ -15,6 +15,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
+from slopewise.llm.batches import in_small_batches
+
 PIECE_FILE = "piece_bpe_32k.model"
 SPACE = chr(0x2581)
 
@@ -293,7 +295,7 @@ def sample_segmentations(docs: DataFrame, path: str, samples: int = SAMPLES) ->
                     rows = []
             yield _batch(rows, kinds, names)
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(
         sampled,
         "doc_id long, sample int, ids array<int>, log_prob double, inclusion double, decodes boolean",
     )

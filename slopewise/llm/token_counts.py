@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.llm.batches import in_small_batches
 from slopewise.llm.vocabulary import Vocabulary, tokenizer_path
 
 # Texts with more characters than this are encoded in chunks of this size.
@@ -90,7 +91,8 @@ def add_token_counts(docs: DataFrame, path: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (
-        docs.select("doc_id", size.alias("n_bytes"), "text")
+        in_small_batches(docs)
+        .select("doc_id", size.alias("n_bytes"), "text")
         .mapInArrow(counted, f"doc_id {kind}, n_bytes long, n_tokens long")
         .withColumn("over_limit", F.col("n_tokens") > CONTEXT)
     )
