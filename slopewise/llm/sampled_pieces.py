@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import heapq
 import itertools
 import math
@@ -36,40 +37,122 @@ WORDS_AT_ONCE = 20_000
 TEXTS_AT_ONCE = 500
 
 
-Barred = list[tuple[tuple, float]]  # segmentations of a word that may not be drawn again
+Barred = list[tuple[bytes, float]]  # segmentations of a word that may not be drawn again
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _next_code(code: np.ndarray, char: np.ndarray) -> np.ndarray:
     """Hash of a string from that of all but its last character."""
-    code = (code + char + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    code = (code + char + np.uint64(1)) * _MIX
     return code ^ code >> np.uint64(29)
 
 
+def _uniform(seeds: np.ndarray, step: int) -> np.ndarray:
+    """The ``step``-th random number, from 0 to 1, of each seed."""
+    code = _next_code(_next_code(seeds, np.uint64(step)), np.uint64(0))
+    return (code >> np.uint64(11)) * 2.0**-53
+
+
+def _characters(words: list[str]) -> np.ndarray:
+    """The characters of words of equal length, one row each."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32)
+    return codes.reshape(len(words), -1).astype(np.uint64)
+
+
 class PieceTable:
-    """Weights of pieces by the hash of their characters, for whole arrays of strings."""
-
-    def __init__(self, weights: dict[str, float]):
-        self.codes = np.zeros(len(weights) + 1, np.uint64)
-        for i, piece in enumerate(weights, 1):
-            code = np.zeros(1, np.uint64)
-            for char in piece:
-                code = _next_code(code, np.array([ord(char)], np.uint64))
-            self.codes[i] = code[0]
+    """Finds pieces by the hash of their characters, for whole arrays of strings.
+
+    Piece 0 stands for none and weighs nothing.
+    """
+
+    def __init__(self, ids: dict[str, int], weights: dict[str, float]):
+        self.ids = np.array([-1, *ids.values()], np.int32)
         self.values = np.array([0.0, *weights.values()])
-        self.order = np.argsort(self.codes)
-        self.sorted = self.codes[self.order]
-        # Most strings are no piece; a table of the hashes' first bits tells most of them.
-        self.maybe = np.zeros(1 << 21, bool)
-        self.maybe[self.codes >> np.uint64(43)] = True
-
-    def weights(self, codes: np.ndarray) -> np.ndarray:
-        """Weight of each string, 0 where it is no piece."""
-        found = np.zeros(len(codes))
-        likely = np.flatnonzero(self.maybe[codes >> np.uint64(43)])
-        at = np.minimum(np.searchsorted(self.sorted, codes[likely]), len(self.sorted) - 1)
-        real = self.sorted[at] == codes[likely]
-        found[likely[real]] = self.values[self.order[at[real]]]
-        return found
+        codes = np.zeros(len(ids) + 1, np.uint64)
+        # By the hashes' first bits: whether a piece may start so, and which piece it is.
+        # Pieces that share these bits (-1) are told apart by their sorted hashes.
+        self.starts = np.zeros(1 << 21, bool)
+        self.piece = np.zeros(1 << 21, np.int32)
+        width = max(map(len, ids))
+        chars, sizes = _characters([p.ljust(width, "\0") for p in ids]), np.array([len(p) for p in ids])
+        for i in range(width):
+            rows = np.flatnonzero(sizes > i)
+            codes[rows + 1] = _next_code(codes[rows + 1], chars[rows, i])
+            self.starts[codes[rows + 1] >> np.uint64(43)] = True
+        slots, first, sharing = np.unique(codes[1:] >> np.uint64(43), return_index=True, return_counts=True)
+        self.piece[slots] = np.where(sharing == 1, first + 1, -1)
+        self.codes, self.order = codes, np.argsort(codes)
+        self.sorted = codes[self.order]
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``codes`` where a piece stands, and which."""
+        piece = self.piece[codes >> np.uint64(43)]
+        likely = np.flatnonzero(piece)
+        piece, codes = piece[likely], codes[likely]
+        shared = np.flatnonzero(piece < 0)
+        at = np.minimum(np.searchsorted(self.sorted, codes[shared]), len(self.sorted) - 1)
+        piece[shared] = self.order[at]
+        real = self.codes[piece] == codes
+        return likely[real], piece[real]
+
+
+class Search:
+    """What is left of a text's segmentations, and those already drawn."""
+
+    def __init__(self, seed: list[int], shares: np.ndarray, likeliest: list[bytes]):
+        self.rng = np.random.default_rng(seed)
+        self.shares, self.likeliest = shares, likeliest
+        self.logs = np.log(shares)
+        # A set: minus its maximum, a tie-breaker, the member whose first words it
+        # shares, the word where it differs, and the segmentations barred there.
+        self.queue: list[tuple] = [(-self.rng.gumbel(), 0, None, 0, [])]
+        self.found: list[tuple[bytes, float]] = []
+        self.number = itertools.count(1)
+
+    def pop(self) -> tuple[list[tuple[int, Barred]], np.ndarray]:
+        """Takes the set on top; returns the words to draw anew for its best member, with seeds."""
+        top, _, origin, at, barred = heapq.heappop(self.queue)
+        pieces, logs = self.likeliest.copy(), self.logs.copy()
+        if origin:
+            pieces[:at], logs[:at] = origin[0][:at], origin[1][:at]
+        other = np.flatnonzero(self.rng.random(len(pieces)) >= self.shares)
+        drawn = [
+            (i, [(pieces[i], float(self.shares[i]))])
+            for i in (other[other > at] if origin else other).tolist()
+        ]
+        if origin:
+            drawn.append((at, barred))
+        self.member = -top, at, barred, pieces, logs
+        return drawn, self.rng.integers(1 << 62, size=len(drawn))
+
+    def push(self, drawn: list[tuple[int, Barred]], ways: list[tuple[bytes, float]], count: int) -> None:
+        """Notes the best member, and deals the rest of its set by the first word that differs."""
+        top, at, barred, pieces, logs = self.member
+        for (i, _), (ids, log_p) in zip(drawn, ways):
+            pieces[i], logs[i] = ids, log_p
+        self.found.append((b"".join(pieces), float(logs.sum())))
+        before = np.cumsum(logs) - logs
+        rest = -np.expm1(logs)
+        if barred:
+            rest[at] -= sum(p for _, p in barred)
+        rest[:at] = 0.0
+        places = np.flatnonzero(rest >= 1e-9)
+        mass = before[places] + np.log(rest[places])
+        # Gumbel maxima of the parts, cut off at the maximum of the set.
+        maxima = mass - np.log(np.exp(mass - top) - np.log(self.rng.random(len(places))))
+        for j in np.argsort(-maxima)[:count].tolist():
+            i = int(places[j])
+            gone = [*(barred if i == at else []), (pieces[i], math.exp(logs[i]))]
+            heapq.heappush(self.queue, (-float(maxima[j]), next(self.number), (pieces, logs), i, gone))
+
+    def results(self) -> list[tuple[np.ndarray, float, float]]:
+        """Ids, log-probability and inclusion score of each segmentation drawn."""
+        left_out = -self.queue[0][0] if self.queue else -math.inf
+        return [
+            (np.frombuffer(ids, np.int32), log_p, -math.expm1(-math.exp(min(50.0, log_p - left_out))))
+            for ids, log_p in self.found
+        ]
 
 
 class PieceModel:
@@ -82,8 +165,7 @@ class PieceModel:
         self.pieces = [file.id_to_piece(i) for i in range(file.get_piece_size())]
         self.ids: dict[str, int] = {}
         self.weights: dict[str, float] = {}
-        for i in range(file.get_piece_size()):
-            piece = file.id_to_piece(i)
+        for i, piece in enumerate(self.pieces):
             if file.is_byte(i):
                 self.bytes_at[int(piece[3:-1], 16)] = i
                 self.text[i] = bytes([int(piece[3:-1], 16)])
@@ -92,74 +174,164 @@ class PieceModel:
                 self.ids[piece] = i
                 self.weights[piece] = (2.0 + i) ** -SHARPNESS
         self.longest = max(map(len, self.weights))
-        self.table = PieceTable(self.weights)
-        self.known: dict[str, tuple[tuple, float, bytes]] = {}
-        self.number = itertools.count(1)  # breaks ties in the search queue
+        self.table = PieceTable(self.ids, self.weights)
+        self.forget()
+
+    def forget(self) -> None:
+        # Of each word: its likeliest ids, the weight of all ways to go on from each
+        # position (float64 values), the likeliest ids' share of all its
+        # segmentations, and whether pieces can go on from every position.
+        self.known: dict[str, int] = {}
+        self.likeliest: list[bytes] = []
+        self.after: list[bytes] = []
+        self.shares = np.zeros(0)
+        self.whole = np.zeros(0, bool)
 
     def bytes_of(self, char: str) -> tuple:
         return tuple(self.bytes_at[b] for b in char.encode())
 
-    def word(self, word: str) -> tuple[tuple, float, bytes]:
-        """A word's likeliest pieces, their share of all its segmentations, and, from each
-        position, the weight of all ways to go on (as the bytes of float64 values)."""
-        if word not in self.known:
-            self.learn([word])
-        return self.known[word]
-
     def learn(self, words: Iterable[str]) -> None:
-        """Finds and remembers ``word`` for all words at once.
-
-        The words stand in one array, flush right, so one step from right to left
-        serves a position of all of them.
-        """
+        """Finds and remembers the lattices of all words."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        words = sorted(set(words).difference(self.known), key=len)
-        if len(words) > WORDS_AT_ONCE:
-            for start in range(0, len(words), WORDS_AT_ONCE):
-                self.learn(words[start : start + WORDS_AT_ONCE])
-            return
-        if not words:
-            return
+            self.forget()
+        new = sorted(set(words).difference(self.known), key=len)
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[start : start + WORDS_AT_ONCE])
+
+    def _learn(self, words: list[str]) -> None:
+        """The words, by length, stand in one array, flush right, so one step from right
+        to left serves a position of all of them."""
+        table, count = self.table, len(words)
         width, sizes = len(words[-1]), np.array([len(w) for w in words])
-        chars = "".join([w.rjust(width, "\0") for w in words]).encode("utf-32-le", "replace")
-        chars = np.frombuffer(chars, np.uint32).reshape(-1, width).T.astype(np.uint64)
-        total, best = np.ones((2, width + 1, len(words)))
-        ends = np.zeros((width, len(words)), np.int64)
+        chars = np.ascontiguousarray(_characters([w.rjust(width, "\0") for w in words]).T)
+        total, best = np.ones((2, width + 1, count))
+        ends = np.zeros((width, count), np.int64)
+        ids = np.full((width, count), -1, np.int32)
+        whole = np.ones(count, bool)
         for i in range(width - 1, -1, -1):
-            rows = slice(np.searchsorted(sizes, width - i), None)
-            code = np.zeros(len(words) - rows.start, np.uint64)
-            every, top, end = np.zeros((3, len(code)))
+            live = np.arange(np.searchsorted(sizes, width - i), count)
+            rows, code = slice(live[0], None), np.zeros(len(live), np.uint64)
+            every, top = np.zeros((2, count))
             for j in range(i + 1, min(width, i + self.longest) + 1):
-                code = _next_code(code, chars[j - 1, rows])
-                weight = self.table.weights(code)
-                every += weight * total[j, rows]
-                weight *= best[j, rows]
-                end[weight > top] = j
-                np.maximum(top, weight, out=top)
+                code = _next_code(code, chars[j - 1, live])
+                going = table.starts[code >> np.uint64(43)]
+                live, code = live[going], code[going]
+                if not len(live):
+                    break
+                at, piece = table.find(code)
+                at, weight = live[at], table.values[piece]
+                every[at] += weight * total[j, at]
+                weight = weight * best[j, at]
+                better = weight > top[at]
+                at = at[better]
+                top[at], ends[i, at], ids[i, at] = weight[better], j, table.ids[piece[better]]
             # A character without a piece is spelled in bytes, in one way.
-            spelled = every == 0
-            total[i, rows] = np.where(spelled, total[i + 1, rows], every)
-            best[i, rows] = np.where(spelled, best[i + 1, rows], top)
-            ends[i, rows] = np.where(spelled, i + 1, end)
-        total = np.ascontiguousarray(total.T)
-        for word, after, stops, top in zip(words, total, ends.T.tolist(), best.T):
-            first = width - len(word)
-            i, ids = first, []
+            spelled = every[rows] == 0
+            whole[rows] &= ~spelled
+            total[i, rows] = np.where(spelled, total[i + 1, rows], every[rows])
+            best[i, rows] = np.where(spelled, best[i + 1, rows], top[rows])
+            ends[i, rows][spelled] = i + 1
+        each, first = np.arange(count), width - sizes
+        shares = np.minimum(1.0, best[first, each] / total[first, each])
+        path, live, at = np.full((count, width), -2, np.int32), each, first
+        for step in range(width):
+            path[live, step] = ids[at, live]
+            at = ends[at, live]
+            live, at = live[at < width], at[at < width]
+        used = path != -2
+        stops = (4 * np.cumsum(used.sum(axis=1))).tolist()
+        spelled, path = (path == -1).any(axis=1), path[used].tobytes()
+        likeliest = [path[a:b] for a, b in zip([0, *stops], stops)]
+        for w in np.flatnonzero(spelled).tolist():
+            word, i, found = words[w], int(first[w]), []
             while i < width:
-                piece = word[i - first : stops[i] - first]
-                ids += (self.ids[piece],) if piece in self.ids else self.bytes_of(piece)
-                i = stops[i]
-            share = min(1.0, top[first] / after[first])
-            self.known[word] = tuple(ids), share, after[first:].tobytes()
-
-    def sample_word(self, word: str, barred: Barred, rng: Random) -> tuple[tuple, float]:
-        """A random segmentation of a word that is none of ``barred``, with its log-probability.
+                piece = int(ids[i, w])
+                found += self.bytes_of(word[i - first[w]]) if piece < 0 else (piece,)
+                i = int(ends[i, w])
+            likeliest[w] = np.array(found, np.int32).tobytes()
+        after, row = total.T.tobytes(), 8 * (width + 1)
+        self.after += [after[row * (w + 1) - 8 * (n + 1) : row * (w + 1)] for w, n in enumerate(sizes.tolist())]
+        self.known.update(zip(words, range(len(self.known), len(self.known) + count)))
+        self.likeliest += likeliest
+        self.shares = np.concatenate([self.shares, shares])
+        self.whole = np.concatenate([self.whole, whole])
+
+    def draw(self, words: list[str], barred: list[Barred], seeds: np.ndarray) -> list[tuple[bytes, float]]:
+        """For each word a random segmentation that isn't barred, with its log-probability.
 
         From left to right, each way to go on is drawn by the weight of the
-        segmentations through it, less that of the barred ones among them.
+        segmentations through it, less that of the barred ones among them.  Words
+        with one barred segmentation and without spelled characters go together.
         """
-        after = np.frombuffer(self.word(word)[2]).tolist()
+        at = [self.known[w] for w in words]
+        together = [n for n, b in enumerate(barred) if len(b) == 1 and self.whole[at[n]]]
+        found: list = [None] * len(words)
+        for start in range(0, len(together), WORDS_AT_ONCE):
+            part = together[start : start + WORDS_AT_ONCE]
+            drawn = self._draw_together(
+                [words[n] for n in part],
+                [self.after[at[n]] for n in part],
+                [barred[n][0] for n in part],
+                seeds[part].astype(np.uint64),
+            )
+            for n, way in zip(part, drawn):
+                found[n] = way
+        for n, way in enumerate(found):
+            if way is None:
+                found[n] = self._draw_one(words[n], barred[n], Random(int(seeds[n])))
+        return found
+
+    def _draw_together(self, words, after, barred, seeds) -> list[tuple[bytes, float]]:
+        table, count = self.table, len(words)
+        sizes = np.array([len(w) for w in words])
+        width = int(sizes.max())
+        wide = width + self.longest
+        chars = _characters([w.ljust(wide, "\0") for w in words])
+        after = np.frombuffer(b"".join([a.ljust(8 * wide + 8, b"\0") for a in after])).reshape(count, -1)
+        gone = np.frombuffer(b"".join([b.ljust(4 * width, b"\0") for b, _ in barred]), np.int32).reshape(count, -1)
+        mass = np.array([p for _, p in barred])  # of the barred one, among those still possible
+        path = np.full((count, width), -1, np.int32)
+        at, logs, live = np.zeros(count, np.int64), np.zeros(count), np.arange(count)
+        for step in range(width):
+            pieces = np.zeros((len(live), self.longest), np.int64)
+            shares = np.zeros(pieces.shape)
+            row, code = np.arange(len(live)), np.zeros(len(live), np.uint64)
+            for j in range(self.longest):
+                code = _next_code(code, chars[live[row], at[live[row]] + j])
+                going = table.starts[code >> np.uint64(43)]
+                row, code = row[going], code[going]
+                if not len(row):
+                    break
+                hit, piece = table.find(code)
+                hit = row[hit]
+                pieces[hit, j] = piece
+                shares[hit, j] = table.values[piece] * after[live[hit], at[live[hit]] + j + 1]
+            shares /= after[live, at[live]][:, None]
+            ids = table.ids[pieces]
+            same = (ids == gone[live, step][:, None]) & (mass[live] > 0)[:, None]
+            free = np.where(same, shares - mass[live][:, None], shares)
+            # What rounding leaves of a way whose segmentations are all barred isn't one.
+            free[same & (free < 1e-9)] = 0.0
+            sums = free.cumsum(axis=1)
+            way = (sums > (_uniform(seeds[live], step) * sums[:, -1])[:, None]).argmax(axis=1)
+            none = sums[:, -1] <= 0
+            way[none] = shares[none].argmax(axis=1)
+            row = np.arange(len(live))
+            path[live, step] = ids[row, way]
+            logs[live] += np.log(shares[row, way])
+            mass[live] = np.where(same[row, way], mass[live] / shares[row, way], 0.0)
+            at[live] += way + 1
+            live = live[at[live] < sizes[live]]
+            if not len(live):
+                break
+        used = path >= 0
+        stops = (4 * np.cumsum(used.sum(axis=1))).tolist()
+        path = path[used].tobytes()
+        return [(path[a:b], log_p) for a, b, log_p in zip([0, *stops], stops, logs.tolist())]
+
+    def _draw_one(self, word: str, barred: Barred, rng: Random) -> tuple[bytes, float]:
+        after = np.frombuffer(self.after[self.known[word]]).tolist()
+        barred = [(tuple(np.frombuffer(b, np.int32).tolist()), p) for b, p in barred]
         i, ids, reached, n, get = 0, (), 1.0, len(word), self.weights.get
         while i < n:
             ways = [
@@ -175,7 +347,6 @@ class PieceModel:
                 if other[: len(ids)] == ids:
                     end = i + len(self.pieces[other[len(ids)]])
                     free = [s - p / reached if j == end else s for s, (j, _) in zip(free, ways)]
-            # What rounding leaves of a way whose segmentations are all barred isn't one.
             free = [s if s > 1e-9 else 0.0 for s in free]
             draw = rng.random() * sum(free)
             for (end, share), part in zip(ways, free):
@@ -183,7 +354,7 @@ class PieceModel:
                 if part and draw <= 0:
                     break
             ids, i, reached = ids + (self.ids[word[i:end]],), end, reached * share
-        return ids, math.log(reached)
+        return np.array(ids, np.int32).tobytes(), math.log(reached)
 
     def words(self, text: str) -> list[str]:
         """The text's words, each with the space before it; the text gets one in front."""
@@ -191,11 +362,12 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text of a segmentation."""
-        text = self.text
-        return b"".join([text[i] for i in ids])[1:].decode("utf-8", "replace")
+        return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8", "replace")
 
-    def sample(self, text: str, count: int, seed: list[int]) -> list[tuple[np.ndarray, float, float]]:
-        """Up to ``count`` distinct segmentations with log-probability and inclusion score.
+    def sample(
+        self, texts: list[str], count: int, seeds: list[list[int]]
+    ) -> list[list[tuple[np.ndarray, float, float]]]:
+        """For each text up to ``count`` distinct segmentations with log-probability and inclusion score.
 
         This is a best-first search over sets of segmentations, each with the
         largest perturbed (Gumbel) log-probability in it.  The set on top gives up
@@ -204,61 +376,40 @@ class PieceModel:
         members come out by falling perturbed value, which is sampling without
         replacement.  The inclusion score is the probability that a segmentation's
         perturbed value exceeds the first one that was left out.
+
+        The searches of all texts take each step together, but a text's draws
+        depend on its seed alone.
         """
-        rng = np.random.default_rng(seed)
-        draws = Random(int(rng.integers(1 << 62)))
-        words = self.words(text)
-        self.learn(words)
-        known = [self.known[w] for w in words]
-        share = np.array([k[1] for k in known])
-        # A set: minus its maximum, a tie-breaker, the member whose first words it
-        # shares, the word where it differs, and the segmentations barred there.
-        queue: list[tuple] = [(-rng.gumbel(), 0, None, 0, [])]
-        found: list[tuple[list, float]] = []
-        while queue and len(found) < count:
-            top, _, origin, at, barred = heapq.heappop(queue)
-            pieces, logs = [k[0] for k in known], np.log(share)
-            if origin:
-                pieces[:at], logs[:at] = origin[0][:at], origin[1][:at]
-            other = np.flatnonzero(rng.random(len(words)) >= share)
-            for i in (other[other > at] if origin else other).tolist():
-                likeliest = [(known[i][0], known[i][1])]
-                pieces[i], logs[i] = self.sample_word(words[i], likeliest, draws)
-            if origin:
-                pieces[at], logs[at] = self.sample_word(words[at], barred, draws)
-            found.append((pieces, float(logs.sum())))
-            queue += self._parts(-top, pieces, logs, at, barred, count, rng)
-            heapq.heapify(queue)
-        left_out = -queue[0][0] if queue else -math.inf
-        return [
-            (
-                np.array([i for ids in pieces for i in ids], np.int32),
-                log_p,
-                -math.expm1(-math.exp(min(50.0, log_p - left_out))),
+        # Millions of small objects and no cycles: looking for those would take a fifth of the time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return self._sample(texts, count, seeds)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _sample(self, texts, count, seeds) -> list[list[tuple[np.ndarray, float, float]]]:
+        words = [self.words(t) for t in texts]
+        self.learn(itertools.chain.from_iterable(words))
+        searches = []
+        for seed, own in zip(seeds, words):
+            at = np.array([self.known[w] for w in own], np.int64)
+            searches.append(Search(seed, self.shares[at], [self.likeliest[i] for i in at.tolist()]))
+        for _ in range(count):
+            open_ones = [(s, own, *s.pop()) for s, own in zip(searches, words) if s.queue]
+            if not open_ones:
+                break
+            ways = iter(
+                self.draw(
+                    [own[i] for _, own, drawn, _ in open_ones for i, _ in drawn],
+                    [barred for _, _, drawn, _ in open_ones for _, barred in drawn],
+                    np.concatenate([seeds for *_, seeds in open_ones]),
+                )
             )
-            for pieces, log_p in found
-        ]
-
-    def _parts(self, top, pieces, logs, at, barred, count, rng) -> list[tuple]:
-        """The rest of a set without its best member, by the first word that differs."""
-        before = np.concatenate([[0.0], np.cumsum(logs)[:-1]]) if len(logs) else logs
-        rest = -np.expm1(logs)
-        if barred:
-            rest[at] -= sum(p for _, p in barred)
-        rest[rest < 1e-9] = 0.0
-        rest[:at] = 0.0
-        places = np.flatnonzero(rest)
-        if not len(places):
-            return []
-        mass = before[places] + np.log(rest[places])
-        # Gumbel maxima of the parts, cut off at the maximum of the set.
-        drawn = mass - np.log(np.exp(mass - top) - np.log(rng.random(len(places))))
-        parts = []
-        for j in np.argsort(-drawn)[:count].tolist():
-            i = int(places[j])
-            gone = [*(barred if i == at else []), (pieces[i], math.exp(logs[i]))]
-            parts.append((-float(drawn[j]), next(self.number), (pieces, logs), i, gone))
-        return parts
+            for search, _, drawn, _ in open_ones:
+                search.push(drawn, list(itertools.islice(ways, len(drawn))), count)
+        return [search.results() for search in searches]
 
 
 def sample_segmentations(docs: DataFrame, path: str, samples: int = SAMPLES) -> DataFrame:
@@ -281,19 +432,16 @@ def sample_segmentations(docs: DataFrame, path: str, samples: int = SAMPLES) ->
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(path)
         for batch in batches:
-            rows, texts = [], batch.column(1).to_pylist()
-            for at, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), texts)):
-                if at % TEXTS_AT_ONCE == 0:
-                    ahead = texts[at : at + TEXTS_AT_ONCE]
-                    model.learn(itertools.chain.from_iterable(model.words(t or "") for t in ahead))
-                seed = [0, 0] if doc_id is None else [1, doc_id & (1 << 64) - 1]
-                for n, (ids, log_p, inclusion) in enumerate(model.sample(text or "", samples, seed)):
-                    same = model.decode(ids.tolist()) == (text or "").replace(SPACE, " ")
-                    rows.append((doc_id, n, ids, log_p, inclusion, same))
-                if len(rows) >= 1000:
-                    yield _batch(rows, kinds, names)
-                    rows = []
-            yield _batch(rows, kinds, names)
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ids, texts = part.column(0).to_pylist(), [t or "" for t in part.column(1).to_pylist()]
+                seeds = [[0, 0] if i is None else [1, i & (1 << 64) - 1] for i in ids]
+                rows = [
+                    (doc_id, n, pieces, log_p, inclusion, model.decode(pieces.tolist()) == text.replace(SPACE, " "))
+                    for doc_id, text, found in zip(ids, texts, model.sample(texts, samples, seeds))
+                    for n, (pieces, log_p, inclusion) in enumerate(found)
+                ]
+                yield _batch(rows, kinds, names)
 
     return in_small_batches(docs).select("doc_id", "text").mapInArrow(
         sampled,

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import re
 import struct
@@ -217,13 +218,21 @@ def test_sampled_segmentations(odd, empty):
     assert sample_segmentations(empty, path).count() == 0
     # All segmentations of a short text come out once, and their probabilities add up.
     model = PieceModel(path)
-    everything = model.sample("thon", 1000, [1, 2])
+    everything = model.sample(["thon"], 1000, [[1, 2]])[0]
     ways = {tuple(ids): log_p for ids, log_p, _ in everything}
     assert len(ways) == len(everything)
-    firsts = collections.Counter(tuple(model.sample("ndst", 1, [1, i])[0][0]) for i in range(3000))
+    many = model.sample(["ndst"] * 3000, 2, [[1, i] for i in range(3000)])
+    assert all(tuple(a[0]) != tuple(b[0]) for a, b in many)
+    assert many[7][0][1:] == model.sample(["ndst"], 2, [[1, 7]])[0][0][1:]  # whatever goes with it
+    firsts = collections.Counter(tuple(first[0].tolist()) for first, _ in many)
     best, seen = firsts.most_common(1)[0]
-    share = model.word(chr(0x2581) + "ndst")[1]
+    share = float(model.shares[model.known[chr(0x2581) + "ndst"]])
     assert seen / 3000 == pytest.approx(share, abs=0.04) and model.decode(best) == "ndst"
+    # The others come first as often as their probability says, too.
+    likely = model.sample(["ndst"], 1000, [[1, 2]])[0]
+    for ids, log_p, _ in likely:
+        assert firsts[tuple(ids.tolist())] / 3000 == pytest.approx(math.exp(log_p), abs=0.04)
+    assert sum(math.exp(log_p) for _, log_p, _ in likely) == pytest.approx(1)
 
 
 def test_main_text(spark):
