@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.llm.components import connected_components
 from slopewise.session import run_dir, write_table
 
 # A line is boilerplate on a site when more than this share of its pages has it ...
@@ -12,6 +13,16 @@ BOILERPLATE_RATIO = 0.1
 # ... and at least so many pages, so that a site of few pages keeps its texts.
 LEAST_PAGES = 3
 
+# Two pages of a site are near copies when they share this percentage of their
+# five-word shingles.
+NEAR_PERCENT = 70
+# The similarity is first estimated from so many of a page's smallest shingle hashes.
+SKETCH = 64
+# Only an estimate within so many percent of NEAR_PERCENT needs the whole texts.
+UNSURE = 20
+# Pages meet that have one of so many smallest hashes in common.
+MEETING = 16
+
 
 def line_key(line: Column) -> Column:
     """64-bit hash of a line without its outer white space; null for a line without a word."""
@@ -19,16 +30,76 @@ def line_key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def shingle_set(text: Column) -> Column:
+    """Distinct hashes of a text's five-word shingles; a shorter text is one shingle."""
+    words = F.filter(F.split(F.lower(text), r"\s+"), lambda word: word != "")
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+
+    def shingles(found: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(found) - 5, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*(F.get(found, i + k) for k in range(5))))
+
+    # The one-element array makes the word hashes a variable, so they are computed once.
+    return F.array_distinct(F.flatten(F.transform(F.array(hashes), shingles)))
+
+
+def near_copies(pages: DataFrame) -> DataFrame:
+    """(page, first) for every page of ``pages`` (source, page, text) with near copies on its site.
+
+    ``first`` is the same for all pages that near copies link.  Pages that share
+    one of their smallest shingle hashes meet one of them, another one for each
+    hash, so the work grows with the number of pages and not with its square.
+    """
+    spark = pages.sparkSession
+    texts = pages.select("source", F.xxhash64("source", "page").alias("page"), "text")
+    sketch = F.slice(F.sort_array(shingle_set(F.col("text"))), 1, SKETCH)
+    sketches = write_table(texts.select("source", "page", sketch.alias("sketch")), run_dir(spark, "page-sketches"))
+    met = sketches.select("source", "page", F.explode(F.slice("sketch", 1, MEETING)).alias("hash"))
+    hosts = (
+        met.groupBy("source", "hash")
+        .agg(F.min_by("page", F.xxhash64("page", "hash")).alias("host"), F.count(F.lit(1)).alias("n"))
+        .filter("n > 1")
+    )
+    pairs = met.join(hosts, ["source", "hash"]).filter("page <> host").select("page", "host").distinct()
+    host = sketches.select(F.col("page").alias("host"), F.col("sketch").alias("other"))
+    least = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    shared = F.size(F.array_intersect(least, F.array_intersect("sketch", "other")))
+    judged = (
+        pairs.join(sketches.select("page", "sketch"), "page")
+        .join(host, "host")
+        .select("page", "host", (100 * shared / F.size(least)).alias("percent"))
+        .filter(F.col("percent") >= NEAR_PERCENT - UNSURE)
+    )
+    judged = write_table(judged, run_dir(spark, "page-pairs"))
+    sure = F.col("percent") >= NEAR_PERCENT + UNSURE
+    both = F.size(F.array_intersect("mine", "other"))
+    compared = (
+        judged.filter(~sure)
+        .join(texts.select("page", "text"), "page")
+        .join(texts.select(F.col("page").alias("host"), F.col("text").alias("host_text")), "host")
+        .select("page", "host", shingle_set(F.col("text")).alias("mine"), shingle_set(F.col("host_text")).alias("other"))
+        .select("page", "host", both.alias("both"), (F.size("mine") + F.size("other")).alias("sizes"))
+        .filter(100 * F.col("both") >= NEAR_PERCENT * (F.col("sizes") - F.col("both")))
+    )
+    links = judged.filter(sure).select("page", "host").union(compared.select("page", "host")).toDF("a", "b")
+    return connected_components(links).select(F.col("node").alias("page"), F.col("component").alias("first"))
+
+
 def boilerplate_lines(docs: DataFrame) -> DataFrame:
     """For each site (``source``) the keys of its boilerplate lines, as one array.
 
-    Copies of a text count as one page, or else a page that was crawled often
-    would lose all its lines.  A site has at most (lines of an average page) /
-    ``BOILERPLATE_RATIO`` such lines, so the arrays stay small.
+    Copies and near copies of a text count as one page, or else a page that was
+    crawled often would lose all its lines.  A site has at most (lines of an
+    average page) / ``BOILERPLATE_RATIO`` such lines, so the arrays stay small.
     """
+    texts = docs.filter("source IS NOT NULL AND text IS NOT NULL").select("source", "text")
+    texts = texts.withColumn("page", F.xxhash64("text")).dropDuplicates(["source", "page"])
+    texts = write_table(texts, run_dir(docs.sparkSession, "site-pages"))
     keys = F.array_distinct(F.transform(F.split("text", "\n"), line_key))
-    pages = docs.filter("source IS NOT NULL AND text IS NOT NULL").select(
-        "source", F.xxhash64("text").alias("page"), keys.alias("lines")
+    pages = (
+        texts.select("source", F.xxhash64("source", "page").alias("page"), keys.alias("lines"))
+        .join(near_copies(texts), "page", "left")
+        .select("source", F.coalesce("first", "page").alias("page"), "lines")
     )
     totals = pages.groupBy("source").agg(F.countDistinct("page").alias("total"))
     return (
@@ -69,15 +140,16 @@ def drop_boilerplate_lines(docs: DataFrame) -> DataFrame:
 
 
 # DuckDB: the same over a table `documents` (doc_id, source, text), with the lines themselves.
+# A table `near_copies` (source, text, page) names the page that each text counts as.
 BOILERPLATE_SQL = r"""
 WITH pages AS (
-  SELECT DISTINCT source, text FROM documents WHERE source IS NOT NULL AND text IS NOT NULL
+  SELECT DISTINCT source, text, page FROM documents JOIN near_copies USING (source, text)
 ), lines AS (
-  SELECT DISTINCT source, text, trim(unnest(string_split(text, chr(10))), concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13))) AS line
+  SELECT DISTINCT source, page, trim(unnest(string_split(text, chr(10))), concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13))) AS line
   FROM pages
 ), bad AS (
   SELECT source, list(line) AS lines FROM (
-    SELECT source, line FROM lines JOIN (SELECT source, count(*) AS total FROM pages GROUP BY 1)
+    SELECT source, line FROM lines JOIN (SELECT source, count(DISTINCT page) AS total FROM pages GROUP BY 1)
       USING (source)
     WHERE line <> '' GROUP BY source, line, total HAVING count(*) >= 3 AND count(*) > 0.1 * total
   ) GROUP BY source

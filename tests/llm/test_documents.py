@@ -9,6 +9,7 @@ import struct
 import zlib
 
 import duckdb
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -57,8 +58,10 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-def duck(folder, sql):
+def duck(folder, sql, **tables):
     con = duckdb.connect()
+    for name, table in tables.items():
+        con.register(name, table)
     con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{folder}/documents.parquet')")
     return sorted(con.sql(sql).fetchall(), key=str)
 
@@ -68,7 +71,35 @@ def test_dedup_and_boilerplate_match_sql(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     assert rows(exact_dedup.exact_duplicates(spark, folder)) == duck(folder, exact_dedup.EXACT_DUPLICATES_SQL)
     cleaned = line_dedup.documents_without_boilerplate(spark, folder).drop("n_dropped_lines")
-    assert rows(cleaned) == duck(folder, line_dedup.BOILERPLATE_SQL)
+    # Near copies by comparing all pairs of a site's pages.
+    pages = collections.defaultdict(set)
+    for source, text in duck(folder, "SELECT source, text FROM documents WHERE source IS NOT NULL AND text IS NOT NULL"):
+        pages[source].add(text)
+    copies = []
+    for source, texts in pages.items():
+        texts = sorted(texts)
+        found = linked(enumerate(texts), 5, line_dedup.NEAR_PERCENT)
+        copies += [(source, texts[i], component) for i, _, component in found]
+    copies = pd.DataFrame(copies, columns=["source", "text", "page"])
+    assert rows(cleaned) == duck(folder, line_dedup.BOILERPLATE_SQL, near_copies=copies)
+
+
+def site_pages(count):
+    """Made-up pages of one site, each with lines of its own."""
+    return [[f"Page {i} says " + " ".join(f"w{i}x{k}y{j}" for j in range(12)) for k in range(6)] for i in range(count)]
+
+
+@pytest.mark.parametrize("copies", [3, 40])
+def test_near_copies_keep_their_lines(spark, copies):
+    pages = site_pages(22)
+    for i in range(copies):  # of the first page, each with one word changed
+        page = list(pages[0])
+        page[i % 6] = page[i % 6].replace("says", f"says{i}")
+        pages.append(page)
+    pages = [["All rights reserved by the site", *page] for page in pages]
+    docs = spark.createDataFrame([(i, "a", "\n".join(p)) for i, p in enumerate(pages)], "doc_id long, source string, text string")
+    cleaned = line_dedup.drop_boilerplate_lines(docs).collect()
+    assert {r["doc_id"]: r["text"] for r in cleaned} == {i: "\n".join(p[1:]) for i, p in enumerate(pages)}
 
 
 def test_exact_dedup_of_odd_rows(odd, empty):
