@@ -1,4 +1,4 @@
-"""Boilerplate lines: dropped where a large share of a site's pages carries them."""
+"""Boilerplate lines: dropped where they recur across a site's pages."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from slopewise.llm.components import connected_components
 from slopewise.session import run_dir, write_table
 
-# A line is boilerplate on a site when more than this share of its pages has it ...
-BOILERPLATE_RATIO = 0.1
+# A line is boilerplate on a site when more than this share of its pages has it: licence
+# lines and notices often stand on one page in a hundred ...
+BOILERPLATE_RATIO = 0.005
 # ... and at least so many pages, so that a site of few pages keeps its texts.
 LEAST_PAGES = 3
 
@@ -151,7 +152,7 @@ WITH pages AS (
   SELECT source, list(line) AS lines FROM (
     SELECT source, line FROM lines JOIN (SELECT source, count(DISTINCT page) AS total FROM pages GROUP BY 1)
       USING (source)
-    WHERE line <> '' GROUP BY source, line, total HAVING count(*) >= 3 AND count(*) > 0.1 * total
+    WHERE line <> '' GROUP BY source, line, total HAVING count(*) >= 3 AND count(*) > 0.005 * total
   ) GROUP BY source
 )
 SELECT doc_id, CASE WHEN lines IS NULL OR text IS NULL THEN text ELSE coalesce(array_to_string(

@@ -89,6 +89,18 @@ def site_pages(count):
     return [[f"Page {i} says " + " ".join(f"w{i}x{k}y{j}" for j in range(12)) for k in range(6)] for i in range(count)]
 
 
+def test_lines_on_few_pages_of_a_site(spark):
+    pages = site_pages(200)
+    for count, line in (2, "Two pages quote this line"), (4, "Licensed to all readers"), (10, "Read our terms"):
+        for page in pages[:count]:
+            page.append(line)
+    docs = spark.createDataFrame([("a", "\n".join(p)) for p in pages], "source string, text string")
+    texts = [r["text"] for r in line_dedup.drop_boilerplate_lines(docs).collect()]
+    assert sum("Two pages" in t for t in texts) == 2
+    assert not any("Licensed" in t or "terms" in t for t in texts)
+    assert all(len(t.split("\n")) >= 6 for t in texts)
+
+
 @pytest.mark.parametrize("copies", [3, 40])
 def test_near_copies_keep_their_lines(spark, copies):
     pages = site_pages(22)
