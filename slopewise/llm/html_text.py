@@ -19,7 +19,8 @@ SKIPPED = set(
     "head script style noscript template nav footer aside form button select textarea "
     "menu dialog iframe object svg math canvas audio video".split()
 )
-# Words in an element's class, id or role that mark page furniture.
+# Words in an element's class, id or role that mark page furniture, unless the element
+# is or holds an article, or holds much text for few tags.
 FURNITURE = set(
     "ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
     "consent contentinfo cookie cookies copyright disclaimer disqus footer header hidden login "
@@ -36,6 +37,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 
 # Width of the Gaussian over neighbouring blocks, in blocks.
 SIGMA = 1.0
+# An element named like page furniture is large when it holds this share of the page's text.
+LARGE_SHARE = 0.5
 # Share of the dense text that the chosen region must hold.
 REGION_SHARE = 0.6
 
@@ -46,7 +49,13 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
-        self.stack: list[tuple[str, bool]] = []
+        self.stack: list[tuple[str, bool, bool]] = []
+        # Open elements named like page furniture, those around each block, and those
+        # that hold an article.
+        self.named: list[tuple[int, str]] = []
+        self.named_around: list[tuple[int, ...]] = []
+        self.with_article: set[int] = set()
+        self.n_named = 0
         self.regions: list[tuple[int, str]] = []
         self.names: dict[int, str] = {}
         self.skipped = self.tags = 0
@@ -55,6 +64,7 @@ class BlockParser(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             self.blocks.append((text, self.tags, tuple(n for n, _ in self.regions)))
+            self.named_around.append(tuple(n for n, _ in self.named))
             self.tags = 0
         self.parts = []
 
@@ -65,14 +75,20 @@ class BlockParser(HTMLParser):
         if tag in VOID:
             return
         skip = tag in SKIPPED or tag == "header" and not self._inside("article", "main")
+        named = False
         for name, value in attrs:
-            if name in ("class", "id", "role") and value and tag not in ("html", "body"):
-                skip |= not FURNITURE.isdisjoint(re.split(r"[^a-z]+", value.lower()))
+            if name in ("class", "id", "role") and value and tag not in ("html", "body", "article", "main"):
+                named |= not FURNITURE.isdisjoint(re.split(r"[^a-z]+", value.lower()))
             skip |= name == "hidden"
-        if skip or tag in REGIONS or self.skipped:
+        if tag in ("article", "main") and not skip and not self.skipped:
+            self.with_article.update(n for n, _ in self.named)
+        if skip or named or tag in REGIONS or self.skipped or any(tag == t for _, t in self.named):
             self.end_block()
-            self.stack.append((tag, skip))
+            self.stack.append((tag, skip, named))
             self.skipped += skip
+            if named:
+                self.named.append((self.n_named, tag))
+                self.n_named += 1
             if tag in REGIONS:
                 self.names[len(self.names)] = tag
                 self.regions.append((len(self.names) - 1, tag))
@@ -80,16 +96,38 @@ class BlockParser(HTMLParser):
     def _inside(self, *tags: str) -> bool:
         return any(tag in tags for _, tag in self.regions)
 
+    def article_blocks(self) -> list[tuple[str, int, tuple[int, ...]]]:
+        """The blocks outside of elements that are page furniture by name.
+
+        Of large elements with such a name, only those are furniture that have less
+        text for their tags than the rest of the page.
+        """
+        held: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+        for (text, tags, _), around in zip(self.blocks, self.named_around):
+            for n in around:
+                held[n][0] += len(text)
+                held[n][1] += tags
+        size, tags = sum(len(b[0]) for b in self.blocks), sum(b[1] for b in self.blocks)
+        furniture = {
+            n
+            for n, (own, own_tags) in held.items()
+            if n not in self.with_article
+            and (own < LARGE_SHARE * size or own * (tags - own_tags) < (size - own) * own_tags)
+        }
+        return [b for b, around in zip(self.blocks, self.named_around) if furniture.isdisjoint(around)]
+
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.end_block()
-        if any(open_tag == tag for open_tag, _ in self.stack):
+        if any(open_tag == tag for open_tag, *_ in self.stack):
             closed = None
             while closed != tag:
                 self.end_block()
-                closed, skip = self.stack.pop()
+                closed, skip, named = self.stack.pop()
                 self.skipped -= skip
+                if named:
+                    self.named.pop()
                 if closed in REGIONS:
                     self.regions.pop()
 
@@ -128,9 +166,10 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    if not parser.blocks:
+    blocks = parser.article_blocks()
+    if not blocks:
         return ""
-    texts, tags, regions = zip(*parser.blocks)
+    texts, tags, regions = zip(*blocks)
     sizes = np.array([len(t) for t in texts], float)
     dense = dense_blocks(sizes / np.maximum(1, tags)) * sizes
     held: dict[int, float] = defaultdict(float)

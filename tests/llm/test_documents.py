@@ -292,3 +292,19 @@ def test_main_text(spark):
     df = spark.createDataFrame([(1, None, page), (1, "u", ""), (None, "u", None)], "page_id long, url string, html string")
     assert sorted(r["n_chars"] for r in extract_main_text(df).collect()) == [0, 0, 33]
     assert extract_main_text(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post tag-ads'>{}</article>",
+        "<article class='hentry category-social'>{}</article>",
+        "<div class='content has-sidebar'><article>{}</article><div class='sidebar'>Other news</div></div>",
+        "<div class='content has-sidebar'>{}<div class='sidebar'><a>Other</a> <a>news</a></div></div>",
+    ],
+)
+def test_articles_named_like_page_furniture(page):
+    # Made-up pages.
+    text = "<h1>A title</h1><p>A first paragraph with many words in it.</p><p>And a second one, as long as the first.</p>"
+    html = "<body><div class='menu'><a>Home</a></div>" + page.format(text) + "<div class='ads'>Buy now</div>"
+    assert main_text(html) == "A title A first paragraph with many words in it. And a second one, as long as the first."
