@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -39,7 +40,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SIGMA = 1.0
 # An element named like page furniture is large when it holds this share of the page's text.
 LARGE_SHARE = 0.5
-# Share of the dense text that the chosen region must hold.
+# Share of the dense text that shows which of a page's article elements to take.
 REGION_SHARE = 0.6
 
 
@@ -158,9 +159,9 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space.
 
     Blocks with much text for few tags, after smoothing over their neighbours,
-    show where the article is.  The innermost region that holds most of that
-    text, or the article element around it, is then taken whole, so short
-    paragraphs and headings stay.
+    show where the article is.  The article element that holds most of that text
+    or, without one, the smallest region around all of it is then taken whole, so
+    short paragraphs and headings stay.
     """
     parser = BlockParser()
     parser.feed(html or "")
@@ -177,15 +178,17 @@ def main_text(html: str | None) -> str:
         for region in inside:
             held[region] += size
     chosen = max((r for r in held if held[r] >= REGION_SHARE * dense.sum()), default=None)
-    if chosen is None:
-        return " ".join(texts)
-    around = next(inside[: inside.index(chosen) + 1] for inside in regions if chosen in inside)
+    around = next((inside for inside in regions if chosen in inside), ())
+    around = around[: around.index(chosen) + 1] if around else ()
     article = next((r for r in around if parser.names[r] in ("article", "main")), None)
     if article is None:
+        around = os.path.commonprefix([inside for size, inside in zip(dense.tolist(), regions) if size])
+        if not around:
+            return " ".join(texts)
         # A lone paragraph in an element of its own belongs with its neighbours.
         inner = [r for r in around if parser.names[r] not in ("html", "body")]
         several = [r for r in inner if sum(r in inside for inside in regions) > 1]
-        article = (several or inner or [chosen])[-1]
+        article = (several or inner or around)[-1]
     return " ".join(t for t, inside in zip(texts, regions) if article in inside)
 
 

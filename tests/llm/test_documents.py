@@ -308,3 +308,12 @@ def test_articles_named_like_page_furniture(page):
     text = "<h1>A title</h1><p>A first paragraph with many words in it.</p><p>And a second one, as long as the first.</p>"
     html = "<body><div class='menu'><a>Home</a></div>" + page.format(text) + "<div class='ads'>Buy now</div>"
     assert main_text(html) == "A title A first paragraph with many words in it. And a second one, as long as the first."
+
+
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_article_in_sibling_regions(tag):
+    # A made-up page.
+    parts = [[f"Paragraph {i} of part {k} has quite a few words to read." for i in range(n)] for k, n in enumerate((13, 7))]
+    body = "".join(f"<{tag}>" + "".join(f"<p>{p}</p>" for p in part) + f"</{tag}>" for part in parts)
+    menu = "<ul>" + "<li><a href=/>Go</a></li>" * 9 + "</ul>"
+    assert main_text(f"<body><div>{menu}</div><div>{body}</div></body>") == " ".join(parts[0] + parts[1])
