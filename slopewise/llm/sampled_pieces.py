@@ -23,7 +23,7 @@ SPACE = chr(0x2581)
 
 # How strongly frequent pieces are preferred: a piece weighs its frequency rank to
 # the power of -SHARPNESS.  Higher values stay closer to the likeliest segmentation.
-SHARPNESS = 2.0
+SHARPNESS = 1.5
 
 # Distinct segmentations of each document.
 SAMPLES = 2

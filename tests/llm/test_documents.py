@@ -259,8 +259,10 @@ def test_sampled_segmentations(odd, empty):
     assert got[got["doc_id"] == 1]["ids"].map(tuple).nunique() == 2
     assert len(got[got["doc_id"] == 4]) == 1  # an empty text has one segmentation
     assert sample_segmentations(empty, path).count() == 0
-    # All segmentations of a short text come out once, and their probabilities add up.
     model = PieceModel(path)
+    # A piece weighs its rank to the power of -1.5.
+    assert model.weights[model.pieces[1000]] == pytest.approx(1002**-1.5)
+    # All segmentations of a short text come out once, and their probabilities add up.
     everything = model.sample(["thon"], 1000, [[1, 2]])[0]
     ways = {tuple(ids): log_p for ids, log_p, _ in everything}
     assert len(ways) == len(everything)
