@@ -16,10 +16,6 @@ from slopewise.llm.ngrams import hashed_trigrams
 # Hashed trigram buckets of both multinomials.
 BITS = 16
 
-# Trusted documents that the target is estimated from: about so many, chosen by a
-# hash of doc_id, so their ids may be broadcast.  The raw side counts every text.
-TRUSTED_SAMPLE = 20_000
-
 # Least mean log-likelihood ratio per n-gram (in nats) of a document that is kept.
 # Prose scores about 0; symbol noise, shouting and tables score below -1.
 LEAST_RATIO = -0.5
@@ -95,10 +91,9 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     document, all ratios are 0, and only the base rules decide.
     """
     good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL")
-    share = min(1.0, TRUSTED_SAMPLE / max(1, good.count()))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003
-    ids = good.filter(drawn).select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    marked = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
+    ids = good.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    # The ids grow with the corpus, so they are never broadcast.
+    marked = in_small_batches(docs).select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left")
     counts = (
         marked.select("text", "trusted")
         .mapInArrow(_count_grams, "bucket long, raw long, trusted long")

@@ -18,7 +18,7 @@ from slopewise.llm.html_text import extract_main_text, main_text
 from slopewise.llm.jaccard_join import Similarity, jaccard_components
 from slopewise.llm.language_id import document_languages, fit_language_model, predict_languages
 from slopewise.llm.packing import WINDOW, pack_documents
-from slopewise.llm.quality import document_quality, rate_quality, text_counts
+from slopewise.llm.quality import document_quality, log_ratios, rate_quality, text_counts
 from slopewise.llm.sampled_pieces import PIECE_FILE, PieceModel, sample_segmentations
 from slopewise.llm.token_counts import add_token_counts, count_spliced
 from slopewise.llm.vocabulary import Vocabulary, tokenizer_path
@@ -188,6 +188,12 @@ def test_quality_verdicts(spark, data_dir, odd, empty):
     assert not any(kept.values()) and rate_quality(empty, labels).count() == 0
 
 
+def test_all_trusted_documents_count(spark):
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    assert not log_ratios(docs, labels).any()  # all are trusted, so both sides count the same
+
+
 def test_token_counts(odd, empty, vocabulary):
     library = Tokenizer.from_file(tokenizer_path())
     got = {r["doc_id"]: r for r in add_token_counts(odd, tokenizer_path()).collect()}
