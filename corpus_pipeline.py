@@ -21,10 +21,15 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents near enough to a language that the labelled ones are written in."""
-    if docs.filter("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").isEmpty():
-        return docs
-    return predict_languages(docs, fit_language_model(docs)).filter("NOT rejected").select(*docs.columns)
+    """Documents near enough to a language that the labelled ones are written in.
+
+    Without a labelled text to learn from, all texts with a letter stay.
+    """
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
+    labelled = lettered.filter("lang IS NOT NULL AND doc_id IS NOT NULL")
+    if labelled.isEmpty():
+        return lettered
+    return predict_languages(docs, fit_language_model(labelled)).filter("NOT rejected").select(*docs.columns)
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from slopewise.llm import exact_dedup, line_dedup, sharding
 from slopewise.llm.html_text import extract_main_text, main_text
 from slopewise.llm.jaccard_join import Similarity, jaccard_components
@@ -169,6 +170,14 @@ def test_languages_on_held_out_documents(spark, data_dir, odd, empty):
         fit_language_model(empty)
 
 
+@pytest.mark.parametrize("label", [None, "en"])
+def test_texts_without_letters_go_without_a_language_model(spark, label):
+    # Made-up rows: the only labelled text has no letter.
+    texts = [(1, "12 + 34", label), (2, None, label), (3, "", None), (4, "été", None), (5, "a cat", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()) == [4, 5]
+
+
 def test_quality_counts():
     text = "a b c x\na b c\na b c\n \n# <café>"
     words = text.split()
