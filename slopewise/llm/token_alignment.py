@@ -23,9 +23,11 @@ from slopewise.session import run_dir, write_table
 
 PIECE_FILE = "piece_bpe_32k.model"
 
-# Bytes of text that are aligned at once, and distinct stretches of text remembered.
-BYTES_AT_ONCE = 4_000_000
-KEPT_STRETCHES = 800_000
+# Bytes of text that are aligned at once, how many such slices share a block in which links
+# are counted, and distinct stretches of text remembered.
+BYTES_AT_ONCE = 1_000_000
+SLICES = 8
+KEPT_STRETCHES = 300_000
 
 LINKS = "array<struct<a: int, b: int, times: int>>"
 
@@ -157,7 +159,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     - doc_id, n_a, n_b: the row's document and number of tokens;
     - n_groups, groups: the text cut where tokens of both sides end, as ``a1,a2|b1;a3|b2,b3``;
     - links: the id pairs whose tokens overlap, with how many times they do;
-    - block: documents with the same number were aligned together.
+    - block: a number shared by some millions of bytes of text, for :func:`count_links`.
 
     Null and empty texts, and texts that either side doesn't give back byte for byte, have
     no tokens.  Repeated rows are aligned alike, other columns are ignored, and an empty
@@ -189,7 +191,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
                     "n_groups": n_groups,
                     "groups": groups,
                     "links": pa.ListArray.from_arrays(ends, structs),
-                    "block": np.full(size, first + number),
+                    "block": np.full(size, first + number // SLICES),
                 }
             )
 
