@@ -77,6 +77,7 @@ class Aligner:
         # Text of an id with what follows it: "," within a side, "|" between the sides, ";" between groups.
         self.a_words = [f"{i}{mark}" for mark in ",|" for i in range(len(self.a_bytes))]
         self.b_words = [f"{i}{mark}" for mark in ",;" for i in range(len(self.b_bytes))]
+        self.space = [self.pieces.piece_to_id("▁")]
         self.forget()
 
     def _piece_bytes(self, piece: int) -> bytes:
@@ -89,7 +90,7 @@ class Aligner:
     def learn(self, stretches: list[str]) -> None:
         """Encodes new stretches, each after a space, which SentencePiece adds itself."""
         a = [self.vocabulary.encode_plain(" " + s) for s in stretches]
-        b = self.pieces.encode(stretches, num_threads=1)
+        b = [ids or self.space for ids in self.pieces.encode(stretches, num_threads=1)]
         a_bytes, b_bytes = self.a_bytes.__getitem__, self.b_bytes.__getitem__
         same = [
             b"".join(map(a_bytes, x)) == b" " + s.encode() == b"".join(map(b_bytes, y))
