@@ -1,9 +1,9 @@
 """Dense-vector arithmetic on ``array<double>`` columns.
 
-Each function returns a native Spark expression.  With ``width`` given, the
-expression is unrolled into scalar element accesses, which keeps it inside
-whole-stage code generation; without it, Spark's higher-order array functions
-handle any width.  Vectors of unequal width raise an error rather than being
+Each function returns a native Spark expression.  With a ``width`` of at most
+:data:`NARROW`, the expression is unrolled into scalar element accesses, which
+keeps it inside whole-stage code generation; else Spark's higher-order array
+functions handle any width.  Vectors of unequal width raise an error rather than being
 silently truncated or padded; a null vector gives null.
 """
 
@@ -12,60 +12,68 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Expressions with a term per element, or per pair of them, stay small up to this width.
+NARROW = 8
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _same_width(a: Column, b: Column, value: Column) -> Column:
-    return F.when(
-        F.size(a) != F.size(b),
-        F.raise_error(F.lit("vector widths differ")),
-    ).otherwise(value)
+def _guarded(cols: list[Column], width: int | None, value: Column) -> Column:
+    """``value``, null where a vector is, or an error where widths differ from each other or ``width``."""
+    null, other = cols[0].isNull(), F.lit(False)
+    for c in cols[1:]:
+        null, other = null | c.isNull(), other | (F.size(c) != F.size(cols[0]))
+    if width is not None:
+        other = other | (F.size(cols[0]) != width)
+    return F.when(null, None).when(other, F.raise_error(F.lit("vector widths differ"))).otherwise(value)
 
 
-def _null_guard(cols: list[Column], value: Column) -> Column:
-    cond = cols[0].isNull()
-    for c in cols[1:]:
-        cond = cond | c.isNull()
-    return F.when(~cond, value)
+def _unrolled(width: int | None) -> bool:
+    return width is not None and width <= NARROW
+
+
+def zeros(width: int) -> Column:
+    """A vector of zeros."""
+    return F.array_repeat(F.lit(0.0), width)
 
 
 def vec_dot(a: Column | str, b: Column | str, width: int | None = None) -> Column:
     """Σ aᵢ·bᵢ, summed left to right."""
     a, b = _col(a), _col(b)
-    if width is not None:
-        total = a[0] * b[0]
+    if _unrolled(width):
+        total = F.get(a, F.lit(0)) * F.get(b, F.lit(0))
         for i in range(1, width):
-            total = total + a[i] * b[i]
-        return _null_guard([a, b], total)
+            total = total + F.get(a, F.lit(i)) * F.get(b, F.lit(i))
+        return _guarded([a, b], width, total)
     prods = F.zip_with(a, b, lambda x, y: x * y)
-    return _same_width(a, b, F.aggregate(prods, F.lit(0.0), lambda s, v: s + v))
+    return _guarded([a, b], width, F.aggregate(prods, F.lit(0.0), lambda s, v: s + v))
 
 
 def vec_sub(a: Column | str, b: Column | str, width: int | None = None) -> Column:
     """Element-wise a − b."""
     a, b = _col(a), _col(b)
-    if width is not None:
-        return _null_guard([a, b], F.array(*[a[i] - b[i] for i in range(width)]))
-    return _same_width(a, b, F.zip_with(a, b, lambda x, y: x - y))
+    if _unrolled(width):
+        return _guarded([a, b], width, F.array(*[F.get(a, F.lit(i)) - F.get(b, F.lit(i)) for i in range(width)]))
+    return _guarded([a, b], width, F.zip_with(a, b, lambda x, y: x - y))
 
 
 def vec_add(a: Column | str, b: Column | str, width: int | None = None) -> Column:
     """Element-wise a + b."""
     a, b = _col(a), _col(b)
-    if width is not None:
-        return _null_guard([a, b], F.array(*[a[i] + b[i] for i in range(width)]))
-    return _same_width(a, b, F.zip_with(a, b, lambda x, y: x + y))
+    if _unrolled(width):
+        return _guarded([a, b], width, F.array(*[F.get(a, F.lit(i)) + F.get(b, F.lit(i)) for i in range(width)]))
+    return _guarded([a, b], width, F.zip_with(a, b, lambda x, y: x + y))
 
 
 def vec_scale(s: Column | float, a: Column | str, width: int | None = None) -> Column:
     """Scalar times vector; a null element stays null, a null vector gives null."""
     a = _col(a)
     s = s if isinstance(s, Column) else F.lit(float(s))
-    if width is not None:
-        return _null_guard([a], F.array(*[a[i] * s for i in range(width)]))
-    return F.transform(a, lambda e: e * s)
+    if _unrolled(width):
+        return _guarded([a], width, F.array(*[F.get(a, F.lit(i)) * s for i in range(width)]))
+    return _guarded([a], width, F.transform(a, lambda e: e * s))
 
 
 def row_gradient(
@@ -83,6 +91,15 @@ def row_gradient(
 def matvec(matrix: Column | str, vector: Column | str, width: int) -> Column:
     """Product of a ``width``×``width`` matrix, flattened row by row, and a vector."""
     m, v = _col(matrix), _col(vector)
+    if width > 2 * NARROW + 1:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(width - 1)),
+            lambda i: F.aggregate(
+                F.zip_with(F.slice(m, i * width + 1, width), v, lambda x, y: x * y),
+                F.lit(0.0),
+                lambda s, e: s + e,
+            ),
+        )
     rows = []
     for i in range(width):
         total = m[i * width] * v[0]

@@ -1,8 +1,9 @@
 """Aggregations over training examples: counts, vector sums, gradient sums, moments.
 
-All are plain hash aggregates over scalar element expressions, so Spark
-combines partial results on the map side before the shuffle; a hot key costs
-one partial row per task, not a large group.
+All are plain hash aggregates, so Spark combines partial results on the map side
+before the shuffle; a hot key costs one partial result per task, not a large group.
+Vectors of up to ``NARROW`` elements are summed as scalar expressions, wider ones by
+position.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.vectors import row_gradient
+from slopewise.functions.vectors import NARROW, matvec, row_gradient, vec_scale, vec_sub
+from slopewise.operators.wide import wide_moments
 
 
 def _group(df: DataFrame, keys: list[str]):
@@ -25,14 +27,44 @@ def example_count(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def vec_sum(
     df: DataFrame, col: str, width: int, keys: list[str] | None = None, out: str = "sums"
 ) -> DataFrame:
-    """Element-wise sum of a ``width``-wide array column, per key."""
+    """Element-wise sum of a ``width``-wide array column, per key.
+
+    A null vector or element adds nothing.  A vector of another width is an error.
+    """
     keys = keys or []
-    parts = [F.sum(F.col(col)[i]).alias(f"_s{i}") for i in range(width)]
-    return _group(df, keys).agg(*parts).select(
+    other = F.raise_error(F.lit("vector widths differ")).cast("array<double>")
+    vector = F.when(F.size(col) != width, other).otherwise(F.col(col))
+    if width > NARROW:
+        # No vector at all still has a sum, as below: one null for each element.
+        by_position = (
+            df.select(*keys, F.posexplode_outer(vector).alias("_pos", "_value"))
+            .groupBy(*keys, "_pos")
+            .agg(F.sum("_value").alias("_sum"))
+        )
+        sums = F.sort_array(F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct("_pos", "_sum"))))
+        summed = by_position.groupBy(*keys).agg(sums.alias("_sums"))
+        nothing = F.array_repeat(F.lit(None).cast("double"), width)
+        values = F.transform("_sums", lambda s: s["_sum"])
+        return summed.select(*keys, F.when(F.size("_sums") > 0, values).otherwise(nothing).alias(out))
+    staged = df.select(*keys, vector.alias("_v"))
+    parts = [F.sum(F.col("_v")[i]).alias(f"_s{i}") for i in range(width)]
+    return _group(staged, keys).agg(*parts).select(
         *keys, F.array(*[F.col(f"_s{i}") for i in range(width)]).alias(out)
     )
 
 
+def gradient_sum_by_key(examples: DataFrame, weights: DataFrame, key: str, width: int) -> DataFrame:
+    """``key, m, gradient_sum`` at the weights that ``weights`` (key, w) holds for each key, else at zero.
+
+    The examples are summed up by key first and only then meet the weights:
+    Σ 2·(w·x − y)·x = 2·(XᵀX·w − Xᵀy).  So no example of a hot key is shuffled.
+    """
+    joined = moments(examples, width, [key]).join(weights, key, "left")
+    at_zero = vec_scale(-2.0, "xty")
+    moved = vec_scale(2.0, vec_sub(matvec("xtx", "w", width), "xty"))
+    return joined.select(key, "m", F.when(F.col("w").isNull(), at_zero).otherwise(moved).alias("gradient_sum"))
+
+
 def gradient_sum(
     df: DataFrame,
     weights: Column,
@@ -49,6 +81,10 @@ def gradient_sum(
     keys = keys or []
     g = row_gradient(weights, features, label, width)
     staged = df.select(*keys, g.alias("_g"))
+    if width > NARROW:
+        counted = example_count(staged, keys)
+        summed = vec_sum(staged, "_g", width, keys, "gradient_sum")
+        return counted.join(summed, keys) if keys else counted.withColumn("gradient_sum", summed.scalar())
     parts = [F.sum(F.col("_g")[i]).alias(f"_s{i}") for i in range(width)]
     return _group(staged, keys).agg(F.count(F.lit(1)).alias("m"), *parts).select(
         *keys,
@@ -72,6 +108,8 @@ def moments(
     bound need, for any number of epochs.
     """
     keys = keys or []
+    if width > NARROW:
+        return wide_moments(df, width, keys, label, features)
     x = [F.col(features)[i] for i in range(width)]
     y = F.col(label)
     aggs = [F.count(F.lit(1)).alias("m")]

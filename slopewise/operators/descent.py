@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slopewise.functions.validation import not_finite
+from slopewise.functions.vectors import NARROW, matvec, vec_dot, zeros
 from slopewise.operators.aggregates import moments
 
 # Relative eigenvalue threshold of XᵀX below which least squares has no unique minimizer.
@@ -26,6 +27,9 @@ RANK_TOLERANCE = 1e-10
 
 def _epoch(w: Column, xtx: Column, xty: Column, scale: Column, width: int) -> Column:
     """One full-batch step: w − scale·2·(XᵀX·w − Xᵀy)."""
+    if width > NARROW:
+        gradient = F.zip_with(matvec(xtx, w, width), xty, lambda p, q: F.lit(2.0) * (p - q))
+        return F.zip_with(w, gradient, lambda u, g: u - scale * g)
     out = []
     for i in range(width):
         prod = xtx[i * width] * w[0]
@@ -35,21 +39,17 @@ def _epoch(w: Column, xtx: Column, xty: Column, scale: Column, width: int) -> Co
     return F.array(*out)
 
 
-def _zeros(width: int) -> Column:
-    return F.array(*[F.lit(0.0) for _ in range(width)])
-
-
 def descend(moment_rows: DataFrame, step: float | Column, epochs: int, width: int) -> Column:
     """Weights after ``epochs`` full-batch steps from zero, as a column over moments rows."""
     if epochs < 0:
         raise ValueError("epochs must be non-negative")
     if epochs == 0:
-        return _zeros(width)
+        return zeros(width)
     step = step if isinstance(step, Column) else F.lit(float(step))
     scale = step / F.col("m").cast("double")
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(epochs)),
-        _zeros(width),
+        zeros(width),
         lambda w, _i: _epoch(w, F.col("xtx"), F.col("xty"), scale, width),
     )
 
@@ -58,7 +58,7 @@ def trace(step: float | Column, epochs: int, width: int) -> Column:
     """Array of the weights at epochs 0..E (epoch 0 is the zero start)."""
     step = step if isinstance(step, Column) else F.lit(float(step))
     scale = step / F.col("m").cast("double")
-    start = F.array(_zeros(width))
+    start = F.array(zeros(width))
     if epochs == 0:
         return start
     return F.aggregate(
@@ -74,6 +74,9 @@ def trace(step: float | Column, epochs: int, width: int) -> Column:
 def mse_at(w: Column, width: int) -> Column:
     """Mean of (w·x − y)² from the moments: (wᵀXᵀXw − 2wᵀXᵀy + yᵀy) / m."""
     xtx, xty = F.col("xtx"), F.col("xty")
+    if width > NARROW:
+        sse = vec_dot(w, matvec(xtx, w, width)) - F.lit(2.0) * vec_dot(w, xty) + F.col("yty")
+        return sse / F.col("m").cast("double")
     quad = None
     for i in range(width):
         for j in range(width):

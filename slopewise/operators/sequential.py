@@ -16,7 +16,9 @@ passes with exactly the sequential result:
    partition.  Every partition then holds contiguous runs of each key's
    sequence; ``mapInArrow`` reduces each run to one matrix (a vectorized
    pairwise product tree in numpy).  A hot key is spread over many range
-   partitions, so no task sees more than its partition.
+   partitions, so no task sees more than its partition.  With many features, a
+   matrix for every example would be large: then blocks of examples are applied
+   straight to their run's matrix (:func:`slopewise.operators.wide.apply_rows`).
 2. Hash the per-run matrices by key, sort by their first order value and
    compose them again, one matrix per key.
 3. Join the starting state per key and apply the matrix to it.
@@ -30,6 +32,8 @@ The three rules are special cases:
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,8 +41,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from slopewise.functions.vectors import matvec
-from slopewise.operators.batches import chunks
+from slopewise.functions.vectors import NARROW, matvec, zeros
+from slopewise.operators.batches import CHUNK_ROWS, chunks
+from slopewise.operators.wide import HELD_VALUES, apply_rows
 
 
 KEY = "_key"
@@ -87,13 +92,14 @@ class _Runs:
         self.maps: list[np.ndarray] = []
         self.open = None  # (key, first order values, last order values, count, matrix)
 
-    def add(self, key, first, last, count, mat):
+    def add(self, key, first, last, count, after):
+        """Adds a stretch of a run; ``after`` takes the matrix of the run so far to that after it."""
         if self.open is not None and self.open[0] == key:
             okey, ofirst, _olast, ocount, omat = self.open
-            self.open = (okey, ofirst, last, ocount + count, mat @ omat)
+            self.open = (okey, ofirst, last, ocount + count, after(omat))
             return
         self.flush_open()
-        self.open = (key, first, last, count, mat)
+        self.open = (key, first, last, count, after(np.eye(self.k)))
 
     def flush_open(self):
         if self.open is None:
@@ -148,12 +154,17 @@ def _out_schema(key_type: T.DataType, order_types: list[T.DataType]) -> T.Struct
     )
 
 
+def _rows_at_once(k: int) -> int:
+    """Rows whose matrices fit in memory together, should each have its own."""
+    return max(1, min(CHUNK_ROWS, HELD_VALUES // k**2))
+
+
 def _first_pass(width: int, n_order: int, gamma: float, a: float, step_col: bool, out_arrow: pa.Schema):
     k = 2 * width + 1
 
     def run(batches):
         runs = _Runs(n_order, k)
-        for rb in chunks(batches):
+        for rb in chunks(batches, _rows_at_once(k)):
             n = rb.num_rows
             keys = rb.column(KEY).to_numpy(zero_copy_only=False)
             orders = [rb.column(f"_o{i}").to_numpy(zero_copy_only=False) for i in range(n_order)]
@@ -165,11 +176,13 @@ def _first_pass(width: int, n_order: int, gamma: float, a: float, step_col: bool
                 if step_col
                 else np.ones(n)
             )
-            mats = _row_matrices(x, y, gamma, a, b)
+            mats = _row_matrices(x, y, gamma, a, b) if width <= NARROW else None
             for s, e in _segments(keys):
-                runs.add(
-                    keys[s], [o[s].item() for o in orders], [o[e - 1].item() for o in orders], e - s, chain(mats[s:e])
-                )
+                if mats is None:
+                    after = partial(apply_rows, x=x[s:e], y=y[s:e], gamma=gamma, a=a, b=b[s])
+                else:
+                    after = partial(np.matmul, chain(mats[s:e]))
+                runs.add(keys[s], [o[s].item() for o in orders], [o[e - 1].item() for o in orders], e - s, after)
             out = runs.batch(out_arrow, final=False)
             if out is not None:
                 yield out
@@ -185,7 +198,7 @@ def _second_pass(width: int, n_order: int, out_arrow: pa.Schema):
 
     def run(batches):
         runs = _Runs(n_order, k)
-        for rb in chunks(batches):
+        for rb in chunks(batches, _rows_at_once(k)):
             n = rb.num_rows
             keys = rb.column(KEY).to_numpy(zero_copy_only=False)
             orders = [rb.column(f"_o{i}").to_numpy(zero_copy_only=False) for i in range(n_order)]
@@ -198,7 +211,7 @@ def _second_pass(width: int, n_order: int, out_arrow: pa.Schema):
                     [o[s].item() for o in orders],
                     [o[e - 1].item() for o in lasts],
                     int(counts[s:e].sum()),
-                    chain(maps[s:e]),
+                    partial(np.matmul, chain(maps[s:e])),
                 )
             out = runs.batch(out_arrow, final=False)
             if out is not None:
@@ -279,9 +292,9 @@ def apply_maps(
     a missing row starts from zeros.  ``velocity0`` instead gives every key
     the same starting velocity.  Returns ``_key, m, weights, velocity``.
     """
-    zeros = F.array(*[F.lit(0.0) for _ in range(width)])
+    zero = zeros(width)
     if velocity0 is not None:
-        w0, v0 = zeros, F.array(*[F.lit(float(v)) for v in velocity0])
+        w0, v0 = zero, F.array(*[F.lit(float(v)) for v in velocity0])
     elif init is not None:
         start = init.select(
             F.col(init_key).alias(KEY),
@@ -289,10 +302,10 @@ def apply_maps(
             F.col("velocity").alias("_v0"),
         )
         maps = maps.join(start, KEY, "left")
-        w0 = F.coalesce(F.col("_w0"), zeros)
-        v0 = F.coalesce(F.col("_v0"), zeros)
+        w0 = F.coalesce(F.col("_w0"), zero)
+        v0 = F.coalesce(F.col("_v0"), zero)
     else:
-        w0, v0 = zeros, zeros
+        w0, v0 = zero, zero
     k = 2 * width + 1
     state = F.concat(w0, v0, F.array(F.lit(1.0)))
     staged = maps.select(
@@ -349,8 +362,11 @@ def accumulated_pass(
     """
     key_col = F.col(key) if key else F.lit("")
     staged = examples.withColumn(KEY, key_col)
-    counts = staged.groupBy(KEY).agg(F.count(F.lit(1)).alias("_m"))
-    staged = staged.join(counts, KEY)
+    if key:
+        counts = staged.groupBy(KEY).agg(F.count(F.lit(1)).alias("_m"))
+        staged = staged.join(counts, KEY)
+    else:
+        staged = staged.withColumn("_m", examples.agg(F.count(F.lit(1))).scalar())
     scale = F.lit(float(step)) / F.col("_m").cast("double")
     maps = compose_runs(staged, F.col(KEY), order_by, width, gamma=1.0, a=1.0, scale=scale)
     if init_total is not None and len(init_total) != width:
@@ -364,11 +380,10 @@ def _finish(applied: DataFrame, key: str | None, width: int, with_last: bool = F
         extra = ["last_order"] if with_last else []
         return applied.select(F.col(KEY).alias(key), "m", "weights", "velocity", *extra)
     # Whole table: exactly one row, zero state when there was no example.
-    zeros = F.array(*[F.lit(0.0) for _ in range(width)])
     one = applied.sparkSession.range(1).select(F.lit("").alias(KEY))
     joined = one.join(applied, KEY, "left")
     return joined.select(
         F.coalesce(F.col("m"), F.lit(0).cast("long")).alias("m"),
-        F.coalesce(F.col("weights"), zeros).alias("weights"),
-        F.coalesce(F.col("velocity"), zeros).alias("velocity"),
+        F.coalesce(F.col("weights"), zeros(width)).alias("weights"),
+        F.coalesce(F.col("velocity"), zeros(width)).alias("velocity"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.validation import example_reasons, is_valid_example
 from slopewise.functions.vectors import matvec, row_gradient, vec_add, vec_dot, vec_scale, vec_sub
-from slopewise.operators.aggregates import gradient_sum, moments, vec_sum
+from slopewise.operators.aggregates import gradient_sum, gradient_sum_by_key, moments, vec_sum
 from slopewise.operators.descent import (
     finite_weights,
     batch_descent,
@@ -107,8 +107,8 @@ def feature_sums(spark: SparkSession, folder: str) -> DataFrame:
 
 def gradient_sum_by_series(spark: SparkSession, folder: str) -> DataFrame:
     """Σ of per-example gradients per series at its saved weights (zeros without a state)."""
-    rows = _with_weights(spark, folder, "left")
-    return gradient_sum(rows, F.coalesce(F.col("w"), _zeros()), WIDTH, ["series"])
+    saved = states(spark, folder).select("series", F.col("weights").alias("w"))
+    return gradient_sum_by_key(valid(spark, folder), saved, "series", WIDTH)
 
 
 def gradient_sum_at_zero(spark: SparkSession, folder: str) -> DataFrame:
