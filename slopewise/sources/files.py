@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 
 # Text is quoted and a quote doubled, so backslashes, commas and line breaks stay as
-# they are; a null is told from an empty text by its own mark.
+# they are; a null is told from an empty text by its own mark, \N.  A text that is the mark,
+# or the mark after more backslashes, is written with one backslash more.
 CSV_FORMAT = {
     "header": True,
     "quote": '"',
@@ -22,8 +23,14 @@ CSV_FORMAT = {
 }
 
 
+def _change_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, replacement) for c in texts})
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Writes CSV files with a header row that :func:`read_csv` reads back without loss."""
+    df = _change_texts(df, r"\A(\\+N)\z", r"\\$1")
     df.write.options(**CSV_FORMAT, quoteAll=True).csv(path)
 
 
@@ -35,7 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     files); without it the types are inferred.
     """
     if schema is not None:
-        return spark.read.options(**CSV_FORMAT).schema(schema).csv(path)
+        return _change_texts(spark.read.options(**CSV_FORMAT).schema(schema).csv(path), r"\A\\(\\+N)\z", "$1")
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
 
 

@@ -175,3 +175,13 @@ def test_csv_round_trip(spark, tmp_path):
     assert [tuple(r) for r in declared] == [(1, "Ideal", 1.5, "100"), (2, None, 0.3, "n/a")]
     ex = to_examples(spark.createDataFrame([(2.0, 1.0)], "y double, x double"), "y", ["x"]).first()
     assert ex["features"] == [1.0, 1.0] and ex["label"] == 2.0
+
+
+def test_csv_keeps_every_text(spark, tmp_path):
+    from slopewise.sources.files import read_csv, write_csv
+
+    # Made-up texts, among them the mark that stands for a null.
+    texts = ["\\N", "\\\\N", "\\", "N", "", None, 'a "b", c', " line\nbreak\\N ", "\\n"]
+    rows = spark.createDataFrame(enumerate(texts), "id int, text string")
+    write_csv(rows, f"{tmp_path}/csv")
+    assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/csv", rows.schema).collect())) == list(enumerate(texts))
