@@ -44,39 +44,42 @@ def shingle_set(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.array(hashes), shingles)))
 
 
-def near_copies(pages: DataFrame) -> DataFrame:
-    """(page, first) for every page of ``pages`` (source, page, text) with near copies on its site.
+def near_copies(pages: DataFrame, docs: DataFrame) -> DataFrame:
+    """(page, first) for every page of ``pages`` (source, page, sketch) with near copies on its site.
 
     ``first`` is the same for all pages that near copies link.  Pages that share
     one of their smallest shingle hashes meet one of them, another one for each
     hash, so the work grows with the number of pages and not with its square.
+    Where the sketches leave it open, the whole texts decide, which are read again
+    from ``docs`` (source, text) for these pages only.
     """
-    spark = pages.sparkSession
-    texts = pages.select("source", F.xxhash64("source", "page").alias("page"), "text")
-    sketch = F.slice(F.sort_array(shingle_set(F.col("text"))), 1, SKETCH)
-    sketches = write_table(texts.select("source", "page", sketch.alias("sketch")), run_dir(spark, "page-sketches"))
-    met = sketches.select("source", "page", F.explode(F.slice("sketch", 1, MEETING)).alias("hash"))
+    met = pages.select("source", "page", F.explode(F.slice("sketch", 1, MEETING)).alias("hash"))
     hosts = (
         met.groupBy("source", "hash")
         .agg(F.min_by("page", F.xxhash64("page", "hash")).alias("host"), F.count(F.lit(1)).alias("n"))
         .filter("n > 1")
     )
     pairs = met.join(hosts, ["source", "hash"]).filter("page <> host").select("page", "host").distinct()
-    host = sketches.select(F.col("page").alias("host"), F.col("sketch").alias("other"))
+    host = pages.select(F.col("page").alias("host"), F.col("sketch").alias("other"))
     least = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
     shared = F.size(F.array_intersect(least, F.array_intersect("sketch", "other")))
     judged = (
-        pairs.join(sketches.select("page", "sketch"), "page")
+        pairs.join(pages.select("page", "sketch"), "page")
         .join(host, "host")
         .select("page", "host", (100 * shared / F.size(least)).alias("percent"))
         .filter(F.col("percent") >= NEAR_PERCENT - UNSURE)
     )
-    judged = write_table(judged, run_dir(spark, "page-pairs"))
+    judged = write_table(judged, run_dir(docs.sparkSession, "page-pairs"))
     sure = F.col("percent") >= NEAR_PERCENT + UNSURE
+    unsure = judged.filter(~sure)
+    # Written as a table, the ids have a known size, by which Spark chooses how to join them.
+    asked = unsure.select("page").union(unsure.select("host")).distinct()
+    asked = write_table(asked, run_dir(docs.sparkSession, "unsure-pages"))
+    texts = docs.select(page_key().alias("page"), "text").join(asked, "page", "left_semi").dropDuplicates(["page"])
+    texts = write_table(texts, run_dir(docs.sparkSession, "unsure-texts"))
     both = F.size(F.array_intersect("mine", "other"))
     compared = (
-        judged.filter(~sure)
-        .join(texts.select("page", "text"), "page")
+        unsure.join(texts, "page")
         .join(texts.select(F.col("page").alias("host"), F.col("text").alias("host_text")), "host")
         .select("page", "host", shingle_set(F.col("text")).alias("mine"), shingle_set(F.col("host_text")).alias("other"))
         .select("page", "host", both.alias("both"), (F.size("mine") + F.size("other")).alias("sizes"))
@@ -86,57 +89,69 @@ def near_copies(pages: DataFrame) -> DataFrame:
     return connected_components(links).select(F.col("node").alias("page"), F.col("component").alias("first"))
 
 
+def page_key() -> Column:
+    """What names a page: its site and text."""
+    return F.xxhash64("source", "text")
+
+
 def boilerplate_lines(docs: DataFrame) -> DataFrame:
     """For each site (``source``) the keys of its boilerplate lines, as one array.
 
     Copies and near copies of a text count as one page, or else a page that was
     crawled often would lose all its lines.  A site has at most (lines of an
     average page) / ``BOILERPLATE_RATIO`` such lines, so the arrays stay small.
+
+    One scan turns each text into the keys of its lines and a sketch of its shingles.
+    Only these are shuffled and written.
     """
     texts = docs.filter("source IS NOT NULL AND text IS NOT NULL").select("source", "text")
-    texts = texts.withColumn("page", F.xxhash64("text")).dropDuplicates(["source", "page"])
-    texts = write_table(texts, run_dir(docs.sparkSession, "site-pages"))
-    keys = F.array_distinct(F.transform(F.split("text", "\n"), line_key))
-    pages = (
-        texts.select("source", F.xxhash64("source", "page").alias("page"), keys.alias("lines"))
-        .join(near_copies(texts), "page", "left")
-        .select("source", F.coalesce("first", "page").alias("page"), "lines")
+    keys = F.array_compact(F.array_distinct(F.transform(F.split("text", "\n"), line_key)))
+    sketch = F.slice(F.sort_array(shingle_set(F.col("text"))), 1, SKETCH)
+    pages = texts.select("source", page_key().alias("page"), keys.alias("lines"), sketch.alias("sketch"))
+    pages = write_table(pages.dropDuplicates(["page"]), run_dir(docs.sparkSession, "site-pages"))
+    lines = pages.join(near_copies(pages.drop("lines"), texts), "page", "left").select(
+        "source", F.coalesce("first", "page").alias("page"), "lines"
     )
-    totals = pages.groupBy("source").agg(F.countDistinct("page").alias("total"))
+    totals = lines.groupBy("source").agg(F.countDistinct("page").alias("total"))
     return (
-        pages.select("source", "page", F.explode("lines").alias("line"))
-        .filter("line IS NOT NULL")
+        lines.select("source", "page", F.explode("lines").alias("line"))
         .groupBy("source", "line")
         .agg(F.countDistinct("page").alias("pages"))
         .filter(F.col("pages") >= LEAST_PAGES)
         .join(totals, "source")
         .filter(F.col("pages") > F.col("total") * BOILERPLATE_RATIO)
         .groupBy("source")
-        .agg(F.collect_list("line").alias("_boilerplate"))
+        .agg(F.collect_list("line").alias("boilerplate"))
     )
 
 
 def drop_boilerplate_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the boilerplate lines of each site taken out of its texts.
 
-    Needs the columns text and source and keeps all others; adds
+    Needs the columns text and source and keeps all others, whatever their names; adds
     n_dropped_lines, or replaces a column of that name.  A text may end up empty,
     but its row stays.  Null texts and texts without a source stay as they are,
-    as do lines without a word.  An empty table gives an empty result.
+    as do lines without a word.  Repeated rows count as one page and lose the same
+    lines.  A line of one word that recurs is boilerplate like any other.  An empty
+    table gives an empty result.
     """
+    docs = docs.drop("n_dropped_lines")
     found = write_table(boilerplate_lines(docs), run_dir(docs.sparkSession, "boilerplate"))
+    # Names that are longer than all others, so that they clash with none.
+    listed, good = ("_" * max(map(len, docs.columns)) + end for end in ("listed", "good"))
+    found = found.select(F.col("source").alias(f"{listed}_on"), F.col("boilerplate").alias(listed))
     lines = F.split("text", "\n")
-    good = F.filter(
-        lines, lambda line: ~F.coalesce(F.array_contains("_boilerplate", line_key(line)), F.lit(False))
+    # The long list of the site is gone through once, not once for each line.
+    bad = F.array_intersect(F.transform(lines, line_key), listed)
+    kept = F.flatten(
+        F.transform(F.array(bad), lambda b: F.filter(lines, lambda x: ~F.coalesce(F.array_contains(b, line_key(x)), F.lit(False))))
     )
-    has_list = F.col("_boilerplate").isNotNull() & F.col("text").isNotNull()
     return (
-        docs.drop("n_dropped_lines")
-        .join(found, "source", "left")
-        .withColumn("_good", F.when(has_list, good))
-        .withColumn("n_dropped_lines", F.coalesce(F.size(lines) - F.size("_good"), F.lit(0)))
-        .withColumn("text", F.coalesce(F.array_join("_good", "\n"), F.col("text")))
-        .select(*docs.drop("n_dropped_lines").columns, "n_dropped_lines")
+        docs.join(found, docs["source"] == found[f"{listed}_on"], "left")
+        .withColumn(good, F.when(F.col(listed).isNotNull() & F.col("text").isNotNull(), kept))
+        .withColumn("n_dropped_lines", F.coalesce(F.size(lines) - F.size(good), F.lit(0)))
+        .withColumn("text", F.coalesce(F.array_join(good, "\n"), F.col("text")))
+        .select(*(f"`{c}`" for c in docs.columns), "n_dropped_lines")
     )
 
 
