@@ -13,15 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm.batches import in_small_batches
+from slopewise.llm.batches import in_small_batches, slices_by_size
 
 # Elements whose text never belongs to the article.
 SKIPPED = set(
-    "head script style noscript template nav footer aside form button select textarea "
+    "head script style noscript template nav footer aside button select textarea "
     "menu dialog iframe object svg math canvas audio video".split()
 )
-# Words in an element's class, id or role that mark page furniture, unless the element
-# is or holds an article, or holds much text for few tags.
+# Words in the class, id or role of an element that mark page furniture, unless it is within
+# a sentence, is or holds an article, or holds much text for few tags.
 FURNITURE = set(
     "ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
     "consent contentinfo cookie cookies copyright disclaimer disqus footer header hidden login "
@@ -29,6 +29,11 @@ FURNITURE = set(
     "related search share sharing sidebar signup skip social sponsor sponsored subscribe tags "
     "toolbar widget".split()
 )
+# Words that name parts of an article too, as in entry-header or hidden-xs.  Within an
+# article they mark page furniture only as a whole class name.
+ARTICLE_PARTS = {"header", "hidden"}
+# What may stand in a page's head.  Any other element ends it, also without an end tag.
+HEAD_PARTS = set("head title base link meta style script noscript template".split())
 REGIONS = {"html", "body", "main", "article", "section", "div", "td", "header"}
 INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
@@ -70,16 +75,22 @@ class BlockParser(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD_PARTS and any(open_tag == "head" for open_tag, *_ in self.stack):
+            self.handle_endtag("head")
         self.tags += 1
         if tag not in INLINE:
             self.end_block()
         if tag in VOID:
             return
         skip = tag in SKIPPED or tag == "header" and not self._inside("article", "main")
-        named = False
+        # Some sites put a form around the whole page, so a form is judged like a named element.
+        named = tag == "form"
         for name, value in attrs:
-            if name in ("class", "id", "role") and value and tag not in ("html", "body", "article", "main"):
-                named |= not FURNITURE.isdisjoint(re.split(r"[^a-z]+", value.lower()))
+            if name in ("class", "id", "role") and value and tag not in INLINE | {"html", "body", "article", "main"}:
+                words = set(re.split(r"[^a-z]+", value.lower()))
+                if self._inside("article", "main"):
+                    words -= ARTICLE_PARTS.difference(value.lower().split())
+                named |= not FURNITURE.isdisjoint(words)
             skip |= name == "hidden"
         if tag in ("article", "main") and not skip and not self.skipped:
             self.with_article.update(n for n, _ in self.named)
@@ -98,7 +109,7 @@ class BlockParser(HTMLParser):
         return any(tag in tags for _, tag in self.regions)
 
     def article_blocks(self) -> list[tuple[str, int, tuple[int, ...]]]:
-        """The blocks outside of elements that are page furniture by name.
+        """The blocks outside of forms and of elements that are page furniture by name.
 
         Of large elements with such a name, only those are furniture that have less
         text for their tags than the rest of the page.
@@ -201,7 +212,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices_by_size(batches, "html"):
             texts = [main_text(html) for html in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string())],

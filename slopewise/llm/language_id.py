@@ -92,16 +92,20 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+class NothingToLearn(ValueError):
+    """No text with a language and a letter."""
+
+
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Fits centroids on a bounded sample of ``labelled`` (doc_id, text, lang).
 
-    Rows without a language or without a letter are left out.  Raises ValueError
-    when no labelled text is left.
+    Rows without a language or without a letter are left out.  Raises
+    :class:`NothingToLearn` when no labelled text is left.
     """
     known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        raise NothingToLearn("no labelled text to learn languages from")
     share = F.create_map(
         *[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))]
     )
@@ -115,7 +119,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
         .collect()
     )
     if not sample:
-        raise ValueError("no labelled text to learn languages from")
+        raise NothingToLearn("no labelled text to learn languages from")
     rows = np.zeros((len(sample), 1 << BITS), np.float32)
     for row, (_, _, grams, counts) in zip(rows, sample):
         row[grams] = np.log1p(counts)
@@ -187,9 +191,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every document, learned from the documents that aren't held out."""
+    """The language of every document, learned from the documents that aren't held out.
+
+    Where none of these has a language and a letter, every document is undetermined.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    model = fit_language_model(docs.filter(~held_out()))
+    try:
+        model = fit_language_model(docs.filter(~held_out()))
+    except NothingToLearn:
+        model = LanguageModel([UNDETERMINED], np.zeros((1, 1 << BITS), np.float32), np.ones(1), np.ones(1 << BITS, np.float32))
     return predict_languages(docs.select("doc_id", held_out().alias("held_out"), "text"), model).select(
         "doc_id", "held_out", "lang_pred", "score", "rejected"
     )

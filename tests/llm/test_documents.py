@@ -334,3 +334,33 @@ def test_article_in_sibling_regions(tag):
     body = "".join(f"<{tag}>" + "".join(f"<p>{p}</p>" for p in part) + f"</{tag}>" for part in parts)
     menu = "<ul>" + "<li><a href=/>Go</a></li>" * 9 + "</ul>"
     assert main_text(f"<body><div>{menu}</div><div>{body}</div></body>") == " ".join(parts[0] + parts[1])
+
+
+ARTICLE = "<article><p>A long first paragraph with many words in it.</p><p>A second one, nearly as long as it is.</p></article>"
+ARTICLE_TEXT = "A long first paragraph with many words in it. A second one, nearly as long as it is."
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<html><head><title>T</title><meta charset=u>{}", ARTICLE_TEXT),
+        ("<html><head><title>T</title><body>{}</body></html>", ARTICLE_TEXT),
+        ("<body><form action=/><input name=q><div class=menu><a>Home</a></div>{}</form></body>", ARTICLE_TEXT),
+        ("<body>{}<form><label>Your name and address</label><input></form></body>", ARTICLE_TEXT),
+        ("<body>{}</body>".replace("{}", ARTICLE.replace("first", "<span class='share-price'>first</span>")), ARTICLE_TEXT),
+        ("<body><article><div class='entry-header'><h1>Title</h1></div>{}</article></body>", f"Title {ARTICLE_TEXT}"),
+        ("<body><main>{}<p class='hidden-xs'>The end.</p></main></body>", f"{ARTICLE_TEXT} The end."),
+        ("<body><article><div class='related-posts'>More</div><div class='hidden'>Gone</div>{}</article></body>", ARTICLE_TEXT),
+    ],
+)
+def test_ordinary_markup_keeps_the_article(html, text):
+    article = ARTICLE.replace("article>", "section>") if "<article>" in html or "<main>" in html else ARTICLE
+    assert main_text(html.replace("{}", article)) == text
+
+
+def test_languages_without_any_labelled_text(spark, tmp_path):
+    # Made-up tables: no rows at all, and a row without a language.
+    for number, held in enumerate([[], [(1, "some words", None)]]):
+        spark.createDataFrame(held, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/{number}/documents.parquet")
+        found = document_languages(spark, f"{tmp_path}/{number}").collect()
+        assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * len(held)
