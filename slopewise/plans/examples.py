@@ -20,6 +20,7 @@ from slopewise.operators.descent import (
     stability_bound,
     step_sweep,
 )
+from slopewise.operators.learning_curve import learning_curve
 from slopewise.operators.sequential import accumulated_pass, ordered_pass
 from slopewise.operators.tables import upsert, write_split
 from slopewise.plans.common import WIDTH, examples, states, valid
@@ -202,6 +203,11 @@ def accumulated_descent_by_series(spark: SparkSession, folder: str, step: float
     return fitted.select("series", "m", "weights")
 
 
+def series_learning_curve(spark: SparkSession, folder: str, step: float = 0.01, size: int = 50) -> DataFrame:
+    """Training error of every series after each ``size`` examples of its ordered SGD pass from zero."""
+    return learning_curve(valid(spark, folder), "series", "seq", WIDTH, step, size)
+
+
 def stability_bound_by_series(spark: SparkSession, folder: str) -> DataFrame:
     """Largest stable full-batch step per series: 2 / λmax(2·XᵀX/m)."""
     return stability_bound(valid(spark, folder), WIDTH, ["series"])
