@@ -105,3 +105,29 @@ def test_price_per_carat_quartiles_are_within_rank_tolerance(spark, data_dir):
             lo = values[max(0, int(q * n - 0.01 * n) - 1)]
             hi = values[min(n - 1, int(q * n + 0.01 * n) + 1)]
             assert lo <= r[name] <= hi, (col, grade, name)
+
+
+def test_residual_quantiles_are_within_rank_tolerance(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    residuals = {}
+    for _, run, _, prediction, label in duck(folder).sql(est_sql.SCORED_PAIRS_SQL).fetchall():
+        residuals.setdefault(run, []).append(label - prediction)
+    found = est.residual_quantiles_by_run(spark, folder).collect()
+    assert len(found) == 5 * len(residuals)
+    for row in found:
+        values = sorted(residuals[row.model_run])
+        near = int(0.01 * len(values)) + 1
+        place = int(row.q * len(values))
+        assert row.n == len(values)
+        assert values[max(0, place - near)] <= row.value <= values[min(len(values) - 1, place + near)]
+
+
+def test_distinct_scored_listings_are_close(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    sql = "SELECT model_run, count(*), count(DISTINCT listing_id) FROM price_estimates GROUP BY 1"
+    exact = {run: counts for run, *counts in duck(folder).sql(sql).fetchall()}
+    found = est.approx_distinct_scored_listings_by_run(spark, folder).collect()
+    assert {row.model_run for row in found} == exact.keys()
+    for row in found:
+        estimates, listings = exact[row.model_run]
+        assert row.estimates == estimates and abs(row.listings - listings) <= 0.05 * listings
