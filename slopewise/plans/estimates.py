@@ -19,7 +19,7 @@ from slopewise.operators.metrics import (
     residual_quantiles,
     residuals,
 )
-from slopewise.plans.common import dealers, estimates, listings
+from slopewise.plans.common import dealers, estimates, listings, table_path
 from slopewise.session import run_dir, write_table
 
 
@@ -172,3 +172,46 @@ def compare_runs_on_shared_listings(spark: SparkSession, folder: str) -> DataFra
             F.count_if(F.abs(error_b) < F.abs(error_a)).alias("wins_b"),
         )
     )
+
+
+def estimate_error_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model run judged by what stones sold for, beside the asking price as a forecast.
+
+    For every sale and run, the run's latest estimate before the sale counts, and the
+    asking price is that of the latest revision that had arrived by then.  Sales without a
+    price, such an estimate or a readable asking price are left out.  ``wins`` counts the
+    sales where the estimate was closer than the asking price.
+    """
+    sales = spark.read.parquet(table_path(folder, "listing_sales")).filter("sold_price IS NOT NULL")
+    asked = (
+        listings(spark, folder)
+        .select("listing_id", "revision", "ingested_at", "price")
+        .join(sales, "listing_id")
+        .filter("ingested_at <= sold_at")
+        .groupBy("listing_id")
+        .agg(price_value(F.max_by("price", "revision")).alias("asking"))
+        .filter("asking IS NOT NULL")
+    )
+    estimated = (
+        estimates(spark, folder)
+        .filter("predicted_price IS NOT NULL")
+        .join(sales, "listing_id")
+        .filter("scored_at < sold_at")
+        .groupBy("listing_id", "model_run")
+        .agg(
+            F.max_by("predicted_price", F.struct("scored_at", "estimate_id")).alias("prediction"),
+            F.first("sold_price").alias("sold_price"),
+        )
+    )
+    error, asking_error = F.col("prediction") - F.col("sold_price"), F.col("asking") - F.col("sold_price")
+    return (
+        estimated.join(asked, "listing_id")
+        .groupBy("model_run")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(error).alias("bias"),
+            F.sqrt(F.avg(asking_error * asking_error)).alias("asking_rmse"),
+            F.count_if(F.abs(error) < F.abs(asking_error)).alias("wins"),
+        )
+    )

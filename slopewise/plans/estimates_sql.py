@@ -72,3 +72,21 @@ FROM latest a JOIN latest b
   ON a.listing_id = b.listing_id AND a.revision = b.revision AND a.model_run < b.model_run
 GROUP BY a.model_run, b.model_run
 """
+
+ESTIMATE_ERROR_AT_SALE_SQL = f"""
+WITH sales AS (SELECT * FROM listing_sales WHERE sold_price IS NOT NULL),
+asked AS (
+  SELECT listing_id, {PRICE_VALUE} AS asking
+  FROM gem_listings JOIN sales USING (listing_id) WHERE ingested_at <= sold_at
+  QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY revision DESC) = 1
+), estimated AS (
+  SELECT listing_id, model_run, predicted_price AS prediction, sold_price
+  FROM price_estimates JOIN sales USING (listing_id)
+  WHERE scored_at < sold_at AND predicted_price IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY listing_id, model_run ORDER BY scored_at DESC, estimate_id DESC) = 1
+)
+SELECT model_run, count(*) AS n, sqrt(avg((prediction - sold_price)^2)) AS rmse,
+  avg(prediction - sold_price) AS bias, sqrt(avg((asking - sold_price)^2)) AS asking_rmse,
+  count(*) FILTER (WHERE abs(prediction - sold_price) < abs(asking - sold_price)) AS wins
+FROM estimated JOIN asked USING (listing_id) WHERE asking IS NOT NULL GROUP BY model_run
+"""

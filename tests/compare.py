@@ -14,6 +14,7 @@ TABLES = [
     "training_examples",
     "model_states",
     "price_estimates",
+    "listing_sales",
 ]
 
 

@@ -11,6 +11,7 @@ from slopewise.plans import listings as li
 from slopewise.plans import listings_sql as li_sql
 
 CASES = [
+    (est.estimate_error_at_sale, est_sql.ESTIMATE_ERROR_AT_SALE_SQL, ["model_run"]),
     (li.load_listings, li_sql.LOAD_LISTINGS_SQL, ["listing_id", "revision"]),
     (li.listing_quarantine, li_sql.LISTING_QUARANTINE_SQL, ["listing_id", "revision"]),
     (li.upsert_current_listings, li_sql.UPSERT_CURRENT_LISTINGS_SQL, ["listing_id"]),
