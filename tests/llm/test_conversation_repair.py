@@ -6,7 +6,8 @@ from itertools import product
 
 import pytest
 
-from slopewise.llm.conversation_repair import PART, Repair, repair_conversations
+from slopewise.llm import conversation_repair as module
+from slopewise.llm.conversation_repair import Repair, repair_conversations
 
 SCHEMA = "conv_id long, turn long, role string, text string, audit int"
 FULL = {"u": "user", "a": "assistant"}
@@ -53,21 +54,13 @@ def test_cheapest_edits_of_all_short_conversations(size):
         assert repaired(list(messages)) == cheapest(list(messages)), messages
 
 
-def test_parts_of_a_long_conversation_are_searched_as_one():
+def test_parts_of_a_long_conversation_are_searched_as_one(monkeypatch):
     # Made-up messages: what is cheapest in one part depends on the next one.
     pattern = [("user", "x", ""), ("user", "y", "truncated"), ("system", "z", ""), ("assistant", "w", "")]
-    messages = (pattern * PART)[: 2 * PART + 3]
-    cost, audit, digest = repaired(messages)
-    whole = Repair()
-    import slopewise.llm.conversation_repair as module
-
-    before, module.PART = module.PART, len(messages)
-    try:
-        for message in messages:
-            whole.add(*message)
-        assert whole.result() == (cost, audit, digest)
-    finally:
-        module.PART = before
+    messages = (pattern * module.PART)[: 2 * module.PART + 3]
+    in_parts = repaired(messages)
+    monkeypatch.setattr(module, "PART", len(messages))
+    assert repaired(messages) == in_parts
 
 
 def test_faults_counts_and_odd_rows(spark):
