@@ -107,23 +107,14 @@ class CategoryModel:
         return model
 
 
-def fit_category_model(
-    sums: pd.DataFrame,
-    categories: list[str],
-    numbers: list[str],
-    label: str,
-    reg_param: float = 0.1,
-    l1_ratio: float = 0.0,
-    intercept: bool = True,
-) -> CategoryModel:
-    """The penalized least-squares fit over the rows behind ``sums``.
+def normal_equations(
+    sums: pd.DataFrame, categories: list[str], numbers: list[str], label: str
+) -> tuple[dict[str, list[str]], np.ndarray]:
+    """The levels of each category, and the products of all features, 1 and the label with each other.
 
-    Each category has an indicator for all levels but its last one, in order of count,
-    most frequent first, ties by text.  See :mod:`slopewise.operators.elastic_net` for
-    the penalty.  A category with a single level has no indicator, so its effect is 0.
+    Levels are in order of count, most frequent first, ties by text.  Features are an
+    indicator for each level but a category's last one, then the numbers.
     """
-    if sums.empty:
-        raise ValueError("a model needs at least one row")
     products = _products(sums, [*numbers, ONE, label])
     counts = products[:, len(numbers), len(numbers)]
     levels, indicators = {}, [np.zeros((len(sums), 0))]
@@ -132,13 +123,33 @@ def fit_category_model(
         levels[category] = sorted(found.index, key=lambda level: (-found[level], level))
         indicators.append(sums[category].to_numpy()[:, None] == np.array(levels[category][:-1], object))
     hot = np.concatenate(indicators, axis=1).astype(float)
-    width = hot.shape[1] + len(numbers)
-    gram = np.zeros((width + 2, width + 2))
+    width = hot.shape[1] + len(numbers) + 2
+    gram = np.zeros((width, width))
     gram[: hot.shape[1], : hot.shape[1]] = hot.T @ (hot * counts[:, None])
     gram[: hot.shape[1], hot.shape[1] :] = hot.T @ products[:, len(numbers)]
     gram[hot.shape[1] :, : hot.shape[1]] = gram[: hot.shape[1], hot.shape[1] :].T
     gram[hot.shape[1] :, hot.shape[1] :] = products.sum(axis=0)
-    beta, constant = elastic_net.fit(gram, width, reg_param, l1_ratio, intercept)
+    return levels, gram
+
+
+def fit_category_model(
+    sums: pd.DataFrame,
+    categories: list[str],
+    numbers: list[str],
+    label: str,
+    reg_param: float = 0.1,
+    l1_ratio: float = 0.0,
+    intercept: bool = True,
+) -> CategoryModel:
+    """The penalized least-squares fit over the rows behind ``sums``.
+
+    See :func:`normal_equations` for the features and :mod:`slopewise.operators.elastic_net`
+    for the penalty.  A category with a single level has no indicator, so its effect is 0.
+    """
+    if sums.empty:
+        raise ValueError("a model needs at least one row")
+    levels, gram = normal_equations(sums, categories, numbers, label)
+    beta, constant = elastic_net.fit(gram, len(gram) - 2, reg_param, l1_ratio, intercept)
     values = iter(beta.tolist())
     effects = {c: {level: next(values) for level in levels[c][:-1]} | {levels[c][-1]: 0.0} for c in categories}
     return CategoryModel(constant, effects, dict(zip(numbers, values)))

@@ -24,22 +24,25 @@ from slopewise.session import run_dir, write_table
 STRETCH = 1024
 
 
-def numbered_blocks(examples: DataFrame, key: str, order_by: str, size: int) -> DataFrame:
-    """``examples`` with ``block``: each key's rows in order, ``size`` to a block, numbered from 1.
+def numbered_rows(rows: DataFrame, key: str, order_by: str) -> DataFrame:
+    """``rows`` with ``place``, each row's number in its key's order from 1, and ``total``, the key's rows.
 
     Rows are counted within sorted parts of the table, then the counts of a key's earlier
     parts are added, so no task needs all rows of a key.
     """
-    parts = examples.repartitionByRange(key, order_by).withColumn("_part", F.spark_partition_id())
-    parts = write_table(parts, run_dir(examples.sparkSession, "ordered-examples"))
-    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = before.select(key, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy(key, "_part").orderBy(order_by))
-    block = F.floor((F.col("_before") + F.col("_place") - 1) / size) + 1
-    return parts.withColumn("_place", place).join(before, [key, "_part"]).withColumn("block", block).drop(
-        "_part", "_place", "_before"
+    parts = rows.repartitionByRange(key, order_by).withColumn("_part", F.spark_partition_id())
+    parts = write_table(parts, run_dir(rows.sparkSession, "ordered-rows"))
+    whole = Window.partitionBy(key)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = parts.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        key,
+        "_part",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_n").over(whole).alias("total"),
     )
+    within = F.row_number().over(Window.partitionBy(key, "_part").orderBy(order_by))
+    placed = parts.withColumn("_within", within).join(counts, [key, "_part"])
+    return placed.withColumn("place", F.col("_before") + F.col("_within")).drop("_part", "_before", "_within")
 
 
 def _maps(table: pa.Table) -> np.ndarray:
@@ -62,7 +65,8 @@ def learning_curve(
     counts the examples so far, and ``mse`` is the mean squared error over all examples of
     the key at the weights reached.  Values that are not finite are reported.
     """
-    numbered = numbered_blocks(examples.select(key, order_by, "label", "features"), key, order_by, size)
+    numbered = numbered_rows(examples.select(key, order_by, "label", "features"), key, order_by)
+    numbered = numbered.withColumn("block", F.floor((F.col("place") - 1) / size) + 1)
     name = F.concat_ws(":", F.col("block"), F.col(key))
     composed = compose_runs(numbered, name, [order_by], width, gamma=0.0, a=step)
     block = F.substring_index(KEY, ":", 1).cast("long")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from slopewise.functions.dates import utc_month
 from slopewise.functions.splits import holdout_side
 from slopewise.operators.category_model import CategoryModel, combination_sums, fit_category_model
+from slopewise.operators.drift import drift_by_period
+from slopewise.operators.group_effects import group_premiums
 from slopewise.plans.common import current, listings, model_rows, tuning_grid
 from slopewise.session import run_dir
 from slopewise.sources.listings import with_price_value
@@ -30,6 +32,13 @@ def _complete(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
 
 
+def _first_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Inputs and label of every listing's first version, and the month it arrived in."""
+    first = F.min(F.struct("revision", "ingested_at", "price", *CATEGORIES, *NUMBERS)).alias("first")
+    rows = with_price_value(listings(spark, folder).groupBy("listing_id").agg(first).select("first.*"), LABEL)
+    return rows.select(LABEL, utc_month(F.col("ingested_at")).alias("month"), *CATEGORIES, *NUMBERS)
+
+
 def estimate_unpriced_listings(spark: SparkSession, folder: str) -> DataFrame:
     """What current listings without a usable price should cost.
 
@@ -80,11 +89,7 @@ def backtest_price_model_by_month(spark: SparkSession, folder: str) -> DataFrame
     Listings count by their first version.  Rows with a level that no earlier listing has
     are not scored.  ``rmse`` and ``r2`` are null where undefined.
     """
-    columns = ["ingested_at", "price", *CATEGORIES, *NUMBERS]
-    first = F.min(F.struct("revision", *columns)).alias("first")
-    rows = with_price_value(listings(spark, folder).groupBy("listing_id").agg(first).select("first.*"))
-    rows = _complete(rows, ["price_value", *CATEGORIES, *NUMBERS])
-    rows = rows.select(F.col("price_value").alias(LABEL), utc_month(F.col("ingested_at")).alias("month"), *CATEGORIES, *NUMBERS)
+    rows = _complete(_first_versions(spark, folder), [LABEL, *CATEGORIES, *NUMBERS])
     sums = combination_sums(rows, CATEGORIES, NUMBERS, LABEL, ["month"])
     counted = []
     for month in sorted(sums["month"].unique())[1:]:
@@ -94,6 +99,27 @@ def backtest_price_model_by_month(spark: SparkSession, folder: str) -> DataFrame
     return spark.createDataFrame(counted, "month date, n_train long, n_test long, rmse double, r2 double")
 
 
+def input_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Which inputs of the price model, or the price, moved away from the listings of earlier months.
+
+    Listings count by their first version.  See :mod:`slopewise.operators.drift` for the distance.
+    """
+    rows = _first_versions(spark, folder).withColumnRenamed(LABEL, "price")
+    return drift_by_period(rows, "month", CATEGORIES, [*NUMBERS, "price"])
+
+
+def dealer_price_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more (or less) each dealer asks than others for equal stones.
+
+    One price model holds an effect for every dealer.  ``premium_share`` is the premium as a
+    share of the dealer's mean price, null where that is 0.
+    """
+    rows = model_rows(spark, folder, with_side=False)
+    found = group_premiums(rows, "dealer_id", CATEGORIES, NUMBERS, LABEL)
+    share = F.try_divide(F.col("premium"), F.col("mean_label"))
+    return found.select("dealer_id", "n", "premium", share.alias("premium_share"))
+
+
 def price_input_value(spark: SparkSession, folder: str) -> DataFrame:
     """Error of the price model without each of its inputs, and with each measurement it ignores.
 

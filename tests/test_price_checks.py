@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from slopewise.functions.parsing import PLAIN_DECIMAL
+from slopewise.operators import drift
 from slopewise.operators.category_model import CategoryModel
 from slopewise.plans import price_checks as checks
 
@@ -155,3 +156,55 @@ def test_search_errors(spark, folder):
     pairs = [(predict(r), r["label"]) for r in train if digit(r, 54321) > "b" and predict(r) is not None]
     found = checks.grid_search_listings(spark, folder).filter("reg_param = 0.1 AND fit_intercept AND elastic_net = 0").first()
     assert found.validation_rmse == pytest.approx(rmse(pairs), rel=1e-6)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_dealer_premiums(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    rows = usable(versions(folder, max))
+    dealers = sorted({r["dealer_id"] for r in rows})
+    levels = {c: Counter(r[c] for r in rows) for c in CATEGORIES}
+    kept = [(c, v) for c in CATEGORIES for v in sorted(levels[c], key=lambda v: (-levels[c][v], v))[:-1]]
+    x = np.array([[float(r[c] == v) for c, v in kept] + [r[n] for n in NUMBERS] for r in rows])
+    own = np.array([[float(r["dealer_id"] == d) for d in dealers] for r in rows])
+    y = np.array([r["label"] for r in rows])
+    # A ridge penalty is least squares with one more row for each slope.
+    penalty = np.diag(np.sqrt(0.1 * len(y) * x.var(axis=0) / y.std()))
+    design = np.block([[x, own], [penalty, np.zeros((x.shape[1], len(dealers)))]])
+    solved = np.linalg.lstsq(design, np.append(y, np.zeros(x.shape[1])), rcond=None)[0]
+    effects = solved[x.shape[1] :]
+    premiums = effects - (own @ effects).mean()
+    found = {r.dealer_id: r for r in checks.dealer_price_premium(spark, folder).collect()}
+    assert sorted(found) == dealers
+    for dealer, premium, column in zip(dealers, premiums, own.T):
+        assert found[dealer].n == column.sum()
+        assert found[dealer].premium == pytest.approx(premium, rel=1e-6, abs=1e-6 * y.std())
+        assert found[dealer].premium_share == pytest.approx(premium / y[column > 0].mean(), rel=1e-6, abs=1e-6)
+
+
+@pytest.mark.parametrize("values", [7, drift.VALUES])
+def test_input_drift(spark, folder, monkeypatch, values):
+    monkeypatch.setattr(drift, "VALUES", values)
+    rows = [{**r, "price": r["label"]} for r in versions(folder, min)]
+    want = {}
+    for name in [*CATEGORIES, *NUMBERS, "price"]:
+        months = defaultdict(list)
+        for r in rows:
+            if r[name] is not None:
+                months[r["ingested_at"].date().replace(day=1)].append(r[name])
+        earlier = []
+        for month, found in sorted(months.items()):
+            if earlier:
+                every = sorted({*found, *earlier})
+                if name in CATEGORIES:
+                    new, old = Counter(found), Counter(earlier)
+                    distance = sum(abs(new[v] / len(found) - old[v] / len(earlier)) for v in every) / 2
+                else:
+                    new, old = np.sort(found), np.sort(earlier)
+                    shares = [np.searchsorted(side, every, "right") / len(side) for side in (new, old)]
+                    distance = np.abs(shares[0] - shares[1]).max()
+                want[month, name] = (len(found), len(earlier), distance)
+            earlier += found
+    found = {(r.month, r.input): (r.n, r.n_before, r.distance) for r in checks.input_drift_by_month(spark, folder).collect()}
+    assert found.keys() == want.keys()
+    assert all(found[k] == pytest.approx(want[k], abs=1e-12) for k in want)
