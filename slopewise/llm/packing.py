@@ -19,7 +19,7 @@ WINDOW = 1024
 # Ends every document in the packed stream.
 SEPARATOR = 0
 
-# Partly filled windows that a task holds; beyond it, they are joined to full ones.
+# Partly filled windows that a task holds; beyond it, the emptiest are dealt to the others.
 OPEN_WINDOWS = 4096
 
 Piece = tuple  # (doc_id, start, ids, doc_tokens)
@@ -30,11 +30,12 @@ class Packer:
 
     ``levels[h]`` counts the open windows filled to h.  A piece of s ids goes to
     the fill level where it raises the sum of squared counts least: from h to
-    h + s, or off the books when it fills a window.
+    h + s, or off the books when it fills a window.  At most ``most`` windows
+    stay open: beyond it, the pieces of the emptiest one are placed anew.
     """
 
-    def __init__(self, window: int = WINDOW):
-        self.window = window
+    def __init__(self, window: int = WINDOW, most: int = OPEN_WINDOWS):
+        self.window, self.most = window, most
         self.levels = np.zeros(window + 1, np.int64)
         self.open: dict[int, list[list[Piece]]] = defaultdict(list)
 
@@ -45,60 +46,82 @@ class Packer:
             yield [(doc_id, start, ids[start : start + self.window], len(ids))]
         if whole < len(ids):
             piece = (doc_id, whole, ids[whole:], len(ids))
-            level, size = self._best_level(len(ids) - whole), len(ids) - whole
-            held = self.open[level].pop() if level else []
-            held.append(piece)
-            if level:
-                self.levels[level] -= 1
-            if level + size == self.window:
-                yield held
-            else:
-                self.open[level + size].append(held)
-                self.levels[level + size] += 1
-        if self.levels.sum() > OPEN_WINDOWS:
-            yield from self.join_open(keep_last=True)
-
-    def _best_level(self, size: int) -> int:
-        """Fill level (0: a new window) where a piece of ``size`` ids costs least.
+            yield from self._place(piece, self.best_level(len(ids) - whole))
+        yield from self._close(self.most)
+
+    def finish(self) -> Iterator[list[Piece]]:
+        """Places the pieces of all open windows anew; yields the windows that they fill.
+
+        What is left in the end, less than a window, is cut into sequences of a
+        power of two, which need no padding.
+        """
+        yield from self._close(1)
+        pieces = [p for h in np.flatnonzero(self.levels) for p in self._take(int(h))]
+        left = sum(len(ids) for _, _, ids, _ in pieces)
+        while left:
+            room, held = 1 << left.bit_length() - 1, []
+            left -= room
+            while room:
+                first, rest = _cut(pieces.pop(0), room)
+                held.append(first)
+                room -= len(first[2])
+                if rest:
+                    pieces.insert(0, rest)
+            yield held
+
+    def best_level(self, size: int, fresh: bool = True) -> int | None:
+        """Fill level (0: a new window, if ``fresh``) where a piece of ``size`` ids costs least.
 
         Moving a window from h to h + size changes the sum of squares by
         2 * (levels[h + size] - levels[h]) + 2; a new one adds
         2 * levels[size] + 1, and a filled one leaves the books.
         """
-        room = self.window - size
+        room, never = self.window - size, np.iinfo(np.int64).max
         cost = 2 * (self.levels[size:] - self.levels[: room + 1]) + 2
         cost[room] = 1 - 2 * self.levels[room]
-        cost[:room][self.levels[:room] == 0] = np.iinfo(np.int64).max
-        if not self.levels[room]:
-            cost[room] = np.iinfo(np.int64).max
-        cost[0] = 2 * self.levels[size] + 1
-        return int(cost.argmin())
+        cost[self.levels[: room + 1] == 0] = never
+        cost[0] = 2 * self.levels[size] + 1 if fresh else never
+        best = int(cost.argmin())
+        return None if cost[best] == never else best
+
+    def _take(self, level: int) -> list[Piece]:
+        """Takes a window filled to ``level`` off the books; level 0 is a new one."""
+        if not level:
+            return []
+        self.levels[level] -= 1
+        return self.open[level].pop()
+
+    def _place(self, piece: Piece, level: int) -> Iterator[list[Piece]]:
+        held = [*self._take(level), piece]
+        level += len(piece[2])
+        if level == self.window:
+            yield held
+        else:
+            self.open[level].append(held)
+            self.levels[level] += 1
+
+    def _close(self, most: int) -> Iterator[list[Piece]]:
+        """Deals the pieces of the emptiest windows to the others until ``most`` are open.
+
+        Only a piece that fits none of them is cut, to fill the emptiest.
+        """
+        while self.levels.sum() > most:
+            pieces = self._take(int(np.flatnonzero(self.levels)[0]))
+            for piece in sorted(pieces, key=lambda p: -len(p[2])):
+                while piece:
+                    level, rest = self.best_level(len(piece[2]), fresh=not self.levels.any()), None
+                    if level is None:
+                        level = int(np.flatnonzero(self.levels)[0])
+                        piece, rest = _cut(piece, self.window - level)
+                    yield from self._place(piece, level)
+                    piece = rest
 
-    def join_open(self, keep_last: bool = False) -> Iterator[list[Piece]]:
-        """Empties the open windows into full ones by cutting pieces where a window ends.
 
-        What is left in the end, less than a window, is kept open or cut into
-        sequences of a power of two, which need no padding.
-        """
-        pieces = [p for h in sorted(self.open) for held in self.open[h] for p in held]
-        self.open.clear()
-        self.levels[:] = 0
-        left = sum(len(ids) for _, _, ids, _ in pieces)
-        limit, held, filled = self.window, [], 0
-        for doc_id, start, ids, total in pieces:
-            while len(ids):
-                if not filled and left < self.window and not keep_last:
-                    limit = 1 << left.bit_length() - 1
-                taken = ids[: limit - filled]
-                held.append((doc_id, start, taken, total))
-                start, ids = start + len(taken), ids[len(taken) :]
-                filled, left = filled + len(taken), left - len(taken)
-                if filled == limit:
-                    yield held
-                    held, filled = [], 0
-        if held:
-            self.open[filled].append(held)
-            self.levels[filled] += 1
+def _cut(piece: Piece, size: int) -> tuple[Piece, Piece | None]:
+    """The first ``size`` ids of a piece, and the rest, if any."""
+    doc_id, start, ids, total = piece
+    rest = (doc_id, start + size, ids[size:], total) if len(ids) > size else None
+    return (doc_id, start, ids[:size], total), rest
 
 
 COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
@@ -149,7 +172,7 @@ def pack_documents(docs: DataFrame, path: str, with_ids: bool = True) -> DataFra
                     found = []
             if found:
                 yield batch_of(found, kind)
-        if found := list(rows(packer.join_open(), number)):
+        if found := list(rows(packer.finish(), number)):
             yield batch_of(found, kind)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " + ", ".join(
