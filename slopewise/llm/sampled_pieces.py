@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import gc
 import heapq
 import itertools
@@ -28,8 +29,14 @@ SHARPNESS = 1.5
 # Distinct segmentations of each document.
 SAMPLES = 2
 
-# Pieces never cross a line or the start of a word, and longer words are cut here.
-_WORD = re.compile(rf"\n|{SPACE}{{0,16}}[^{SPACE}\n]{{1,32}}|{SPACE}{{1,16}}")
+# Pieces never cross a line or the start of a word.
+_WORD = re.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+
+# Longer words are cut where no piece can lie across; what is still longer goes one by one.
+SHORT = 48
+
+# A smaller share of a word's segmentations can't be told from rounding.
+ROUNDING = 1e-12
 
 # Words whose segmentations a task remembers; beyond it, it starts anew.
 REMEMBERED = 300_000
@@ -137,7 +144,7 @@ class Search:
         if barred:
             rest[at] -= sum(p for _, p in barred)
         rest[:at] = 0.0
-        places = np.flatnonzero(rest >= 1e-9)
+        places = np.flatnonzero(rest >= ROUNDING)
         mass = before[places] + np.log(rest[places])
         # Gumbel maxima of the parts, cut off at the maximum of the set.
         maxima = mass - np.log(np.exp(mass - top) - np.log(self.rng.random(len(places))))
@@ -174,13 +181,15 @@ class PieceModel:
                 self.ids[piece] = i
                 self.weights[piece] = (2.0 + i) ** -SHARPNESS
         self.longest = max(map(len, self.weights))
+        # Two characters that stand side by side in no piece are always cut apart.
+        self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.table = PieceTable(self.ids, self.weights)
         self.forget()
 
     def forget(self) -> None:
         # Of each word: its likeliest ids, the weight of all ways to go on from each
-        # position (float64 values), the likeliest ids' share of all its
-        # segmentations, and whether pieces can go on from every position.
+        # position (float64 values; logarithms for a word over SHORT), the likeliest
+        # ids' share of all its segmentations, and whether it can be drawn with others.
         self.known: dict[str, int] = {}
         self.likeliest: list[bytes] = []
         self.after: list[bytes] = []
@@ -195,8 +204,39 @@ class PieceModel:
         if len(self.known) > REMEMBERED:
             self.forget()
         new = sorted(set(words).difference(self.known), key=len)
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            self._learn(new[start : start + WORDS_AT_ONCE])
+        long = bisect.bisect_right(new, SHORT, key=len)
+        for start in range(0, long, WORDS_AT_ONCE):
+            self._learn(new[start : min(long, start + WORDS_AT_ONCE)])
+        if long < len(new):
+            self._learn_long(new[long:])
+
+    def _learn_long(self, words: list[str]) -> None:
+        shares = []
+        for word in words:
+            size = len(word)
+            total, best, ends = [0.0] * (size + 1), [0.0] * (size + 1), [0] * size
+            for i in range(size - 1, -1, -1):
+                ways = [
+                    (j, weight)
+                    for j in range(i + 1, min(size, i + self.longest) + 1)
+                    if (weight := self.weights.get(word[i:j]))
+                ]
+                if ways:
+                    every = sum(weight * math.exp(total[j] - total[i + 1]) for j, weight in ways)
+                    total[i] = total[i + 1] + math.log(every)
+                    best[i], ends[i] = max((math.log(weight) + best[j], j) for j, weight in ways)
+                else:
+                    total[i], best[i] = total[i + 1], best[i + 1]
+            found, i = [], 0
+            while i < size:
+                found += (self.ids[word[i : ends[i]]],) if ends[i] else self.bytes_of(word[i])
+                i = ends[i] or i + 1
+            self.known[word] = len(self.known)
+            self.likeliest.append(np.array(found, np.int32).tobytes())
+            self.after.append(np.array(total).tobytes())
+            shares.append(min(1.0, max(1e-300, math.exp(best[0] - total[0]))))
+        self.shares = np.concatenate([self.shares, shares])
+        self.whole = np.concatenate([self.whole, np.zeros(len(words), bool)])
 
     def _learn(self, words: list[str]) -> None:
         """The words, by length, stand in one array, flush right, so one step from right
@@ -311,7 +351,7 @@ class PieceModel:
             same = (ids == gone[live, step][:, None]) & (mass[live] > 0)[:, None]
             free = np.where(same, shares - mass[live][:, None], shares)
             # What rounding leaves of a way whose segmentations are all barred isn't one.
-            free[same & (free < 1e-9)] = 0.0
+            free[same & (free < ROUNDING)] = 0.0
             sums = free.cumsum(axis=1)
             way = (sums > (_uniform(seeds[live], step) * sums[:, -1])[:, None]).argmax(axis=1)
             none = sums[:, -1] <= 0
@@ -330,35 +370,54 @@ class PieceModel:
         return [(path[a:b], log_p) for a, b, log_p in zip([0, *stops], stops, logs.tolist())]
 
     def _draw_one(self, word: str, barred: Barred, rng: Random) -> tuple[bytes, float]:
-        after = np.frombuffer(self.after[self.known[word]]).tolist()
-        barred = [(tuple(np.frombuffer(b, np.int32).tolist()), p) for b, p in barred]
-        i, ids, reached, n, get = 0, (), 1.0, len(word), self.weights.get
+        after = np.frombuffer(self.after[self.known[word]])
+        after = (after if len(word) > SHORT else np.log(after)).tolist()
+        # Those that begin like the word so far, each with its share of what can follow.
+        same = [(np.frombuffer(b, np.int32).tolist(), p) for b, p in barred]
+        i, ids, log_p, n, get = 0, [], 0.0, len(word), self.weights.get
         while i < n:
             ways = [
-                (j, weight * after[j] / after[i])
+                (j, weight * math.exp(after[j] - after[i]))
                 for j in range(i + 1, min(n, i + self.longest) + 1)
                 if (weight := get(word[i:j]))
             ]
             if not ways:
-                ids, i = ids + self.bytes_of(word[i]), i + 1
+                ids += self.bytes_of(word[i])
+                i += 1
                 continue
-            free = [share for _, share in ways]
-            for other, p in barred:
-                if other[: len(ids)] == ids:
-                    end = i + len(self.pieces[other[len(ids)]])
-                    free = [s - p / reached if j == end else s for s, (j, _) in zip(free, ways)]
-            free = [s if s > 1e-9 else 0.0 for s in free]
+            gone = dict.fromkeys([j for j, _ in ways], 0.0)
+            for other, p in same:
+                gone[i + len(self.pieces[other[len(ids)]])] += p
+            free = [share - gone[j] for j, share in ways]
+            free = [f if f > ROUNDING or not gone[j] else 0.0 for f, (j, _) in zip(free, ways)]
             draw = rng.random() * sum(free)
             for (end, share), part in zip(ways, free):
                 draw -= part
                 if part and draw <= 0:
                     break
-            ids, i, reached = ids + (self.ids[word[i:end]],), end, reached * share
-        return np.array(ids, np.int32).tobytes(), math.log(reached)
+            piece = self.ids[word[i:end]]
+            same = [(other, p / share) for other, p in same if other[len(ids)] == piece]
+            ids.append(piece)
+            i, log_p = end, log_p + math.log(share)
+        return np.array(ids, np.int32).tobytes(), log_p
 
     def words(self, text: str) -> list[str]:
-        """The text's words, each with the space before it; the text gets one in front."""
-        return _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        """The text's words, each with the space before it; the text gets one in front.
+
+        Long words, as in scripts without spaces, are cut where no piece can lie across.
+        """
+        words = _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        if not words or len(max(words, key=len)) <= SHORT:
+            return words
+        return [part for word in words for part in (self._parts(word) if len(word) > SHORT else (word,))]
+
+    def _parts(self, word: str) -> Iterator[str]:
+        start = 0
+        for i in range(1, len(word)):
+            if word[i - 1 : i + 1] not in self.joined:
+                yield word[start:i]
+                start = i
+        yield word[start:]
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text of a segmentation."""
@@ -418,7 +477,8 @@ def sample_segmentations(docs: DataFrame, path: str, samples: int = SAMPLES) ->
     Pieces are those of the SentencePiece file at ``path``; characters without a
     piece become bytes.  Draws are seeded by doc_id, so a row always gets the
     same ones.  A null or empty text has one segmentation, without pieces; a text
-    with fewer than ``samples`` has them all.  Repeated rows get equal samples,
+    with fewer than ``samples`` has them all, but for those too unlikely to be told
+    from rounding (``ROUNDING``).  Repeated rows get equal samples,
     other columns are ignored, and an empty table gives an empty result.
 
     Returns doc_id, sample (from 0), ids, log_prob, inclusion and decodes (whether
