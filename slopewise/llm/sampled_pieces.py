@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import bisect
 import gc
 import heapq
 import itertools
 import math
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import lru_cache
 from random import Random
 
 import numpy as np
@@ -30,7 +31,7 @@ SHARPNESS = 1.5
 SAMPLES = 2
 
 # Pieces never cross a line or the start of a word.
-_WORD = re.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+_WORD = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 # Longer words are cut where no piece can lie across; what is still longer goes one by one.
 SHORT = 48
@@ -168,7 +169,7 @@ class PieceModel:
     def __init__(self, path: str):
         file = sentencepiece.SentencePieceProcessor(model_file=path)
         self.bytes_at: dict[int, int] = {}
-        self.text = [b""] * file.get_piece_size()
+        self.text = np.full(file.get_piece_size(), b"", object)
         self.pieces = [file.id_to_piece(i) for i in range(file.get_piece_size())]
         self.ids: dict[str, int] = {}
         self.weights: dict[str, float] = {}
@@ -187,31 +188,57 @@ class PieceModel:
         self.forget()
 
     def forget(self) -> None:
-        # Of each word: its likeliest ids, the weight of all ways to go on from each
-        # position (float64 values; logarithms for a word over SHORT), the likeliest
-        # ids' share of all its segmentations, and whether it can be drawn with others.
-        self.known: dict[str, int] = {}
+        # Of each word: its likeliest ids, where its characters start in ``chars``, the
+        # weight of all ways to go on from each of them and from its end (``after``;
+        # logarithms for a word over SHORT), the likeliest ids' share of all its
+        # segmentations, and whether it can be drawn with others.
+        self.known: dict[str, int] = defaultdict(itertools.count().__next__)
         self.likeliest: list[bytes] = []
-        self.after: list[bytes] = []
+        self.first = np.zeros(0, np.int64)
+        self.chars = np.zeros(self.longest, np.uint32)
+        self.after = np.zeros(self.longest)
         self.shares = np.zeros(0)
         self.whole = np.zeros(0, bool)
 
+    def _remember(self, words: list[str], after: np.ndarray, shares: np.ndarray, whole: np.ndarray) -> None:
+        sizes = np.array([len(w) + 1 for w in words])
+        # The last places stay free, so that reading on from any character is safe.
+        end = len(self.chars) - self.longest
+        self.first = np.concatenate([self.first, end + np.cumsum(sizes) - sizes])
+        free = np.zeros(self.longest)
+        chars = _characters(["\0".join([*words, ""])])[0].astype(np.uint32)
+        self.chars = np.concatenate([self.chars[:end], chars, free.astype(np.uint32)])
+        self.after = np.concatenate([self.after[:end], after, free])
+        self.shares = np.concatenate([self.shares, shares])
+        self.whole = np.concatenate([self.whole, whole])
+
     def bytes_of(self, char: str) -> tuple:
         return tuple(self.bytes_at[b] for b in char.encode())
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Finds and remembers the lattices of all words."""
+    def learn(self, texts: list[list[str]]) -> list[list[int]]:
+        """Finds and remembers the lattices of all words; returns the words' numbers."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        new = sorted(set(words).difference(self.known), key=len)
-        long = bisect.bisect_right(new, SHORT, key=len)
+        old = len(self.known)
+        numbers = [list(map(self.known.__getitem__, words)) for words in texts]
+        new = list(itertools.islice(self.known, old, None))
+        sizes = np.array(list(map(len, new)), np.int64)
+        order = np.argsort(sizes, kind="stable")
+        new = list(map(new.__getitem__, order.tolist()))
+        long = int(np.count_nonzero(sizes <= SHORT))
         for start in range(0, long, WORDS_AT_ONCE):
             self._learn(new[start : min(long, start + WORDS_AT_ONCE)])
         if long < len(new):
             self._learn_long(new[long:])
+        # Words were learned by length; their numbers go by first appearance.
+        place = old + np.argsort(order)
+        for known in (self.first, self.shares, self.whole):
+            known[old:] = known[place]
+        self.likeliest[old:] = list(map(self.likeliest.__getitem__, place.tolist()))
+        return numbers
 
     def _learn_long(self, words: list[str]) -> None:
-        shares = []
+        after, shares = [], []
         for word in words:
             size = len(word)
             total, best, ends = [0.0] * (size + 1), [0.0] * (size + 1), [0] * size
@@ -231,12 +258,10 @@ class PieceModel:
             while i < size:
                 found += (self.ids[word[i : ends[i]]],) if ends[i] else self.bytes_of(word[i])
                 i = ends[i] or i + 1
-            self.known[word] = len(self.known)
             self.likeliest.append(np.array(found, np.int32).tobytes())
-            self.after.append(np.array(total).tobytes())
+            after += total
             shares.append(min(1.0, max(1e-300, math.exp(best[0] - total[0]))))
-        self.shares = np.concatenate([self.shares, shares])
-        self.whole = np.concatenate([self.whole, np.zeros(len(words), bool)])
+        self._remember(words, np.array(after), np.array(shares), np.zeros(len(words), bool))
 
     def _learn(self, words: list[str]) -> None:
         """The words, by length, stand in one array, flush right, so one step from right
@@ -289,28 +314,26 @@ class PieceModel:
                 found += self.bytes_of(word[i - first[w]]) if piece < 0 else (piece,)
                 i = int(ends[i, w])
             likeliest[w] = np.array(found, np.int32).tobytes()
-        after, row = total.T.tobytes(), 8 * (width + 1)
-        self.after += [after[row * (w + 1) - 8 * (n + 1) : row * (w + 1)] for w, n in enumerate(sizes.tolist())]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + count)))
         self.likeliest += likeliest
-        self.shares = np.concatenate([self.shares, shares])
-        self.whole = np.concatenate([self.whole, whole])
+        self._remember(words, total.T[np.arange(width + 1) >= first[:, None]], shares, whole)
 
-    def draw(self, words: list[str], barred: list[Barred], seeds: np.ndarray) -> list[tuple[bytes, float]]:
-        """For each word a random segmentation that isn't barred, with its log-probability.
+    def draw(
+        self, words: list[str], numbers: list[int], barred: list[Barred], seeds: np.ndarray
+    ) -> list[tuple[bytes, float]]:
+        """For each word, given with its number, a random segmentation that isn't barred, with its log-probability.
 
         From left to right, each way to go on is drawn by the weight of the
         segmentations through it, less that of the barred ones among them.  Words
         with one barred segmentation and without spelled characters go together.
         """
-        at = [self.known[w] for w in words]
-        together = [n for n, b in enumerate(barred) if len(b) == 1 and self.whole[at[n]]]
+        at = np.array(numbers, np.int64)
+        together = np.flatnonzero(self.whole[at] & (np.array(list(map(len, barred)), np.int64) == 1)).tolist()
         found: list = [None] * len(words)
         for start in range(0, len(together), WORDS_AT_ONCE):
             part = together[start : start + WORDS_AT_ONCE]
             drawn = self._draw_together(
-                [words[n] for n in part],
-                [self.after[at[n]] for n in part],
+                self.first[at[part]],
+                np.array([len(words[n]) for n in part]),
                 [barred[n][0] for n in part],
                 seeds[part].astype(np.uint64),
             )
@@ -321,23 +344,23 @@ class PieceModel:
                 found[n] = self._draw_one(words[n], barred[n], Random(int(seeds[n])))
         return found
 
-    def _draw_together(self, words, after, barred, seeds) -> list[tuple[bytes, float]]:
-        table, count = self.table, len(words)
-        sizes = np.array([len(w) for w in words])
+    def _draw_together(self, first, sizes, barred, seeds) -> list[tuple[bytes, float]]:
+        table, chars, after, count = self.table, self.chars, self.after, len(first)
         width = int(sizes.max())
-        wide = width + self.longest
-        chars = _characters([w.ljust(wide, "\0") for w in words])
-        after = np.frombuffer(b"".join([a.ljust(8 * wide + 8, b"\0") for a in after])).reshape(count, -1)
-        gone = np.frombuffer(b"".join([b.ljust(4 * width, b"\0") for b, _ in barred]), np.int32).reshape(count, -1)
-        mass = np.array([p for _, p in barred])  # of the barred one, among those still possible
+        barred, mass = zip(*barred)
+        mass = np.array(mass)  # of the barred one, among those still possible
+        gone = np.frombuffer(b"".join(barred), np.int32)
+        lengths = np.array(list(map(len, barred))) // 4
+        begins = np.cumsum(lengths) - lengths
         path = np.full((count, width), -1, np.int32)
-        at, logs, live = np.zeros(count, np.int64), np.zeros(count), np.arange(count)
+        at, end, logs, live = first.copy(), first + sizes, np.zeros(count), np.arange(count)
         for step in range(width):
             pieces = np.zeros((len(live), self.longest), np.int64)
             shares = np.zeros(pieces.shape)
+            here = at[live]
             row, code = np.arange(len(live)), np.zeros(len(live), np.uint64)
             for j in range(self.longest):
-                code = _next_code(code, chars[live[row], at[live[row]] + j])
+                code = _next_code(code, chars[here[row] + j])
                 going = table.starts[code >> np.uint64(43)]
                 row, code = row[going], code[going]
                 if not len(row):
@@ -345,10 +368,12 @@ class PieceModel:
                 hit, piece = table.find(code)
                 hit = row[hit]
                 pieces[hit, j] = piece
-                shares[hit, j] = table.values[piece] * after[live[hit], at[live[hit]] + j + 1]
-            shares /= after[live, at[live]][:, None]
+                shares[hit, j] = table.values[piece] * after[here[hit] + j + 1]
+            shares /= after[here][:, None]
             ids = table.ids[pieces]
-            same = (ids == gone[live, step][:, None]) & (mass[live] > 0)[:, None]
+            # While the barred one is possible, it goes on.
+            other = gone[np.minimum(begins[live] + step, len(gone) - 1)]
+            same = (ids == other[:, None]) & (mass[live] > 0)[:, None]
             free = np.where(same, shares - mass[live][:, None], shares)
             # What rounding leaves of a way whose segmentations are all barred isn't one.
             free[same & (free < ROUNDING)] = 0.0
@@ -361,7 +386,7 @@ class PieceModel:
             logs[live] += np.log(shares[row, way])
             mass[live] = np.where(same[row, way], mass[live] / shares[row, way], 0.0)
             at[live] += way + 1
-            live = live[at[live] < sizes[live]]
+            live = live[at[live] < end[live]]
             if not len(live):
                 break
         used = path >= 0
@@ -370,7 +395,8 @@ class PieceModel:
         return [(path[a:b], log_p) for a, b, log_p in zip([0, *stops], stops, logs.tolist())]
 
     def _draw_one(self, word: str, barred: Barred, rng: Random) -> tuple[bytes, float]:
-        after = np.frombuffer(self.after[self.known[word]])
+        first = self.first[self.known[word]]
+        after = self.after[first : first + len(word) + 1]
         after = (after if len(word) > SHORT else np.log(after)).tolist()
         # Those that begin like the word so far, each with its share of what can follow.
         same = [(np.frombuffer(b, np.int32).tolist(), p) for b, p in barred]
@@ -406,8 +432,15 @@ class PieceModel:
 
         Long words, as in scripts without spaces, are cut where no piece can lie across.
         """
-        words = _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        if not words or len(max(words, key=len)) <= SHORT:
+        if not text:
+            return []
+        text = SPACE + text.replace(" ", SPACE)
+        if 2 * SPACE in text or "\0" in text:
+            words = _WORD.findall(text)
+        else:  # the same words, found faster
+            marked = text.replace(SPACE, "\0" + SPACE).replace("\n", "\0\n\0")
+            words = list(filter(None, marked.split("\0")))
+        if max(map(len, words)) <= SHORT:
             return words
         return [part for word in words for part in (self._parts(word) if len(word) > SHORT else (word,))]
 
@@ -421,7 +454,7 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text of a segmentation."""
-        return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8", "replace")
+        return b"".join(self.text[ids].tolist())[1:].decode("utf-8", "replace")
 
     def sample(
         self, texts: list[str], count: int, seeds: list[list[int]]
@@ -450,27 +483,34 @@ class PieceModel:
 
     def _sample(self, texts, count, seeds) -> list[list[tuple[np.ndarray, float, float]]]:
         words = [self.words(t) for t in texts]
-        self.learn(itertools.chain.from_iterable(words))
+        numbers = self.learn(words)
         searches = []
-        for seed, own in zip(seeds, words):
-            at = np.array([self.known[w] for w in own], np.int64)
-            searches.append(Search(seed, self.shares[at], [self.likeliest[i] for i in at.tolist()]))
+        for seed, at in zip(seeds, numbers):
+            likeliest = list(map(self.likeliest.__getitem__, at))
+            searches.append(Search(seed, self.shares[np.array(at, np.int64)], likeliest))
         for _ in range(count):
-            open_ones = [(s, own, *s.pop()) for s, own in zip(searches, words) if s.queue]
+            open_ones = [(s, own, at, *s.pop()) for s, own, at in zip(searches, words, numbers) if s.queue]
             if not open_ones:
                 break
             ways = iter(
                 self.draw(
-                    [own[i] for _, own, drawn, _ in open_ones for i, _ in drawn],
-                    [barred for _, _, drawn, _ in open_ones for _, barred in drawn],
+                    [own[i] for _, own, _, drawn, _ in open_ones for i, _ in drawn],
+                    [at[i] for _, _, at, drawn, _ in open_ones for i, _ in drawn],
+                    [barred for *_, drawn, _ in open_ones for _, barred in drawn],
                     np.concatenate([seeds for *_, seeds in open_ones]),
                 )
             )
-            for search, _, drawn, _ in open_ones:
+            for search, _, _, drawn, _ in open_ones:
                 search.push(drawn, list(itertools.islice(ways, len(drawn))), count)
         return [search.results() for search in searches]
 
 
+@lru_cache(maxsize=1)
+def piece_model(path: str) -> PieceModel:
+    """The model of a file, read once per process."""
+    return PieceModel(path)
+
+
 def sample_segmentations(docs: DataFrame, path: str, samples: int = SAMPLES) -> DataFrame:
     """``samples`` distinct random segmentations of every text of ``docs`` (doc_id, text).
 
@@ -490,14 +530,14 @@ def sample_segmentations(docs: DataFrame, path: str, samples: int = SAMPLES) ->
     ]
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(path)
+        model = piece_model(path)
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
                 ids, texts = part.column(0).to_pylist(), [t or "" for t in part.column(1).to_pylist()]
                 seeds = [[0, 0] if i is None else [1, i & (1 << 64) - 1] for i in ids]
                 rows = [
-                    (doc_id, n, pieces, log_p, inclusion, model.decode(pieces.tolist()) == text.replace(SPACE, " "))
+                    (doc_id, n, pieces, log_p, inclusion, model.decode(pieces) == text.replace(SPACE, " "))
                     for doc_id, text, found in zip(ids, texts, model.sample(texts, samples, seeds))
                     for n, (pieces, log_p, inclusion) in enumerate(found)
                 ]
