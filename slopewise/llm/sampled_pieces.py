@@ -454,7 +454,7 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text of a segmentation."""
-        return b"".join(self.text[ids].tolist())[1:].decode("utf-8", "replace")
+        return b"".join(self.text[np.asarray(ids, np.int32)].tolist())[1:].decode("utf-8", "replace")
 
     def sample(
         self, texts: list[str], count: int, seeds: list[list[int]]
